@@ -74,6 +74,10 @@ def utc_day(ts: Column) -> Column:
 
 
 def capped_long_sum(values: Column) -> Column:
-    """Exact sum of 64-bit values, clamped to the 64-bit range instead of wrapping or failing."""
+    """Exact sum of 64-bit values, clamped to the 64-bit range instead of wrapping or failing.
+
+    NULL values are skipped; the sum of none is NULL.
+    """
     total = F.sum(values.cast("decimal(38,0)"))
-    return F.greatest(F.least(total, F.lit(LONG_MAX)), F.lit(LONG_MIN)).cast("long")
+    clamped = F.greatest(F.least(total, F.lit(LONG_MAX)), F.lit(LONG_MIN))
+    return F.when(total.isNotNull(), clamped).cast("long")

@@ -1,12 +1,282 @@
 """DuckDB SQL that states what some queries return, used by the tests as an independent check.
 
 Each constant is a complete query over views named after the tables (log_messages,
-alert_log, ip_counters, ...). They are written for clarity, not speed.
+alert_log, ip_counters, ip_profiles, ...). They are written for clarity, not speed, and run
+with the DuckDB session time zone set to UTC.
 """
 
 from __future__ import annotations
 
+# Distinct messages, each payload decoded and parsed into the ten text fields.
+PARSED_MESSAGES_CTE = r"""
+msg AS (
+  SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" AS broker_time
+  FROM log_messages
+),
+obj AS (
+  SELECT *, CASE WHEN value IS NOT NULL
+                  AND json_valid(try(decode(value)))
+                  AND json_type(try(decode(value))) = 'OBJECT'
+             THEN try(decode(value)) END AS j
+  FROM msg
+),
+parsed AS (
+  SELECT "partition", "offset", broker_time, value, j,
+         json_extract_string(j, '$.timestamp') AS ts_text,
+         json_extract_string(j, '$.source_ip') AS source_ip,
+         json_extract_string(j, '$.dest_ip') AS dest_ip,
+         json_extract_string(j, '$.protocol') AS protocol,
+         json_extract_string(j, '$.action') AS action,
+         json_extract_string(j, '$.threat_label') AS threat_label,
+         json_extract_string(j, '$.log_type') AS log_type,
+         json_extract_string(j, '$.bytes_transferred') AS bytes_transferred,
+         json_extract_string(j, '$.user_agent') AS user_agent,
+         json_extract_string(j, '$.request_path') AS request_path
+  FROM obj
+)"""
+
+# The cleaned log: payload present, timestamp text present and parsable after cleaning.
+TOLERANT_LOG_CTE = (
+    PARSED_MESSAGES_CTE
+    + r""",
+cleaned AS (
+  SELECT *, regexp_replace(ts_text, '[^0-9T:-]', '', 'g') AS ts_clean
+  FROM parsed WHERE value IS NOT NULL AND ts_text IS NOT NULL
+),
+tolerant AS (
+  SELECT "partition", "offset", broker_time,
+         CASE WHEN regexp_full_match(ts_clean, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(ts_clean, '%Y-%m-%dT%H:%M:%S') END AS "timestamp",
+         source_ip, dest_ip, protocol, action, threat_label, log_type, bytes_transferred,
+         user_agent, request_path,
+         CASE WHEN regexp_full_match(bytes_transferred, '\s*[+-]?[0-9]+(\.[0-9]*)?\s*')
+              THEN try_cast(regexp_extract(bytes_transferred, '^\s*([+-]?[0-9]+)', 1) AS BIGINT)
+         END AS bytes
+  FROM cleaned
+),
+log AS (SELECT * FROM tolerant WHERE "timestamp" IS NOT NULL)"""
+)
+
+MESSAGE_DEDUP_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestamp_type
+FROM log_messages
+"""
+
+VALID_LOG_FILTER_SQL = f"""
+WITH {TOLERANT_LOG_CTE}
+SELECT "partition", "offset", "timestamp", source_ip, dest_ip, protocol, action, threat_label,
+       log_type, bytes_transferred, user_agent, request_path
+FROM log
+"""
+
+BYTES_TO_LONG_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}
+SELECT "partition", "offset",
+       CASE WHEN regexp_full_match(bytes_transferred, '\\s*[+-]?[0-9]+(\\.[0-9]*)?\\s*')
+            THEN try_cast(regexp_extract(bytes_transferred, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT)
+       END AS bytes
+FROM parsed
+"""
+
+TIMESTAMP_PARSE_STRICT_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}
+SELECT "partition", "offset",
+       CASE WHEN regexp_full_match(ts_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S') END AS event_time
+FROM parsed
+"""
+
+TIMESTAMP_PARSE_TOLERANT_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}, c AS (
+  SELECT "partition", "offset", regexp_replace(ts_text, '[^0-9T:-]', '', 'g') AS t FROM parsed
+)
+SELECT "partition", "offset",
+       CASE WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN try_strptime(t, '%Y-%m-%dT%H:%M:%S') END AS event_time
+FROM c
+"""
+
+PAYLOAD_DECODE_SQL = """
+SELECT DISTINCT "partition", "offset", decode(value) AS log_fragment
+FROM log_messages WHERE value IS NOT NULL
+"""
+
+BRUTE_FORCE_ALERTS_SQL = f"""
+WITH {TOLERANT_LOG_CTE}
+SELECT source_ip, dest_ip,
+       make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS window_start,
+       count(*) AS attempts,
+       'brute force' AS alert_type, 'high' AS severity,
+       'brute force detected : ' || count(*) || ' attempts targeted to ' || dest_ip AS description
+FROM log WHERE action = 'blocked'
+GROUP BY source_ip, dest_ip, epoch_us("timestamp") // 60000000
+HAVING count(*) >= 5
+"""
+
+VOLUME_ALERTS_SQL = f"""
+WITH {TOLERANT_LOG_CTE}, g AS (
+  SELECT source_ip, epoch_us("timestamp") // 10000000 AS w, sum(bytes::HUGEINT) AS v
+  FROM log GROUP BY ALL
+)
+SELECT source_ip, make_timestamp(w * 10000000) AS window_start,
+       least(v, 9223372036854775807)::BIGINT AS volume_transferred,
+       'volume_attack' AS alert_type, 'high' AS severity,
+       'volume attack detected : ' || least(v, 9223372036854775807)::BIGINT || ' bytes transferred'
+         AS description
+FROM g WHERE v >= 10485760
+"""
+
+
+def _signature_sql(where: str, alert_type: str, severity: str) -> str:
+    return f"""
+WITH {TOLERANT_LOG_CTE}
+SELECT "partition", "offset", source_ip, protocol, user_agent, request_path,
+       '{alert_type}' AS alert_type, '{severity}' AS severity
+FROM log WHERE {where}
+"""
+
+
+# Family conditions in DuckDB's regular-expression dialect.
+_TOOL = r"""regexp_matches(user_agent, '(?i)(sqlmap|sqlninja|sqldict|dirb|gobuster|nikto|nmap.*script)')"""
+_SQL = r"""(regexp_matches(request_path, '(?i)(\bselect\b.*\bfrom\b|\binsert\b.*\binto\b|\bupdate\b.*\bset\b|\bdelete\b.*\bfrom\b|\bdrop\b.*\b(table|database)\b|\bcreate\b.*\b(table|database)\b|\balter\b.*\b(table|database)\b|\btruncate\b.*\b(table)\b|or\b.*=.*\b|and\b.*=.*\b|\b1\s*=\s*1\b|\b1\s*=\s*2\b|\btrue\b.*\b=true\b|\bfalse\b.*\b=false\b|--+|/\*.*\*/|\b#\b)'))"""
+_XSS = r"""regexp_matches(request_path, '<script[^>]*>|</script>|javascript:|vbscript:|data:text/html')"""
+_TRAVERSAL = r"""(contains(request_path, '../') OR contains(request_path, '..\') OR contains(request_path, '..%2f') OR contains(request_path, '..%5c') OR contains(request_path, '%2e%2e%2f') OR contains(request_path, '%2e%2e%5c') OR contains(request_path, '..%252f') OR contains(request_path, '..%255c'))"""
+
+SCANNER_TOOL_ALERTS_SQL = _signature_sql(_TOOL, "tool_based_attack", "medium")
+SQL_INJECTION_ALERTS_SQL = _signature_sql(_SQL, "SQL_INJECTION", "critical")
+XSS_ALERTS_SQL = _signature_sql(_XSS, "XSS_PATTERNS", "high")
+PATH_TRAVERSAL_ALERTS_SQL = _signature_sql(_TRAVERSAL, "PATH_TRAVERSAL", "high")
+
+SIGNATURE_ALERTS_SQL = " UNION ALL ".join(
+    f"({q})"
+    for q in (
+        SCANNER_TOOL_ALERTS_SQL,
+        SQL_INJECTION_ALERTS_SQL,
+        XSS_ALERTS_SQL,
+        PATH_TRAVERSAL_ALERTS_SQL,
+    )
+)
+
+ALL_ALERTS_SQL = f"""
+SELECT 'brute_force' AS detector, alert_type, severity, source_ip, dest_ip, window_start,
+       NULL::INTEGER AS "partition", NULL::BIGINT AS "offset", attempts AS amount
+FROM ({BRUTE_FORCE_ALERTS_SQL})
+UNION ALL
+SELECT 'volume', alert_type, severity, source_ip, NULL, window_start, NULL, NULL,
+       volume_transferred
+FROM ({VOLUME_ALERTS_SQL})
+UNION ALL
+SELECT 'pattern', alert_type, severity, source_ip, NULL, NULL, "partition", "offset", NULL
+FROM ({SIGNATURE_ALERTS_SQL})
+"""
+
+_POINTS = """CASE severity WHEN 'critical' THEN 20 WHEN 'high' THEN 10 WHEN 'medium' THEN 5
+                            WHEN 'low' THEN 2 END"""
+
+THREAT_COUNTERS_SQL = f"""
+SELECT source_ip AS ip_source, sum({_POINTS})::BIGINT AS threat_score, count(*) AS alert_count
+FROM ({ALL_ALERTS_SQL}) WHERE source_ip IS NOT NULL GROUP BY source_ip
+"""
+
+SEVERITY_CLASSIFY_SQL = """
+SELECT alert_id, attack_type,
+       CASE attack_type WHEN 'SQL_INJECTION' THEN 'critical' WHEN 'XSS_PATTERNS' THEN 'high'
+                        WHEN 'PATH_TRAVERSAL' THEN 'high' WHEN 'tool_based_attack' THEN 'medium'
+                        ELSE 'low' END AS severity_class
+FROM alert_log
+"""
+
+SEVERITY_SCORE_SQL = f"""
+SELECT alert_id, severity, ({_POINTS})::INTEGER AS points FROM alert_log
+"""
+
+PER_SOURCE_TABLES_REBUILD_SQL = f"""
+SELECT ip_source, sum(coalesce({_POINTS}, 0))::BIGINT AS threat_score, count(*) AS alert_count,
+       max(detected_at) AS last_seen, list_sort(list_distinct(list(attack_type))) AS attack_types
+FROM alert_log GROUP BY ip_source
+"""
+
+COUNTERS_RECONCILIATION_SQL = f"""
+WITH r AS ({PER_SOURCE_TABLES_REBUILD_SQL})
+SELECT coalesce(c.ip_source, r.ip_source) AS ip_source,
+       coalesce(c.threat_score, 0) AS stored_score, coalesce(r.threat_score, 0) AS log_score,
+       coalesce(c.alert_count, 0) AS stored_count, coalesce(r.alert_count, 0) AS log_count,
+       CASE WHEN r.ip_source IS NULL THEN 'only_stored' WHEN c.ip_source IS NULL THEN 'only_log'
+            ELSE 'differs' END AS status
+FROM ip_counters c FULL OUTER JOIN r ON c.ip_source = r.ip_source
+WHERE coalesce(c.threat_score, 0) <> coalesce(r.threat_score, 0)
+   OR coalesce(c.alert_count, 0) <> coalesce(r.alert_count, 0)
+"""
+
+IP_THREAT_VIEW_SQL = """
+SELECT coalesce(c.ip_source, p.ip_source) AS ip_source, c.threat_score, c.alert_count,
+       p.last_seen, p.attack_types, coalesce(len(p.attack_types), 0)::INTEGER AS n_types
+FROM ip_counters c FULL OUTER JOIN ip_profiles p ON c.ip_source = p.ip_source
+"""
+
+TOP_RISK_SOURCES_SQL = """
+SELECT (row_number() OVER (ORDER BY threat_score DESC, alert_count DESC, c.ip_source))::INTEGER AS rank,
+       c.ip_source, threat_score, alert_count, p.attack_types
+FROM ip_counters c LEFT JOIN ip_profiles p ON c.ip_source = p.ip_source
+ORDER BY rank LIMIT 100
+"""
+
+ATTACK_TYPE_DAILY_TREND_SQL = f"""
+SELECT CAST(detected_at AS DATE) AS day, attack_type, count(*) AS alerts,
+       count(DISTINCT ip_source) AS sources, sum(coalesce({_POINTS}, 0))::BIGINT AS points
+FROM alert_log GROUP BY ALL
+"""
+
+REPEATED_OFFENDER_SOURCES_SQL = """
+SELECT ip_source, count(DISTINCT CAST(detected_at AS DATE)) AS active_days, count(*) AS alerts,
+       min(detected_at) AS first_alert, max(detected_at) AS last_alert
+FROM alert_log GROUP BY ip_source HAVING count(DISTINCT CAST(detected_at AS DATE)) >= 3
+"""
+
+DUPLICATE_ALERT_COLLAPSE_SQL = """
+WITH o AS (
+  SELECT *, lag(detected_at) OVER (PARTITION BY ip_source, attack_type, severity
+                                   ORDER BY detected_at, alert_id) AS prev
+  FROM alert_log
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR detected_at - prev > INTERVAL 60 SECOND THEN 1 ELSE 0 END)
+            OVER (PARTITION BY ip_source, attack_type, severity ORDER BY detected_at, alert_id
+                  ROWS UNBOUNDED PRECEDING) AS chain
+  FROM o
+)
+SELECT arg_min(alert_id, (detected_at, alert_id)) AS alert_id, ip_source, attack_type, severity,
+       min(detected_at) AS detected_at, count(*) AS copies
+FROM s GROUP BY ip_source, attack_type, severity, chain
+"""
+
+WATCH_RULE_VALIDATE_NOTE = "pattern validity depends on the Java regex engine; no DuckDB twin"
+
 
 def all_reference_sql() -> dict[str, str]:
     """Query name to reference SQL, for the queries that have one."""
-    return {}
+    return {
+        "message_dedup": MESSAGE_DEDUP_SQL,
+        "payload_decode": PAYLOAD_DECODE_SQL,
+        "bytes_to_long": BYTES_TO_LONG_SQL,
+        "timestamp_parse_strict": TIMESTAMP_PARSE_STRICT_SQL,
+        "timestamp_parse_tolerant": TIMESTAMP_PARSE_TOLERANT_SQL,
+        "valid_log_filter": VALID_LOG_FILTER_SQL,
+        "brute_force_alerts": BRUTE_FORCE_ALERTS_SQL,
+        "volume_alerts": VOLUME_ALERTS_SQL,
+        "scanner_tool_alerts": SCANNER_TOOL_ALERTS_SQL,
+        "sql_injection_alerts": SQL_INJECTION_ALERTS_SQL,
+        "xss_alerts": XSS_ALERTS_SQL,
+        "path_traversal_alerts": PATH_TRAVERSAL_ALERTS_SQL,
+        "signature_alerts": SIGNATURE_ALERTS_SQL,
+        "all_alerts": ALL_ALERTS_SQL,
+        "threat_counters": THREAT_COUNTERS_SQL,
+        "severity_classify": SEVERITY_CLASSIFY_SQL,
+        "severity_score": SEVERITY_SCORE_SQL,
+        "per_source_tables_rebuild": PER_SOURCE_TABLES_REBUILD_SQL,
+        "counters_reconciliation": COUNTERS_RECONCILIATION_SQL,
+        "ip_threat_view": IP_THREAT_VIEW_SQL,
+        "top_risk_sources": TOP_RISK_SOURCES_SQL,
+        "attack_type_daily_trend": ATTACK_TYPE_DAILY_TREND_SQL,
+        "repeated_offender_sources": REPEATED_OFFENDER_SOURCES_SQL,
+        "duplicate_alert_collapse": DUPLICATE_ALERT_COLLAPSE_SQL,
+    }
