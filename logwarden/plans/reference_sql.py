@@ -249,6 +249,233 @@ SELECT arg_min(alert_id, (detected_at, alert_id)) AS alert_id, ip_source, attack
 FROM s GROUP BY ip_source, attack_type, severity, chain
 """
 
+# The cleaned log with one flag per signature family.
+FLAGGED_LOG_CTE = (
+    TOLERANT_LOG_CTE
+    + f""",
+flagged AS (
+  SELECT *, coalesce({_TOOL}, false) AS is_tool, coalesce({_SQL}, false) AS is_sql,
+         coalesce({_XSS}, false) AS is_xss, coalesce({_TRAVERSAL}, false) AS is_trav
+  FROM log
+),
+typed AS (
+  SELECT *, list_filter([CASE WHEN is_tool THEN 'tool_based_attack' END,
+                         CASE WHEN is_sql THEN 'SQL_INJECTION' END,
+                         CASE WHEN is_xss THEN 'XSS_PATTERNS' END,
+                         CASE WHEN is_trav THEN 'PATH_TRAVERSAL' END], lambda x: x IS NOT NULL) AS types
+  FROM flagged
+)"""
+)
+
+HOURLY_TRAFFIC_SUMMARY_SQL = f"""
+WITH {TOLERANT_LOG_CTE}
+SELECT date_trunc('hour', "timestamp") AS hour, protocol, action, count(*) AS records,
+       (CASE WHEN sum(bytes::HUGEINT) IS NOT NULL THEN least(sum(bytes::HUGEINT), 9223372036854775807) END)::BIGINT AS bytes,
+       count(DISTINCT source_ip) AS sources
+FROM log GROUP BY ALL
+"""
+
+DEST_HOST_EXPOSURE_SQL = f"""
+WITH {TOLERANT_LOG_CTE},
+b AS (
+  SELECT dest_ip, count(*) AS n_alerts, sum(attempts)::BIGINT AS attempts FROM (
+    SELECT source_ip, dest_ip, count(*) AS attempts FROM log WHERE action = 'blocked'
+    GROUP BY source_ip, dest_ip, epoch_us("timestamp") // 60000000 HAVING count(*) >= 5)
+  GROUP BY dest_ip
+),
+t AS (
+  SELECT dest_ip, count(*) AS records, count(*) FILTER (WHERE action = 'blocked') AS blocked,
+         count(DISTINCT source_ip) FILTER (WHERE action = 'blocked') AS blocked_sources
+  FROM log WHERE dest_ip IS NOT NULL GROUP BY dest_ip
+)
+SELECT t.dest_ip, records, blocked, blocked_sources, coalesce(n_alerts, 0) AS brute_force_alerts,
+       coalesce(attempts, 0) AS attempts_in_alerts
+FROM t LEFT JOIN b ON t.dest_ip = b.dest_ip
+"""
+
+SOURCE_DAILY_ACTIVITY_SQL = f"""
+WITH {FLAGGED_LOG_CTE}
+SELECT source_ip, CAST("timestamp" AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE action = 'blocked') AS blocked,
+       coalesce((CASE WHEN sum(bytes::HUGEINT) IS NOT NULL THEN least(sum(bytes::HUGEINT), 9223372036854775807) END), 0)::BIGINT AS bytes,
+       count(DISTINCT dest_ip) AS dests, sum(len(types))::BIGINT AS signature_alerts
+FROM typed WHERE source_ip IS NOT NULL GROUP BY ALL
+"""
+
+ARRIVAL_LAG_REPORT_SQL = f"""
+WITH {TOLERANT_LOG_CTE},
+l AS (SELECT "partition", epoch_us(broker_time) - epoch_us("timestamp") AS lag FROM log)
+SELECT "partition",
+       CASE WHEN lag < -300000000 THEN 'future' WHEN lag <= 60000000 THEN 'on_time'
+            WHEN lag <= 3600000000 THEN 'minutes' WHEN lag <= 86400000000 THEN 'hours'
+            ELSE 'days' END AS bucket,
+       count(*) AS records, trunc(max(lag) / 1000000)::BIGINT AS max_lag_seconds
+FROM l GROUP BY ALL
+"""
+
+PARTITION_SKEW_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset", key FROM log_messages),
+k AS (SELECT "partition", key, count(*) AS n FROM m GROUP BY ALL),
+top AS (
+  SELECT "partition", arg_min(key, (-n, key)) AS top_key, max(n) AS top_n
+  FROM k WHERE key IS NOT NULL GROUP BY "partition"
+),
+p AS (
+  SELECT "partition", count(*) AS messages, count(*) FILTER (WHERE key IS NULL) AS null_keys,
+         count(DISTINCT key) AS keys, min("offset") AS min_offset, max("offset") AS max_offset
+  FROM m GROUP BY "partition"
+)
+SELECT p."partition", messages, null_keys, keys, top_key,
+       coalesce(top_n / messages, 0.0) AS top_share, min_offset, max_offset
+FROM p LEFT JOIN top ON p."partition" = top."partition"
+"""
+
+DETECTOR_LABEL_AGREEMENT_SQL = f"""
+WITH {FLAGGED_LOG_CTE},
+r AS (
+  SELECT unnest(CASE WHEN len(types) > 0 THEN types ELSE ['none'] END) AS alert_type,
+         coalesce(threat_label, 'unlabelled') AS threat_label
+  FROM typed
+),
+c AS (SELECT alert_type, threat_label, count(*) AS records FROM r GROUP BY ALL)
+SELECT *, records / sum(records) OVER (PARTITION BY alert_type) AS share FROM c
+"""
+
+TOP_ATTACK_PATHS_SQL = f"""
+WITH s AS ({SIGNATURE_ALERTS_SQL}),
+g AS (
+  SELECT request_path, count(*) AS alerts, count(DISTINCT ("partition", "offset")) AS records,
+         count(DISTINCT source_ip) AS sources, list_sort(list_distinct(list(alert_type))) AS attack_types
+  FROM s GROUP BY request_path
+)
+SELECT (row_number() OVER (ORDER BY alerts DESC, request_path NULLS LAST))::INTEGER AS rank, *
+FROM g ORDER BY rank LIMIT 50
+"""
+
+SOURCE_VOLUME_ANOMALIES_SQL = f"""
+WITH {TOLERANT_LOG_CTE},
+h AS (
+  SELECT source_ip, date_trunc('hour', "timestamp") AS hour,
+         coalesce((CASE WHEN sum(bytes::HUGEINT) IS NOT NULL THEN least(sum(bytes::HUGEINT), 9223372036854775807) END), 0)::BIGINT AS bytes
+  FROM log WHERE source_ip IS NOT NULL GROUP BY ALL
+),
+m AS (
+  SELECT *, count(*) OVER w AS hours, avg(bytes::HUGEINT) OVER w AS mean_bytes
+  FROM h WINDOW w AS (PARTITION BY source_ip)
+),
+s AS (
+  SELECT *, sqrt(avg((bytes::DOUBLE - mean_bytes) * (bytes::DOUBLE - mean_bytes))
+                 OVER (PARTITION BY source_ip)) AS sd
+  FROM m
+)
+SELECT source_ip, hour, bytes, mean_bytes, (bytes - mean_bytes) / sd AS z
+FROM s WHERE hours >= 24 AND sd > 0 AND (bytes - mean_bytes) / sd >= 3
+"""
+
+LATE_RECORD_QUARANTINE_SQL = f"""
+WITH {TOLERANT_LOG_CTE},
+l AS (SELECT *, epoch_us(broker_time) - epoch_us("timestamp") AS lag FROM log)
+SELECT "partition", "offset", source_ip, "timestamp" AS event_time, broker_time,
+       trunc(lag / 1000000)::BIGINT AS lag_seconds,
+       CASE WHEN lag > 7200000000 THEN 'late' ELSE 'clock_fault' END AS reason
+FROM l WHERE lag > 7200000000 OR lag < -300000000
+"""
+
+REJECTED_MESSAGE_QUARANTINE_SQL = f"""
+WITH {PARSED_MESSAGES_CTE},
+r AS (
+  SELECT "partition", "offset", value,
+         CASE WHEN value IS NULL THEN 'null_payload'
+              WHEN j IS NULL THEN 'malformed'
+              WHEN ts_text IS NULL THEN 'missing_timestamp'
+              WHEN NOT regexp_full_match(regexp_replace(ts_text, '[^0-9T:-]', '', 'g'),
+                     '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                OR try_strptime(regexp_replace(ts_text, '[^0-9T:-]', '', 'g'), '%Y-%m-%dT%H:%M:%S') IS NULL
+                THEN 'bad_timestamp' END AS reason
+  FROM parsed
+)
+SELECT "partition", "offset", reason, value FROM r WHERE reason IS NOT NULL
+"""
+
+PRODUCER_RETRY_DEDUP_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM log_messages),
+o AS (
+  SELECT *, lag("timestamp") OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") AS prev
+  FROM m
+)
+SELECT "partition", "offset", key, value, "timestamp" FROM o
+WHERE prev IS NULL OR "timestamp" - prev > INTERVAL 15 MINUTE
+"""
+
+SLIDING_BRUTE_FORCE_ALERTS_SQL = f"""
+WITH {TOLERANT_LOG_CTE},
+w AS (
+  SELECT source_ip, dest_ip, unnest(range(epoch_us("timestamp") // 10000000 - 5,
+                                          epoch_us("timestamp") // 10000000 + 1)) AS k
+  FROM log WHERE action = 'blocked'
+)
+SELECT source_ip, dest_ip, make_timestamp(k * 10000000) AS window_start, count(*) AS attempts
+FROM w GROUP BY ALL HAVING count(*) >= 5
+"""
+
+_BATCHED_LOG_CTE = TOLERANT_LOG_CTE + """,
+blog AS (SELECT *, epoch_us(broker_time) // 5000000 AS batch_id FROM log)"""
+
+BATCH_SCOPED_ALERTS_SQL = f"""
+WITH {_BATCHED_LOG_CTE}
+SELECT batch_id, 'brute force' AS alert_type, source_ip, dest_ip,
+       make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS window_start,
+       count(*) AS amount
+FROM blog WHERE action = 'blocked'
+GROUP BY batch_id, source_ip, dest_ip, epoch_us("timestamp") // 60000000 HAVING count(*) >= 5
+UNION ALL
+SELECT batch_id, 'volume_attack', source_ip, NULL, make_timestamp(w * 10000000),
+       least(v, 9223372036854775807)::BIGINT
+FROM (SELECT batch_id, source_ip, epoch_us("timestamp") // 10000000 AS w, sum(bytes::HUGEINT) AS v
+      FROM blog GROUP BY ALL)
+WHERE v >= 10485760
+"""
+
+BATCH_SUMMARY_SQL = f"""
+WITH {FLAGGED_LOG_CTE},
+blog AS (SELECT *, epoch_us(broker_time) // 5000000 AS batch_id FROM typed),
+a AS ({BATCH_SCOPED_ALERTS_SQL}),
+ac AS (
+  SELECT batch_id, count(*) FILTER (WHERE alert_type = 'brute force') AS brute_force,
+         count(*) FILTER (WHERE alert_type = 'volume_attack') AS volume
+  FROM a GROUP BY batch_id
+),
+r AS (SELECT batch_id, count(*) AS rows_received, sum(len(types))::BIGINT AS pattern FROM blog GROUP BY batch_id)
+SELECT r.batch_id, rows_received, coalesce(brute_force, 0) AS brute_force,
+       coalesce(volume, 0) AS volume, pattern
+FROM r LEFT JOIN ac ON r.batch_id = ac.batch_id
+"""
+
+BOUNDED_HEAD_SQL = f"""
+WITH {_BATCHED_LOG_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY "partition", "offset") AS rn FROM blog)
+SELECT batch_id, "partition", "offset", "timestamp", source_ip, action, request_path
+FROM r WHERE rn <= 3
+"""
+
+THREAT_COUNTERS_UPSERT_SQL = f"""
+SELECT ip_source, sum(threat_score)::BIGINT AS threat_score, sum(alert_count)::BIGINT AS alert_count
+FROM (SELECT ip_source, threat_score, alert_count FROM ip_counters
+      UNION ALL SELECT * FROM ({THREAT_COUNTERS_SQL}))
+GROUP BY ip_source
+"""
+
+PAYLOAD_SCHEMA_DRIFT_SQL = f"""
+WITH {PARSED_MESSAGES_CTE},
+k AS (SELECT j, unnest(json_keys(j)) AS key_name FROM obj WHERE j IS NOT NULL)
+SELECT key_name, count(*) AS messages,
+       key_name IN ('timestamp', 'source_ip', 'dest_ip', 'protocol', 'action', 'threat_label',
+                    'log_type', 'bytes_transferred', 'user_agent', 'request_path') AS in_schema,
+       count(*) FILTER (WHERE json_type(j, '$."' || key_name || '"') = 'VARCHAR') AS string_values,
+       count(*) FILTER (WHERE json_type(j, '$."' || key_name || '"') <> 'VARCHAR') AS other_values
+FROM k GROUP BY key_name
+"""
+
 WATCH_RULE_VALIDATE_NOTE = "pattern validity depends on the Java regex engine; no DuckDB twin"
 
 
@@ -279,4 +506,21 @@ def all_reference_sql() -> dict[str, str]:
         "attack_type_daily_trend": ATTACK_TYPE_DAILY_TREND_SQL,
         "repeated_offender_sources": REPEATED_OFFENDER_SOURCES_SQL,
         "duplicate_alert_collapse": DUPLICATE_ALERT_COLLAPSE_SQL,
+        "hourly_traffic_summary": HOURLY_TRAFFIC_SUMMARY_SQL,
+        "dest_host_exposure": DEST_HOST_EXPOSURE_SQL,
+        "source_daily_activity": SOURCE_DAILY_ACTIVITY_SQL,
+        "arrival_lag_report": ARRIVAL_LAG_REPORT_SQL,
+        "partition_skew_report": PARTITION_SKEW_REPORT_SQL,
+        "detector_label_agreement": DETECTOR_LABEL_AGREEMENT_SQL,
+        "top_attack_paths": TOP_ATTACK_PATHS_SQL,
+        "source_volume_anomalies": SOURCE_VOLUME_ANOMALIES_SQL,
+        "late_record_quarantine": LATE_RECORD_QUARANTINE_SQL,
+        "rejected_message_quarantine": REJECTED_MESSAGE_QUARANTINE_SQL,
+        "producer_retry_dedup": PRODUCER_RETRY_DEDUP_SQL,
+        "sliding_brute_force_alerts": SLIDING_BRUTE_FORCE_ALERTS_SQL,
+        "batch_scoped_alerts": BATCH_SCOPED_ALERTS_SQL,
+        "batch_summary": BATCH_SUMMARY_SQL,
+        "bounded_head": BOUNDED_HEAD_SQL,
+        "threat_counters_upsert": THREAT_COUNTERS_UPSERT_SQL,
+        "payload_schema_drift": PAYLOAD_SCHEMA_DRIFT_SQL,
     }

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return int(v) if v == int(v) else float(v)
     if isinstance(v, (list, tuple)):
