@@ -476,6 +476,46 @@ SELECT key_name, count(*) AS messages,
 FROM k GROUP BY key_name
 """
 
+_COUNTED_LOG_CTE = TOLERANT_LOG_CTE + """,
+counted AS (
+  SELECT * FROM log
+  WHERE epoch_us(broker_time) - epoch_us("timestamp") BETWEEN -300000000 AND 7200000000
+)"""
+
+STREAM_WINDOW_ALERTS_SQL = f"""
+WITH {_COUNTED_LOG_CTE}
+SELECT 'brute force' AS alert_type, source_ip, dest_ip,
+       make_timestamp((epoch_us("timestamp") // 60000000) * 60000000) AS window_start,
+       count(*) AS amount
+FROM counted WHERE action = 'blocked'
+GROUP BY source_ip, dest_ip, epoch_us("timestamp") // 60000000 HAVING count(*) >= 5
+UNION ALL
+SELECT 'volume_attack', source_ip, NULL, make_timestamp(w * 10000000),
+       least(v, 9223372036854775807)::BIGINT
+FROM (SELECT source_ip, epoch_us("timestamp") // 10000000 AS w, sum(bytes::HUGEINT) AS v
+      FROM counted GROUP BY ALL)
+WHERE v >= 10485760
+"""
+
+TOLERANT_DETECTION_JOB_SQL = f"""
+SELECT source_ip AS ip_source, alert_type AS attack_type, 'high' AS severity
+FROM ({BATCH_SCOPED_ALERTS_SQL})
+UNION ALL
+SELECT source_ip, alert_type, severity FROM ({SIGNATURE_ALERTS_SQL})
+"""
+
+EVENT_TIME_DETECTION_JOB_SQL = f"""
+SELECT source_ip AS ip_source, alert_type AS attack_type, 'high' AS severity, window_start
+FROM ({STREAM_WINDOW_ALERTS_SQL})
+UNION ALL
+SELECT source_ip, alert_type, severity, NULL FROM ({SIGNATURE_ALERTS_SQL})
+"""
+
+BATCH_DETECTION_BACKFILL_SQL = f"""
+SELECT source_ip AS ip_source, alert_type AS attack_type, severity, window_start
+FROM ({ALL_ALERTS_SQL})
+"""
+
 WATCH_RULE_VALIDATE_NOTE = "pattern validity depends on the Java regex engine; no DuckDB twin"
 
 
@@ -523,4 +563,10 @@ def all_reference_sql() -> dict[str, str]:
         "bounded_head": BOUNDED_HEAD_SQL,
         "threat_counters_upsert": THREAT_COUNTERS_UPSERT_SQL,
         "payload_schema_drift": PAYLOAD_SCHEMA_DRIFT_SQL,
+        "stream_window_alerts": STREAM_WINDOW_ALERTS_SQL,
+        "tolerant_detection_job": TOLERANT_DETECTION_JOB_SQL,
+        "stream_resume": TOLERANT_DETECTION_JOB_SQL,
+        "event_time_detection_job": EVENT_TIME_DETECTION_JOB_SQL,
+        "batch_detection_backfill": BATCH_DETECTION_BACKFILL_SQL,
+        "stream_dedup_messages": MESSAGE_DEDUP_SQL,
     }

@@ -19,11 +19,14 @@ from ..config import LOG_FIELDS
 from ..schemas import LOG_LINE_SCHEMA
 
 # One CSV field: double-quoted (quotes inside doubled), or unquoted without commas.
-_QUOTED = r'[ \t]*"(?:[^"]|"")*"[ \t]*'
+# Possessive loops consume whole runs of text per step, so a field of many kilobytes
+# neither backtracks nor recurses once per character.
+_QUOTED = r'[ \t]*+"(?:[^"]++|"")*+"[ \t]*+'
 _UNQUOTED = r'(?![ \t]*")[^,]*'
 _FIELD = rf"(?:{_QUOTED}|{_UNQUOTED})"
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
-_EACH_FIELD = rf"(?:^|,)({_FIELD})"
+# A separator: a comma followed by an even number of quotes up to the end of the line.
+_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 _PADDING = r"^[ \t]+|[ \t]+$"
 
 
@@ -78,7 +81,7 @@ def _classified_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", body.alias("body")
     )
     well_formed = F.col("body").rlike(_WELL_FORMED)
-    fields = F.when(well_formed, F.regexp_extract_all(F.col("body"), F.lit(_EACH_FIELD), 1))
+    fields = F.when(well_formed, F.split(F.col("body"), _SEPARATOR, -1))
     joined = data.join(_headers(lines), "file_name", "left")
     n_fields = F.size(F.col("fields"))
     n_names = F.size(F.col("names"))
