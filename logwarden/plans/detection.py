@@ -65,7 +65,7 @@ def signature_alerts(spark: SparkSession, data_dir: str,
 def all_alerts(spark: SparkSession, data_dir: str,
                config: DetectionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every alert of the brute-force, volume and signature detectors in one schema."""
-    log = Tables(spark, data_dir).tolerant()
+    log = Tables(spark, data_dir).shared_tolerant()
     return detect.all_alerts(log, config).select(*detect.ALERT_COLUMNS)
 
 
@@ -79,7 +79,7 @@ def sliding_brute_force_alerts(spark: SparkSession, data_dir: str, length_second
 def batch_scoped_alerts(spark: SparkSession, data_dir: str,
                         config: DetectionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Brute-force and volume windows evaluated separately inside each five-second batch."""
-    log = arrival_batch(Tables(spark, data_dir).tolerant(with_broker_time=True))
+    log = arrival_batch(Tables(spark, data_dir).shared_tolerant(with_broker_time=True))
     keys = ("batch_id",)
     brute = detect.brute_force_alerts(log, config, keys).select(
         "batch_id", "alert_type", "source_ip", "dest_ip", "window_start",
@@ -99,7 +99,7 @@ def batch_summary(spark: SparkSession, data_dir: str,
     Record counts and the three alert counts are each aggregated per batch and then
     united and re-aggregated by batch, which needs no join.
     """
-    log = arrival_batch(Tables(spark, data_dir).tolerant(with_broker_time=True))
+    log = arrival_batch(Tables(spark, data_dir).shared_tolerant(with_broker_time=True))
     alerts = detect.all_alerts(log, config, ("batch_id",))
     received = log.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_received"))
     per_detector = alerts.groupBy("batch_id").agg(

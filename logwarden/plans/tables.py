@@ -26,6 +26,12 @@ class Tables:
     def tolerant(self, with_broker_time: bool = False) -> DataFrame:
         return tolerant_log(self.messages(), with_broker_time)
 
+    def shared_tolerant(self, with_broker_time: bool = False) -> DataFrame:
+        """The tolerant log written once to the checkpoint folder, for plans that read it
+        several times (the three detectors of a union): the topic is scanned and parsed
+        once, and the lineage of everything downstream starts at the written table."""
+        return self.tolerant(with_broker_time).checkpoint(eager=True)
+
     def log_lines(self) -> DataFrame:
         return read_log_lines(self.spark, self.path("log_lines"))
 

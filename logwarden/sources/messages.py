@@ -24,8 +24,18 @@ MESSAGE_ID = ("partition", "offset")
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed messages as stored, copies included."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    """Landed messages as stored, copies included.
+
+    A large landing yields many input splits and is parsed where it is read. A small one
+    can come as a single Parquet row group, which one task would then parse alone; such a
+    scan is spread by message id first, the partitioning the de-duplication needs anyway,
+    so the spread costs no extra shuffle later.
+    """
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        messages = messages.repartition(cores, *MESSAGE_ID)
+    return messages
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
@@ -41,21 +51,18 @@ def decode_payloads(messages: DataFrame, drop_null: bool = True) -> DataFrame:
     return out.select("partition", "offset", decode_utf8(F.col("value")).alias("log_fragment"))
 
 
-def _parsed_fields(text: Column) -> list[Column]:
-    parsed = parse_log_json(text)
-    return [parsed[name].alias(name) for name in LOG_FIELDS]
-
-
 def parse_messages(messages: DataFrame, carry_broker_time: bool = False) -> DataFrame:
     """partition, offset and the ten payload fields as text; bad payloads give NULL fields.
 
     NULL payloads are kept (with NULL fields). With ``carry_broker_time`` the message's
-    arrival time is kept as ``broker_time``.
+    arrival time is kept as ``broker_time``. The payload is parsed into one struct column
+    that is then expanded: selecting each field from the parse directly lets the optimizer
+    split it into one JSON parse per field.
     """
     carried = [F.col("timestamp").alias("broker_time")] if carry_broker_time else []
     return messages.select(
-        "partition", "offset", *carried, *_parsed_fields(decode_utf8(F.col("value")))
-    )
+        "partition", "offset", *carried, parse_log_json(decode_utf8(F.col("value"))).alias("_log")
+    ).select("partition", "offset", *(["broker_time"] if carry_broker_time else []), "_log.*")
 
 
 def clean_messages(messages: DataFrame, carry_broker_time: bool = False) -> DataFrame:
@@ -77,8 +84,18 @@ def tolerant_log(messages: DataFrame, with_broker_time: bool = False) -> DataFra
 
     Columns: partition, offset, timestamp (event time) and the nine other fields exactly as
     parsed; with ``with_broker_time`` also ``broker_time``, the message's arrival time.
+
+    Payloads are parsed once, before the de-duplicating shuffle, and only the fields a
+    caller uses are extracted (the optimizer prunes the JSON schema to them). The time
+    filters are applied after the de-duplication: a filter cannot move below that
+    aggregate, so it reads the parsed column instead of parsing the payload a second time.
     """
-    return clean_messages(messages, with_broker_time).dropDuplicates(list(MESSAGE_ID))
+    parsed = parse_messages(messages.filter(F.col("value").isNotNull()), with_broker_time)
+    return (
+        parsed.dropDuplicates(list(MESSAGE_ID))
+        .withColumn("timestamp", parse_time_tolerant(F.col("timestamp")))
+        .filter(F.col("timestamp").isNotNull())
+    )
 
 
 def strict_log(messages: DataFrame, with_broker_time: bool = False) -> DataFrame:
