@@ -21,9 +21,22 @@ def _python(text):
         return None
     if ":" in t and all(c in "0123456789abcdefABCDEF:" for c in t):
         try:
-            return str(ipaddress.IPv6Address(t))
+            packed = ipaddress.IPv6Address(t).packed
+            groups = [f"{packed[i] << 8 | packed[i + 1]:x}" for i in range(0, 16, 2)]
         except ValueError:
             return None
+        # Longest run of two or more zero groups (the first on a tie) becomes "::".
+        best, start = (0, 0), None
+        for i, g in enumerate(groups + ["x"]):
+            if g == "0" and start is None:
+                start = i
+            elif g != "0" and start is not None:
+                if i - start > best[1] - best[0]:
+                    best = (start, i)
+                start = None
+        if best[1] - best[0] >= 2:
+            return ":".join(groups[: best[0]]) + "::" + ":".join(groups[best[1]:])
+        return ":".join(groups)
     return None
 
 
