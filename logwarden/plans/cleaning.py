@@ -23,6 +23,7 @@ from ..sources.messages import (
     parse_messages,
     rejected_messages,
 )
+from ..operators.sessions import gap_sessions
 from .tables import Tables
 
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type")
@@ -84,27 +85,25 @@ def producer_retry_dedup(spark: SparkSession, data_dir: str, within_seconds: int
     """Messages that are not producer retries.
 
     A message is a retry if an earlier message (by broker time, partition, offset) has the
-    same key and value and arrived at most ``within_seconds`` before it. Copies are found by
-    grouping on a hash of (key, value) plus the exact bytes, so only messages that share a
-    payload meet in one task; a window over that group gives each message its predecessor.
-    The previous copy within the window decides, because an earlier copy within the bound
-    implies the immediately preceding copy is within it too.
+    same key and value and arrived at most ``within_seconds`` before it. That holds exactly
+    when the previous copy is that close, so the messages that stay are the first rows of
+    chains of copies no more than ``within_seconds`` apart: ``gap_sessions`` over the
+    (key, value) bytes, which spreads a payload repeated very often (tombstones of one
+    key, say) over its time buckets instead of sorting it in one task.
     """
-    from pyspark.sql import Window
-
     msgs = dedup_messages(
         Tables(spark, data_dir).messages().select("partition", "offset", "key", "value", "timestamp")
     )
-    order = Window.partitionBy(F.xxhash64("key", "value"), "key", "value").orderBy(
-        "timestamp", "partition", "offset"
-    )
-    prev = F.lag("timestamp").over(order)
-    gap = F.unix_micros("timestamp") - F.unix_micros(prev)
-    return (
-        msgs.withColumn("gap", gap)
-        .filter(F.col("gap").isNull() | (F.col("gap") > F.lit(within_seconds * 1_000_000)))
-        .select("partition", "offset", "key", "value", "timestamp")
+    # NULL-safe, byte-exact group keys: a marker byte in front keeps NULL apart from any bytes.
+    def tagged(c: str):
+        return F.coalesce(F.concat(F.lit(bytearray(b"\x01")), F.col(c)), F.lit(bytearray(b"\x00")))
+
+    keyed = msgs.select("*", tagged("key").alias("_k"), tagged("value").alias("_v"))
+    chained = gap_sessions(keyed, ("_k", "_v"), "timestamp", ("partition", "offset"), within_seconds)
+    starts = (F.col("session_start") == F.col("timestamp")) & (
+        F.col("session_tiebreak") == F.struct("partition", "offset")
     )
+    return chained.filter(starts).select("partition", "offset", "key", "value", "timestamp")
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -511,11 +511,138 @@ UNION ALL
 SELECT source_ip, alert_type, severity, NULL FROM ({SIGNATURE_ALERTS_SQL})
 """
 
+_STRICT_LOG_CTE = PARSED_MESSAGES_CTE + r""",
+slog AS (
+  SELECT "partition", "offset", epoch_us(broker_time) // 5000000 AS batch_id,
+         CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S') END AS "timestamp",
+         source_ip, dest_ip, protocol, action, user_agent, request_path,
+         CASE WHEN regexp_full_match(bytes_transferred, '\s*[+-]?[0-9]+(\.[0-9]*)?\s*')
+              THEN try_cast(regexp_extract(bytes_transferred, '^\s*([+-]?[0-9]+)', 1) AS BIGINT)
+         END AS bytes
+  FROM parsed
+)"""
+
+STRICT_DETECTION_JOB_SQL = f"""
+WITH {_STRICT_LOG_CTE}
+SELECT source_ip AS ip_source, 'brute force' AS attack_type, 'high' AS severity
+FROM slog WHERE action = 'blocked' AND "timestamp" IS NOT NULL
+GROUP BY batch_id, source_ip, dest_ip, epoch_us("timestamp") // 60000000 HAVING count(*) >= 5
+UNION ALL
+SELECT source_ip, 'volume_attack', 'high'
+FROM (SELECT batch_id, source_ip, epoch_us("timestamp") // 10000000 AS w, sum(bytes::HUGEINT) AS v
+      FROM slog WHERE "timestamp" IS NOT NULL GROUP BY ALL)
+WHERE v >= 10485760
+UNION ALL
+SELECT source_ip, 'tool_based_attack', 'medium' FROM slog WHERE {_TOOL}
+UNION ALL
+SELECT source_ip, 'SQL_INJECTION', 'critical' FROM slog WHERE {_SQL}
+UNION ALL
+SELECT source_ip, 'XSS_PATTERNS', 'high' FROM slog WHERE {_XSS}
+UNION ALL
+SELECT source_ip, 'PATH_TRAVERSAL', 'high' FROM slog WHERE {_TRAVERSAL}
+"""
+
 BATCH_DETECTION_BACKFILL_SQL = f"""
 SELECT source_ip AS ip_source, alert_type AS attack_type, severity, window_start
 FROM ({ALL_ALERTS_SQL})
 """
 
+LOG_JSON_PARSE_SQL = f"""
+WITH {PARSED_MESSAGES_CTE}
+SELECT "partition", "offset", ts_text AS "timestamp", source_ip, dest_ip, protocol, action,
+       threat_label, log_type, bytes_transferred, user_agent, request_path
+FROM parsed
+"""
+
+LOG_STREAM_SOURCE_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM log_messages
+"""
+
+ALERT_RECORDS_SQL = f"""
+SELECT source_ip AS ip_source, alert_type AS attack_type, severity FROM ({ALL_ALERTS_SQL})
+"""
+
+ALERT_LOG_SINK_SQL = f"""
+SELECT ip_source, attack_type, severity FROM alert_log
+UNION ALL
+SELECT source_ip, alert_type, severity FROM ({ALL_ALERTS_SQL})
+"""
+
+THREAT_METADATA_SQL = f"""
+SELECT source_ip AS ip_source, list_sort(list_distinct(list(alert_type))) AS attack_types
+FROM ({ALL_ALERTS_SQL}) WHERE source_ip IS NOT NULL GROUP BY source_ip
+"""
+
+# First sighting: the earliest event time of the records behind each alert.
+NEW_ATTACKER_SOURCES_SQL = f"""
+WITH {FLAGGED_LOG_CTE},
+bf AS (
+  SELECT source_ip, min("timestamp") AS first_seen, count(*) AS n
+  FROM log WHERE action = 'blocked'
+  GROUP BY source_ip, dest_ip, epoch_us("timestamp") // 60000000 HAVING count(*) >= 5
+),
+vol AS (
+  SELECT source_ip, min("timestamp") AS first_seen
+  FROM log GROUP BY source_ip, epoch_us("timestamp") // 10000000
+  HAVING sum(bytes::HUGEINT) >= 10485760
+),
+sig AS (SELECT source_ip, "timestamp" AS first_seen, unnest(types) AS alert_type FROM typed WHERE len(types) > 0),
+a AS (
+  SELECT source_ip, first_seen, 'brute force' AS alert_type FROM bf
+  UNION ALL SELECT source_ip, first_seen, 'volume_attack' FROM vol
+  UNION ALL SELECT source_ip, first_seen, alert_type FROM sig
+)
+SELECT source_ip AS ip_source, min(first_seen) AS first_seen, count(*) AS n_alerts,
+       list_sort(list_distinct(list(alert_type))) AS attack_types
+FROM a WHERE source_ip IS NOT NULL
+  AND source_ip NOT IN (SELECT ip_source FROM ip_profiles)
+GROUP BY source_ip
+"""
+
+HEAVY_HITTER_SOURCES_SQL = f"""
+WITH {TOLERANT_LOG_CTE}
+SELECT source_ip, count(*)::DOUBLE AS est_records FROM log WHERE source_ip IS NOT NULL
+GROUP BY source_ip ORDER BY count(*) DESC, source_ip LIMIT 20
+"""
+
+SOURCE_ATTACK_SESSIONS_SQL = f"""
+WITH {FLAGGED_LOG_CTE},
+r AS (
+  SELECT source_ip, "timestamp", types,
+         lag("timestamp") OVER (PARTITION BY source_ip ORDER BY "timestamp", "partition", "offset") AS prev,
+         "partition", "offset"
+  FROM typed WHERE len(types) > 0 AND source_ip IS NOT NULL
+),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR "timestamp" - prev > INTERVAL 300 SECOND THEN 1 ELSE 0 END)
+            OVER (PARTITION BY source_ip ORDER BY "timestamp", "partition", "offset"
+                  ROWS UNBOUNDED PRECEDING) AS sid
+  FROM r
+)
+SELECT source_ip, min("timestamp") AS session_start, max("timestamp") AS session_end,
+       count(*) AS records, sum(len(types))::BIGINT AS alerts,
+       list_sort(list_distinct(flatten(list(types)))) AS attack_types
+FROM s GROUP BY source_ip, sid
+"""
+
+def _rule_hits_sql() -> str:
+    from ..config import SIGNATURE_FAMILIES
+
+    parts = []
+    for fam in SIGNATURE_FAMILIES:
+        for no, pattern in enumerate(fam.rules, start=1):
+            rx = pattern.replace("'", "''")
+            parts.append(
+                f"SELECT '{fam.name}' AS family, {no} AS rule_no, count(*) AS records, "
+                f"count(DISTINCT source_ip) AS sources FROM log "
+                f"WHERE coalesce(regexp_matches({fam.field}, '{rx}'), false)"
+            )
+    return f"WITH {TOLERANT_LOG_CTE}\n" + "\nUNION ALL\n".join(parts)
+
+
+SIGNATURE_RULE_HITS_SQL = _rule_hits_sql()
+
 WATCH_RULE_VALIDATE_NOTE = "pattern validity depends on the Java regex engine; no DuckDB twin"
 
 
@@ -566,6 +693,16 @@ def all_reference_sql() -> dict[str, str]:
         "stream_window_alerts": STREAM_WINDOW_ALERTS_SQL,
         "tolerant_detection_job": TOLERANT_DETECTION_JOB_SQL,
         "stream_resume": TOLERANT_DETECTION_JOB_SQL,
+        "strict_detection_job": STRICT_DETECTION_JOB_SQL,
+        "log_json_parse": LOG_JSON_PARSE_SQL,
+        "log_stream_source": LOG_STREAM_SOURCE_SQL,
+        "alert_records": ALERT_RECORDS_SQL,
+        "alert_log_sink": ALERT_LOG_SINK_SQL,
+        "threat_metadata": THREAT_METADATA_SQL,
+        "new_attacker_sources": NEW_ATTACKER_SOURCES_SQL,
+        "heavy_hitter_sources": HEAVY_HITTER_SOURCES_SQL,
+        "source_attack_sessions": SOURCE_ATTACK_SESSIONS_SQL,
+        "signature_rule_hits": SIGNATURE_RULE_HITS_SQL,
         "event_time_detection_job": EVENT_TIME_DETECTION_JOB_SQL,
         "batch_detection_backfill": BATCH_DETECTION_BACKFILL_SQL,
         "stream_dedup_messages": MESSAGE_DEDUP_SQL,

@@ -172,13 +172,22 @@ def detector_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_attack_paths(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
-    """The ``n`` request paths with the most signature alerts, with records, sources and types."""
-    alerts = detect.signature_alerts(Tables(spark, data_dir).tolerant())
-    per_path = alerts.groupBy("request_path").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.count_distinct("partition", "offset").alias("records"),
+    """The ``n`` request paths with the most signature alerts, with records, sources and types.
+
+    Each record contributes its number of matching families, so alerts and records are
+    plain sums per path, with no distinct count over exploded alerts; the ranking is a
+    distributed top-k.
+    """
+    log = Tables(spark, data_dir).tolerant()
+    records = log.select("request_path", "source_ip", _matched_types().alias("types")).filter(
+        F.size("types") > 0
+    )
+    # The set of type combinations per path is bounded (one per subset of families).
+    per_path = records.groupBy("request_path").agg(
+        F.sum(F.size("types")).cast("long").alias("alerts"),
+        F.count(F.lit(1)).alias("records"),
         F.count_distinct("source_ip").alias("sources"),
-        F.array_sort(F.collect_set("alert_type")).alias("attack_types"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("attack_types"),
     )
     ranking = (F.col("alerts").desc(), F.col("request_path").asc_nulls_last())
     top = per_path.orderBy(*ranking).limit(n)
