@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
+
 
 def connected_components(
     memberships: DataFrame,
@@ -26,17 +28,17 @@ def connected_components(
     component of size 1. Raises if the labels have not settled after ``max_rounds``.
     """
     edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    edges = checkpointed(edges)
+    labels = checkpointed(edges.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         group_min = (
             edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         )
         node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
-        updated = (
-            labels.join(node_min, "node", "left")
-            .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-            .checkpoint(eager=True)
+        updated = checkpointed(
+            labels.join(node_min, "node", "left").select(
+                "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
+            )
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").filter(
             F.col("label") != F.col("old")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import utc_hour
 from ..operators import detect, learning
 from ..operators.graph import connected_components
+from ..session import checkpointed
 from .tables import Tables
 
 
@@ -39,7 +40,7 @@ def threat_label_classifier(spark: SparkSession, data_dir: str, holdout_every: i
     data gives the same predictions.
     """
     log = Tables(spark, data_dir).tolerant().filter(F.col("threat_label").isin(*learning.LABELS))
-    rows = learning.record_features(log).checkpoint(eager=True)
+    rows = checkpointed(learning.record_features(log))
     slot = F.col("offset") % holdout_every
     train = learning.with_class_weights(rows.filter(slot >= 2))
     model = learning.label_classifier().fit(train)

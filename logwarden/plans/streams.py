@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, DetectionConfig
 from ..operators import detect, scoring
 from ..schemas import ALERT_LOG_SCHEMA
-from ..session import fresh_dir
+from ..session import checkpointed, fresh_dir
 from ..sources.messages import tolerant_log
 from ..sources.topic import landed_stream
 from ..streaming import jobs, sinks
@@ -27,6 +27,11 @@ def _landed(spark: SparkSession, data_dir: str, max_files: int | None = None) ->
     return landed_stream(spark, data_dir, "log_messages*.parquet", max_files)
 
 
+def _cores(spark: SparkSession) -> int:
+    """The stored topic is a few large files: parsing before a shuffle is spread over this."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _dedup_to_sink(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     paths = jobs.JobPaths(fresh_dir(spark, job))
     out = f"{paths.root}/messages"
@@ -56,7 +61,9 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_alerts(spark: SparkSession, data_dir: str, lateness_seconds: int = 7200) -> DataFrame:
     """Brute-force and volume windows kept open across batches in event time, emitted once."""
     paths = jobs.JobPaths(fresh_dir(spark, "stream_windows"))
-    out = jobs.stream_alert_windows(spark, _landed(spark, data_dir), paths, lateness_seconds=lateness_seconds)
+    out = jobs.stream_alert_windows(
+        spark, _landed(spark, data_dir), paths, lateness_seconds=lateness_seconds, spread=_cores(spark)
+    )
     return spark.read.parquet(out).select("alert_type", "source_ip", "dest_ip", "window_start", "amount")
 
 
@@ -101,7 +108,7 @@ def event_time_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time detection stream: windows open across batches, replay-safe outputs."""
     tables = Tables(spark, data_dir)
     paths = jobs.JobPaths(fresh_dir(spark, "event_time_job"))
-    jobs.run_event_time_job(spark, _landed(spark, data_dir), paths)
+    jobs.run_event_time_job(spark, _landed(spark, data_dir), paths, spread=_cores(spark))
     jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
     return _alert_log(spark, paths, with_window=True)
 
@@ -134,8 +141,8 @@ def batch_detection_backfill(spark: SparkSession, data_dir: str,
     """
     tables = Tables(spark, data_dir)
     paths = jobs.JobPaths(fresh_dir(spark, "backfill"))
-    log = tolerant_log(tables.messages()).checkpoint(eager=True)
-    alerts = detect.all_alerts(log, config).checkpoint(eager=True)
+    log = checkpointed(tolerant_log(tables.messages()))
+    alerts = checkpointed(detect.all_alerts(log, config))
     records = scoring.alert_records(alerts).select(
         "alert_id", "ip_source", "attack_type", "severity", "window_start", "detected_at"
     )

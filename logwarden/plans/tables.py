@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import ALERT_LOG_SCHEMA, COUNTERS_SCHEMA, PROFILES_SCHEMA
-from ..session import table_path
+from ..session import checkpointed, table_path
 from ..sources.csv_logs import read_log_lines
 from ..sources.messages import read_messages, tolerant_log
 
@@ -30,7 +30,7 @@ class Tables:
         """The tolerant log written once to the checkpoint folder, for plans that read it
         several times (the three detectors of a union): the topic is scanned and parsed
         once, and the lineage of everything downstream starts at the written table."""
-        return self.tolerant(with_broker_time).checkpoint(eager=True)
+        return checkpointed(self.tolerant(with_broker_time))
 
     def log_lines(self) -> DataFrame:
         return read_log_lines(self.spark, self.path("log_lines"))

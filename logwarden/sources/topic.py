@@ -95,13 +95,19 @@ def landed_stream(
     folder: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """Landed message files in a folder as a stream, in the topic's message schema.
 
     New files are picked up as they land; ``max_files_per_trigger`` caps each micro-batch
-    the way a per-trigger offset cap does on a topic.
+    the way a per-trigger offset cap does on a topic. A landing of few large files is read
+    by few tasks; ``spread`` hash-distributes the messages by id over that many tasks
+    before any parsing (a topic with many partitions needs no spread).
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    if spread:
+        stream = stream.repartition(spread, "partition", "offset")
+    return stream

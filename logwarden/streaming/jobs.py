@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import BRUTE_FORCE_TYPE, DEFAULT_CONFIG, LOG_FIELDS, VOLUME_TYPE, DetectionConfig
+from ..config import BRUTE_FORCE_TYPE, DEFAULT_CONFIG, VOLUME_TYPE, DetectionConfig
 from ..functions.parsing import (
     bytes_to_long,
     capped_long_sum,
@@ -84,14 +84,15 @@ def dedup_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    parsed = parse_log_json(decode_utf8(F.col("value")))
+    """Payload parsed once into a struct and expanded (per-field extraction from the parse
+    would let the optimizer split it into one JSON parse per field)."""
     return messages.select(
         "partition",
         "offset",
         F.col("timestamp").alias("broker_time"),
         F.col("value").isNotNull().alias("has_payload"),
-        *[parsed[n].alias(n) for n in LOG_FIELDS],
-    )
+        parse_log_json(decode_utf8(F.col("value"))).alias("_log"),
+    ).select("partition", "offset", "broker_time", "has_payload", "_log.*")
 
 
 def clean_stream(messages: DataFrame, mode: str = "tolerant") -> DataFrame:
@@ -265,6 +266,15 @@ def _drained(start_query, spark: SparkSession, paths: JobPaths, drain: bool) ->
         start_query().awaitTermination()
 
 
+def _spread(messages: DataFrame, spread: int | None) -> DataFrame:
+    """Messages hash-distributed by id over ``spread`` tasks, for sources read by few tasks.
+
+    Pipelines that de-duplicate first need no spread: the de-dup shuffle already spreads
+    the parsing that follows it.
+    """
+    return messages.repartition(spread, "partition", "offset") if spread else messages
+
+
 def run_event_time_job(
     spark: SparkSession,
     messages: DataFrame,
@@ -272,6 +282,7 @@ def run_event_time_job(
     config: DetectionConfig = DEFAULT_CONFIG,
     lateness_seconds: int = 7200,
     drain: bool = True,
+    spread: int | None = None,
 ) -> None:
     """Event-time detection: stateful windows plus signatures, written per batch.
 
@@ -279,7 +290,8 @@ def run_event_time_job(
     (late ones included), the other keeps the windows open in event time. Each writes
     its own partitions of the alert log and of the per-source deltas. With ``drain`` the
     window query processes the available input, then an end-of-stream marker closes the
-    last windows.
+    last windows. ``spread`` distributes the window query's parsing (which comes before
+    its de-duplication) over that many tasks when the source is read by few.
     """
     spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(paths.control)
     pattern = detect.signature_alerts(clean_stream(dedup_stream(messages)), config).select(
@@ -289,7 +301,7 @@ def run_event_time_job(
         "first_seen", F.col("first_seen").alias("last_seen"),
     )
     windows = event_time_windows(
-        clean_stream(_with_control(spark, messages, paths)), config, lateness_seconds
+        clean_stream(_spread(_with_control(spark, messages, paths), spread)), config, lateness_seconds
     ).select(
         F.when(F.col("alert_type") == BRUTE_FORCE_TYPE, "brute_force").otherwise("volume").alias("detector"),
         "alert_type", F.lit("high").alias("severity"), "source_ip", "dest_ip", "window_start",
@@ -319,10 +331,11 @@ def stream_alert_windows(
     paths: JobPaths,
     config: DetectionConfig = DEFAULT_CONFIG,
     lateness_seconds: int = 7200,
+    spread: int | None = None,
 ) -> str:
     """Runs the event-time windows alone into a Parquet sink; returns the sink folder."""
     spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(paths.control)
-    log = clean_stream(_with_control(spark, messages, paths))
+    log = clean_stream(_spread(_with_control(spark, messages, paths), spread))
     out = f"{paths.root}/windows"
 
     def run():
