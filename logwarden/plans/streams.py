@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, DetectionConfig
+from ..functions.parsing import utc_day
 from ..operators import detect, scoring
 from ..schemas import ALERT_LOG_SCHEMA
 from ..session import checkpointed, fresh_dir
@@ -130,34 +131,43 @@ def alert_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(root).select(*stored.columns)
 
 
-def batch_detection_backfill(spark: SparkSession, data_dir: str,
-                             config: DetectionConfig = DEFAULT_CONFIG) -> DataFrame:
+def run_backfill(
+    spark: SparkSession,
+    tables: Tables,
+    paths: jobs.JobPaths,
+    config: DetectionConfig = DEFAULT_CONFIG,
+) -> None:
     """All detectors over the whole landed topic as one batch, written idempotently.
 
     The cleaned log is checkpointed once (cutting lineage and the JSON parse) and read by
     the three detectors. Alert-log partitions of the processed dates are overwritten and
-    per-source tables are written as new snapshots, so running it again gives the same
-    tables: alert ids are stable hashes of what identifies each alert.
+    per-source tables are written as new snapshots, so running it again over the same
+    input into the same folders gives the same tables: alert ids are stable hashes of what
+    identifies each alert.
     """
-    tables = Tables(spark, data_dir)
-    paths = jobs.JobPaths(fresh_dir(spark, "backfill"))
     log = checkpointed(tolerant_log(tables.messages()))
     alerts = checkpointed(detect.all_alerts(log, config))
     records = scoring.alert_records(alerts).select(
         "alert_id", "ip_source", "attack_type", "severity", "window_start", "detected_at"
     )
-    for _ in range(2):
-        (
-            records.withColumn("detected_date", F.to_date("detected_at"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("detected_date")
-            .parquet(paths.alert_log)
-        )
-        counters = scoring.merge_counters(tables.ip_counters(), scoring.threat_counters(alerts))
-        profiles = scoring.merge_profiles(tables.ip_profiles(), scoring.threat_metadata(alerts))
-        counters.write.mode("overwrite").parquet(f"{paths.counters}/upto=backfill")
-        profiles.write.mode("overwrite").parquet(f"{paths.profiles}/upto=backfill")
+    (
+        records.withColumn("detected_date", utc_day(F.col("detected_at")))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("detected_date")
+        .parquet(paths.alert_log)
+    )
+    counters = scoring.merge_counters(tables.ip_counters(), scoring.threat_counters(alerts))
+    profiles = scoring.merge_profiles(tables.ip_profiles(), scoring.threat_metadata(alerts))
+    counters.write.mode("overwrite").parquet(f"{paths.counters}/upto=backfill")
+    profiles.write.mode("overwrite").parquet(f"{paths.profiles}/upto=backfill")
+
+
+def batch_detection_backfill(spark: SparkSession, data_dir: str,
+                             config: DetectionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The backfill job run into a fresh folder; returns the alert-log rows it wrote."""
+    paths = jobs.JobPaths(fresh_dir(spark, "backfill"))
+    run_backfill(spark, Tables(spark, data_dir), paths, config)
     return spark.read.parquet(paths.alert_log).select(
         "alert_id", "ip_source", "attack_type", "severity", "window_start", "detected_at"
     )

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +70,10 @@ class JobPaths:
     def control(self) -> str:
         return f"{self.root}/control"
 
+    @property
+    def manifest(self) -> str:
+        return f"{self.root}/snapshot_manifest"
+
 
 def dedup_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """Each (partition, offset) passed on once; state is evicted once arrival time moves on.
@@ -359,12 +362,8 @@ def finish_sources(
     stored_counters: DataFrame,
     stored_profiles: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:
-    """Writes per-source snapshots covering every batch written so far."""
-    try:
-        batches = spark.read.parquet(paths.deltas).groupBy("stream").agg(F.max("batch")).collect()
-        label = "-".join(f"{r[0]}{r[1]}" for r in sorted(batches)) or "none"
-    except AnalysisException:  # no batch has raised an alert
-        label = "none"
+    """Per-source snapshots covering every batch written so far (see ``snapshot_sources``)."""
     return sinks.snapshot_sources(
-        spark, stored_counters, stored_profiles, paths.deltas, paths.counters, paths.profiles, label
+        spark, stored_counters, stored_profiles, paths.deltas, paths.counters, paths.profiles,
+        paths.manifest,
     )

@@ -70,6 +70,22 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def _aggregate_deltas(deltas: DataFrame) -> tuple[DataFrame, DataFrame]:
+    counters = deltas.groupBy("ip_source").agg(
+        F.sum("threat_score").cast("long").alias("threat_score"),
+        F.sum("alert_count").cast("long").alias("alert_count"),
+    )
+    # Types are exploded before collecting, so the set per source stays bounded by the
+    # number of labels however many batches a source alerted in.
+    profiles = deltas.select(
+        "ip_source", "last_seen", F.explode("attack_types").alias("attack_type")
+    ).groupBy("ip_source").agg(
+        F.max("last_seen").alias("last_seen"),
+        F.array_sort(F.collect_set("attack_type")).alias("attack_types"),
+    )
+    return counters, profiles
+
+
 def snapshot_sources(
     spark: SparkSession,
     stored_counters: DataFrame,
@@ -77,41 +93,44 @@ def snapshot_sources(
     deltas_path: str,
     counters_out: str,
     profiles_out: str,
-    label: str,
+    manifest_path: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Stored tables merged with every delta written so far, written as new snapshots.
+    """The latest per-source snapshots, extended by every delta written since.
 
-    Each snapshot folder is named by ``label`` (the batches it includes), which records
-    what was applied; deltas are idempotent per batch, so rewriting the snapshot for the
-    same batches gives the same content.
+    Snapshots are numbered folders (``seq=N``); a manifest records, per stream, the last
+    batch each one includes. A new snapshot starts from the previous one (or from the
+    stored tables) and adds only newer deltas, so its cost follows the new alerts, not the
+    whole history. With nothing new the previous snapshot is returned unchanged; deltas are
+    idempotent per batch, so a replayed batch is never added twice.
     """
+    try:
+        manifest = spark.read.parquet(manifest_path)
+        last = manifest.agg(F.max("seq")).first()[0]
+        covered = {r["stream"]: r["batch"] for r in manifest.filter(F.col("seq") == last).collect()}
+        base_c = spark.read.schema(COUNTERS_SCHEMA).parquet(f"{counters_out}/seq={last}")
+        base_p = spark.read.schema(PROFILES_SCHEMA).parquet(f"{profiles_out}/seq={last}")
+    except AnalysisException:  # no snapshot yet: start from the stored tables
+        last, covered, base_c, base_p = -1, {}, stored_counters, stored_profiles
     try:
         deltas = spark.read.parquet(deltas_path)
     except AnalysisException:  # no batch has raised an alert yet
-        deltas = None
-    if deltas is None:
-        new_c = stored_counters.limit(0)
-        new_p = stored_profiles.limit(0)
-    else:
-        new_c = deltas.groupBy("ip_source").agg(
-            F.sum("threat_score").cast("long").alias("threat_score"),
-            F.sum("alert_count").cast("long").alias("alert_count"),
-        )
-        # Types are exploded before collecting, so the set per source stays bounded by
-        # the number of labels however many batches a source alerted in.
-        new_p = deltas.select(
-            "ip_source", "last_seen", F.explode("attack_types").alias("attack_type")
-        ).groupBy("ip_source").agg(
-            F.max("last_seen").alias("last_seen"),
-            F.array_sort(F.collect_set("attack_type")).alias("attack_types"),
-        )
-    counters = scoring.merge_counters(stored_counters, new_c)
-    profiles = scoring.merge_profiles(stored_profiles, new_p)
-    c_path = f"{counters_out}/upto={label}"
-    p_path = f"{profiles_out}/upto={label}"
-    counters.write.mode("overwrite").parquet(c_path)
-    profiles.write.mode("overwrite").parquet(p_path)
+        return base_c, base_p
+    done = F.create_map(*[x for k, v in covered.items() for x in (F.lit(k), F.lit(v))]) if covered else None
+    newer = F.col("batch") > F.coalesce(done[F.col("stream")], F.lit(-1)) if done is not None else F.lit(True)
+    fresh = deltas.filter(newer)
+    if fresh.isEmpty():
+        return base_c, base_p
+    new_c, new_p = _aggregate_deltas(fresh)
+    seq = last + 1
+    scoring.merge_counters(base_c, new_c).write.mode("overwrite").parquet(f"{counters_out}/seq={seq}")
+    scoring.merge_profiles(base_p, new_p).write.mode("overwrite").parquet(f"{profiles_out}/seq={seq}")
+    # The manifest row is written last: a snapshot without one is never read.
+    (
+        deltas.groupBy("stream").agg(F.max("batch").alias("batch"))
+        .withColumn("seq", F.lit(seq))
+        .write.mode("append").parquet(manifest_path)
+    )
     return (
-        spark.read.schema(COUNTERS_SCHEMA).parquet(c_path),
-        spark.read.schema(PROFILES_SCHEMA).parquet(p_path),
+        spark.read.schema(COUNTERS_SCHEMA).parquet(f"{counters_out}/seq={seq}"),
+        spark.read.schema(PROFILES_SCHEMA).parquet(f"{profiles_out}/seq={seq}"),
     )

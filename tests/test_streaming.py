@@ -92,3 +92,40 @@ def test_stream_dedup_passes_each_message_once(spark, tmp_path):
         .trigger(availableNow=True).start().awaitTermination()
     )
     assert sorted(r["offset"] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3]
+
+
+def test_backfill_twice_gives_the_same_tables(spark, data_root, tmp_path):
+    from logwarden.plans.streams import run_backfill
+    from logwarden.plans.tables import Tables
+
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    paths = jobs.JobPaths(str(tmp_path / "backfill"))
+
+    def snapshot():
+        log = sorted(tuple(r) for r in spark.read.parquet(paths.alert_log).drop("detected_date").collect())
+        counters = sorted(tuple(r) for r in spark.read.parquet(paths.counters).collect())
+        profiles = sorted(tuple(r) for r in spark.read.parquet(paths.profiles).collect())
+        return log, counters, profiles
+
+    run_backfill(spark, tables, paths)
+    first = snapshot()
+    run_backfill(spark, tables, paths)
+    assert snapshot() == first and len(first[0]) > 0
+
+
+def test_snapshots_extend_with_new_batches_only(spark, tmp_path):
+    folder = str(tmp_path / "incremental")
+    paths = jobs.JobPaths(str(tmp_path / "incremental_job"))
+    stored_c = spark.createDataFrame([("10.0.0.9", 100, 3)], COUNTERS_SCHEMA)
+    stored_p = spark.createDataFrame([("10.0.0.9", dt.datetime(2026, 1, 1), None)], PROFILES_SCHEMA)
+    _land(spark, folder, _blocked(5, 12, source_ip="10.0.0.9"), 1, 0)
+    jobs.run_batch_scoped_job(spark, _stream(spark, folder), paths)
+    first, _ = jobs.finish_sources(spark, paths, stored_c, stored_p)
+    assert [tuple(r) for r in first.collect()] == [("10.0.0.9", 110, 4)]
+    _land(spark, folder, _blocked(5, 25, source_ip="10.0.0.9") + _blocked(5, 26, source_ip="10.0.0.8"), 1, 100)
+    jobs.run_batch_scoped_job(spark, _stream(spark, folder), paths)
+    second, profiles = jobs.finish_sources(spark, paths, stored_c, stored_p)
+    assert sorted(tuple(r) for r in second.collect()) == [("10.0.0.8", 10, 1), ("10.0.0.9", 120, 5)]
+    assert {r["ip_source"]: r["attack_types"] for r in profiles.collect()}["10.0.0.9"] == ["brute force"]
+    seqs = sorted(r["seq"] for r in spark.read.parquet(paths.manifest).select("seq").distinct().collect())
+    assert seqs == [0, 1]
