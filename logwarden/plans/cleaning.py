@@ -6,7 +6,7 @@ query's result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import LOG_FIELDS
@@ -14,6 +14,7 @@ from ..functions.addresses import normalize_ip
 from ..functions.parsing import (
     bytes_to_long,
     decode_utf8,
+    parse_log_json,
     parse_time_strict,
     parse_time_tolerant,
 )
@@ -24,6 +25,7 @@ from ..sources.messages import (
     rejected_messages,
 )
 from ..operators.sessions import gap_sessions
+from ..session import fresh_dir
 from .tables import Tables
 
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type")
@@ -71,14 +73,44 @@ def bytes_to_long_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def valid_log_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tolerant log: distinct messages with a payload and a parsable (cleaned) event time."""
-    return Tables(spark, data_dir).tolerant().select("partition", "offset", *LOG_FIELDS)
+def valid_log_filter(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """The tolerant log: distinct messages with a payload and a parsable (cleaned) event time.
+
+    The rows dropped at each filter are counted in the same pass that computes the result,
+    into ``observation`` (read it with ``observation.get`` after an action): distinct
+    messages, dropped without payload, dropped without timestamp text, dropped with a time
+    that does not parse, and kept.
+    """
+    observation = observation or Observation("cleaning")
+    msgs = Tables(spark, data_dir).messages()
+    parsed = msgs.select(
+        "partition",
+        "offset",
+        F.col("value").isNotNull().alias("has_payload"),
+        parse_log_json(decode_utf8(F.col("value"))).alias("_log"),
+    ).select("partition", "offset", "has_payload", "_log.*")
+    ts = parse_time_tolerant(F.col("timestamp"))
+    counted = dedup_messages(parsed).observe(
+        observation,
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~F.col("has_payload")).alias("dropped_null_payload"),
+        F.count_if(F.col("has_payload") & F.col("timestamp").isNull()).alias("dropped_no_timestamp"),
+        F.count_if(F.col("timestamp").isNotNull() & ts.isNull()).alias("dropped_bad_timestamp"),
+        F.count_if(ts.isNotNull()).alias("kept"),
+    )
+    return (
+        counted.withColumn("timestamp", ts)
+        .filter(F.col("timestamp").isNotNull())
+        .select("partition", "offset", *LOG_FIELDS)
+    )
 
 
 def rejected_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message the cleaning drops, with the reason and the raw payload."""
-    return rejected_messages(Tables(spark, data_dir).messages())
+    """Every distinct message the cleaning drops, with the reason and the raw payload,
+    written to a quarantine table and read back."""
+    out = fresh_dir(spark, "rejected_messages")
+    rejected_messages(Tables(spark, data_dir).messages()).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def producer_retry_dedup(spark: SparkSession, data_dir: str, within_seconds: int = 900) -> DataFrame:

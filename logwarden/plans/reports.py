@@ -17,6 +17,7 @@ from ..functions.signatures import family_matches
 from ..operators import detect
 from ..operators.sessions import gap_sessions
 from ..sources.messages import dedup_messages
+from ..session import fresh_dir
 from .tables import Tables
 
 _MINUTE_US = 60 * 1_000_000
@@ -234,20 +235,24 @@ def source_volume_anomalies(spark: SparkSession, data_dir: str, min_hours: int =
 
 def late_record_quarantine(spark: SparkSession, data_dir: str, lateness_seconds: int = 7200,
                            future_seconds: int = 300) -> DataFrame:
-    """Cleaned records event-time detection does not count: late ones and clock faults."""
+    """Cleaned records event-time detection does not count (late ones and clock faults),
+    written to their own table and read back."""
     log = Tables(spark, data_dir).tolerant(with_broker_time=True)
     lag = F.unix_micros("broker_time") - F.unix_micros("timestamp")
     reason = F.when(lag > lateness_seconds * 1_000_000, "late").when(
         lag < -future_seconds * 1_000_000, "clock_fault"
     )
-    return (
+    out = fresh_dir(spark, "late_records")
+    (
         log.select(
             "partition", "offset", "source_ip",
             F.col("timestamp").alias("event_time"), "broker_time",
             _whole_seconds(lag).alias("lag_seconds"), reason.alias("reason"),
         )
         .filter(F.col("reason").isNotNull())
+        .write.parquet(out)
     )
+    return spark.read.parquet(out)
 
 
 def approx_distinct_sources_per_dest(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -10,6 +10,9 @@ from ..functions.parsing import utc_day
 from ..functions.signatures import points_of_severity
 from ..operators import detect, scoring
 from ..operators.sessions import gap_sessions
+from ..session import fresh_dir
+from ..streaming import sinks
+from ..streaming.jobs import JobPaths, finish_sources
 from .tables import Tables
 
 
@@ -47,21 +50,41 @@ def threat_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.threat_metadata(_alerts(spark, data_dir))
 
 
-def threat_counters_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored counters plus the new alerts' totals (returned; the job version writes it)."""
+def _upserted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The new alerts applied to the stored per-source tables as batch 0 of a fresh job.
+
+    The new totals are written as that batch's delta and merged into a new snapshot whose
+    manifest records the batch; applying the same batch again rewrites the same delta and
+    leaves the snapshot as it is.
+    """
     tables = Tables(spark, data_dir)
-    return scoring.merge_counters(tables.ip_counters(), scoring.threat_counters(_alerts(spark, data_dir)))
+    paths = JobPaths(fresh_dir(spark, "upsert"))
+    sinks.write_source_deltas(_alerts(spark, data_dir), paths.deltas, 0)
+    return finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
+
+
+def threat_counters_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored counters plus the new alerts' totals, written as a new snapshot."""
+    return _upserted(spark, data_dir)[0]
 
 
 def threat_metadata_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored profiles merged with the new alerts' sightings and types."""
-    tables = Tables(spark, data_dir)
-    return scoring.merge_profiles(tables.ip_profiles(), scoring.threat_metadata(_alerts(spark, data_dir)))
+    """Stored profiles merged with the new alerts' sightings and types, as a new snapshot."""
+    return _upserted(spark, data_dir)[1]
 
 
 def per_source_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Absolute per-source counters and profile rebuilt from the stored alert log."""
-    return scoring.rebuild_from_alert_log(Tables(spark, data_dir).alert_log())
+    """Absolute per-source counters and profile rebuilt from the stored alert log.
+
+    Written as counters and profile snapshots; returns both side by side, read back.
+    """
+    root = fresh_dir(spark, "rebuild")
+    rebuilt = scoring.rebuild_from_alert_log(Tables(spark, data_dir).alert_log())
+    rebuilt.write.parquet(f"{root}/all")
+    table = spark.read.parquet(f"{root}/all")
+    table.select("ip_source", "threat_score", "alert_count").write.parquet(f"{root}/ip_counters")
+    table.select("ip_source", "last_seen", "attack_types").write.parquet(f"{root}/ip_profiles")
+    return table
 
 
 def counters_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
