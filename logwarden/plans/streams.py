@@ -7,6 +7,7 @@ returns what the job wrote, read back as a table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,12 +70,15 @@ def stream_window_alerts(spark: SparkSession, data_dir: str, lateness_seconds: i
 
 
 def _alert_log(spark: SparkSession, paths: jobs.JobPaths, with_window: bool = False) -> DataFrame:
+    """The alert log a job wrote; empty when no batch raised an alert (nothing was written)."""
     cols = ["alert_id", "ip_source", "attack_type", "severity", "detected_at"]
     if with_window:
         cols.insert(4, "window_start")
     try:
         return spark.read.parquet(paths.alert_log).select(*cols)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         schema = ALERT_LOG_SCHEMA
         if with_window:
             schema = schema.add("window_start", "timestamp")

@@ -9,7 +9,6 @@ are absolute values rather than blind increments.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +62,21 @@ def write_source_deltas(alerts: DataFrame, path: str, batch_id: int, stream: str
     _overwrite_partitions(delta, path, "stream", "batch")
 
 
+# Per-batch per-source totals, as written by ``write_source_deltas``.
+DELTA_SCHEMA = (
+    "ip_source string, threat_score bigint, alert_count bigint, last_seen timestamp, "
+    "attack_types array<string>, stream string, batch bigint"
+)
+# One row per stream and snapshot: the last batch of that stream the snapshot includes.
+MANIFEST_SCHEMA = "stream string, batch bigint, seq bigint"
+
+
+def prepare_source_tables(spark: SparkSession, deltas_path: str, manifest_path: str) -> None:
+    """Creates the (empty) delta and manifest tables of a job if they do not exist yet."""
+    for path, schema in ((deltas_path, DELTA_SCHEMA), (manifest_path, MANIFEST_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -103,18 +117,16 @@ def snapshot_sources(
     whole history. With nothing new the previous snapshot is returned unchanged; deltas are
     idempotent per batch, so a replayed batch is never added twice.
     """
-    try:
-        manifest = spark.read.parquet(manifest_path)
-        last = manifest.agg(F.max("seq")).first()[0]
+    prepare_source_tables(spark, deltas_path, manifest_path)
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+    last = manifest.agg(F.max("seq")).first()[0]
+    if last is None:  # no snapshot yet: start from the stored tables
+        last, covered, base_c, base_p = -1, {}, stored_counters, stored_profiles
+    else:
         covered = {r["stream"]: r["batch"] for r in manifest.filter(F.col("seq") == last).collect()}
         base_c = spark.read.schema(COUNTERS_SCHEMA).parquet(f"{counters_out}/seq={last}")
         base_p = spark.read.schema(PROFILES_SCHEMA).parquet(f"{profiles_out}/seq={last}")
-    except AnalysisException:  # no snapshot yet: start from the stored tables
-        last, covered, base_c, base_p = -1, {}, stored_counters, stored_profiles
-    try:
-        deltas = spark.read.parquet(deltas_path)
-    except AnalysisException:  # no batch has raised an alert yet
-        return base_c, base_p
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_path)
     done = F.create_map(*[x for k, v in covered.items() for x in (F.lit(k), F.lit(v))]) if covered else None
     newer = F.col("batch") > F.coalesce(done[F.col("stream")], F.lit(-1)) if done is not None else F.lit(True)
     fresh = deltas.filter(newer)
