@@ -324,8 +324,12 @@ def run_event_time_job(
             )
         return run
 
-    start(pattern, "signatures")().awaitTermination()
-    _drained(start(windows, "windows"), spark, paths, drain)
+    # The two queries are independent and run side by side, as they would in production.
+    signatures = start(pattern, "signatures")()
+    try:
+        _drained(start(windows, "windows"), spark, paths, drain)
+    finally:
+        signatures.awaitTermination()
 
 
 def stream_alert_windows(
