@@ -31,8 +31,16 @@ _PADDING = r"^[ \t]+|[ \t]+$"
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Stored line table (file_name, line_no, line)."""
-    return spark.read.schema(LOG_LINE_SCHEMA).parquet(path)
+    """Stored line table (file_name, line_no, line).
+
+    A scan with fewer splits than cores (one small row group) is spread over the cores,
+    so the per-line parsing runs in parallel; large tables are parsed where they are read.
+    """
+    lines = spark.read.schema(LOG_LINE_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores, "file_name", "line_no")
+    return lines
 
 
 def read_csv_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +89,13 @@ def _classified_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", body.alias("body")
     )
     well_formed = F.col("body").rlike(_WELL_FORMED)
-    fields = F.when(well_formed, F.split(F.col("body"), _SEPARATOR, -1))
+    # The quote-aware separator looks ahead to the end of the line at every comma; lines
+    # without quotes (most of them) split on plain commas instead.
+    quoted_split = F.split(F.col("body"), _SEPARATOR, -1)
+    plain_split = F.split(F.col("body"), ",", -1)
+    fields = F.when(
+        well_formed, F.when(F.col("body").contains('"'), quoted_split).otherwise(plain_split)
+    )
     joined = data.join(_headers(lines), "file_name", "left")
     n_fields = F.size(F.col("fields"))
     n_names = F.size(F.col("names"))
