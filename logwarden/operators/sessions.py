@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_SECONDS = 86_400
+HOUR_SECONDS = 3_600
 
 
 def gap_sessions(
@@ -21,7 +21,7 @@ def gap_sessions(
     time_col: str,
     tiebreak: tuple[str, ...],
     gap_seconds: int,
-    bucket_seconds: int = DAY_SECONDS,
+    bucket_seconds: int = HOUR_SECONDS,
 ) -> DataFrame:
     """Adds ``session_start`` and ``session_tiebreak`` to each row.
 
@@ -29,6 +29,10 @@ def gap_sessions(
     session when it is the key's first or comes more than ``gap_seconds`` after the previous
     row. ``session_start`` is the start row's time and ``session_tiebreak`` a struct of its
     tiebreak columns, which together identify the session. Key columns must not be NULL.
+
+    ``bucket_seconds`` bounds what one task sorts: a key's rows of one bucket. It may be
+    smaller or larger than the gap; the per-bucket summaries carry sessions across edges.
+    Smaller buckets spread a hot key further at the cost of more (tiny) summary rows.
     """
     gap_us = gap_seconds * 1_000_000
     bucket = F.floor(F.unix_micros(time_col) / F.lit(bucket_seconds * 1_000_000)).alias("_bucket")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from logwarden.operators.graph import connected_components
 from logwarden.operators.sessions import gap_sessions
 
@@ -24,7 +26,8 @@ def _python_sessions(rows, gap):
     return out
 
 
-def test_gap_sessions_match_python_across_bucket_edges(spark):
+@pytest.mark.parametrize("bucket", [30, 3600])
+def test_gap_sessions_match_python_across_bucket_edges(spark, bucket):
     rng = random.Random(11)
     base = dt.datetime(2026, 3, 2)
     # Made-up rows: a busy key, sparse keys, equal times broken by the tiebreak.
@@ -36,7 +39,7 @@ def test_gap_sessions_match_python_across_bucket_edges(spark):
     df = spark.createDataFrame(rows, "k string, t timestamp, id string")
     got = {
         (r["k"], r["id"]): (r["session_start"], r["session_tiebreak"]["id"])
-        for r in gap_sessions(df, ("k",), "t", ("id",), 60, bucket_seconds=3600).collect()
+        for r in gap_sessions(df, ("k",), "t", ("id",), 60, bucket_seconds=bucket).collect()
     }
     want = _python_sessions(rows, 60)
     assert got == want
