@@ -43,24 +43,44 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines
 
 
-def read_csv_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every CSV file under ``folder``, numbered from 1 within each file.
+def _whole_files(reader, folder: str) -> DataFrame:
+    return (
+        reader.option("pathGlobFilter", "*.csv")
+        .text(folder, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file_name"), "value")
+    )
+
 
-    Spark's text reader splits files across tasks, so line numbers come from the
-    position of each line inside its file: files are read whole (``wholetext``) and split
-    here, which keeps every file in one task but numbers its lines exactly.
+def _file_rows(files: DataFrame) -> DataFrame:
+    """Data lines of whole files, each with its own file's header names.
+
+    A file is one row here, so its header travels with its lines and no join is needed;
+    that also works on a stream, where a new file's header and lines arrive together.
     """
-    files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .text(folder)
-        .select(F.input_file_name().alias("file_name"), "value")
-    )
+    # ``\z`` is the very end: Java's ``$`` would also match before a final line break.
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
     return files.select(
         "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+        _header_names(F.element_at(lines, 1)).alias("names"),
+        F.posexplode(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))).alias("pos", "line"),
+    ).select("file_name", (F.col("pos") + 2).cast("long").alias("line_no"), "line", "names")
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of every CSV file in ``folder``, with line numbers and header names.
+
+    Each file is read whole (one task per file), which numbers lines exactly and keeps
+    a file's header with its lines; log files are rotated at a bounded size.
+    """
+    return _file_rows(_whole_files(spark.read, folder))
+
+
+def csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """CSV files landing in ``folder`` as a stream of data lines with header names."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _file_rows(_whole_files(reader, folder))
 
 
 def _strip(text: Column) -> Column:
@@ -75,19 +95,31 @@ def _field_value(raw: Column) -> Column:
     return F.when(quoted, _strip(inner)).otherwise(t)
 
 
+def _header_names(header: Column) -> Column:
+    """A header line's field names, stripped of padding, carriage return and byte-order mark."""
+    text = F.regexp_replace(header, r"^\uFEFF", "")
+    return F.transform(F.split(text, ","), lambda n: F.regexp_replace(n, r"^[ \t\r]+|[ \t\r]+$", ""))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    """file_name and the header's field names, stripped of padding and a byte-order mark."""
-    text = F.regexp_replace(F.col("line"), r"^\uFEFF", "")
-    names = F.transform(F.split(text, ","), lambda n: F.regexp_replace(n, r"^[ \t\r]+|[ \t\r]+$", ""))
-    return lines.filter(F.col("line_no") == 1).select("file_name", names.alias("names"))
+    """file_name and the header's field names."""
+    return lines.filter(F.col("line_no") == 1).select("file_name", _header_names(F.col("line")).alias("names"))
+
+
+def _with_names(lines: DataFrame) -> DataFrame:
+    """Data lines of a line table joined to their file's header names."""
+    data = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", "line")
+    return data.join(_headers(lines), "file_name", "left")
 
 
 def _classified_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their fields, header names and the reason they are set aside, if any."""
-    body = F.regexp_replace(F.col("line"), "\r$", "")
-    data = lines.filter(F.col("line_no") > 1).select(
-        "file_name", "line_no", "line", body.alias("body")
-    )
+    """Data lines with their fields, header names and the reason they are set aside, if any.
+
+    ``lines`` is a line table (file_name, line_no, line); rows that already carry their
+    header ``names`` (whole-file reading) skip the header join.
+    """
+    joined = lines if "names" in lines.columns else _with_names(lines)
+    joined = joined.withColumn("body", F.regexp_replace(F.col("line"), r"\r\z", ""))
     well_formed = F.col("body").rlike(_WELL_FORMED)
     # The quote-aware separator looks ahead to the end of the line at every comma; lines
     # without quotes (most of them) split on plain commas instead.
@@ -96,7 +128,6 @@ def _classified_lines(lines: DataFrame) -> DataFrame:
     fields = F.when(
         well_formed, F.when(F.col("body").contains('"'), quoted_split).otherwise(plain_split)
     )
-    joined = data.join(_headers(lines), "file_name", "left")
     n_fields = F.size(F.col("fields"))
     n_names = F.size(F.col("names"))
     reason = (

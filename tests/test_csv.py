@@ -80,3 +80,33 @@ def test_encode_then_parse_gives_the_record_back(spark):
     want = {(int(r["file_name"] == "b.csv"), r["line_no"]): tuple(r[k] for k in LOG_FIELDS)
             for r in ingested.collect()}
     assert back == want and len(want) == 4
+
+
+def _write_folder(tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for name, lines in FILES.items():
+        (folder / name).write_bytes(("\n".join(lines) + "\n").encode())
+    return str(folder)
+
+
+def _by_base_name(rows):
+    return {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): tuple(r[k] for k in LOG_FIELDS) for r in rows}
+
+
+def test_folder_of_files_batch_and_stream(spark, tmp_path):
+    from logwarden.sources.csv_logs import csv_folder_stream, read_csv_folder
+
+    folder = _write_folder(tmp_path)
+    want_ok, want_bad = _python_reference()
+    assert _by_base_name(ingest_csv_lines(read_csv_folder(spark, folder)).collect()) == want_ok
+    bad = quarantined_csv_lines(read_csv_folder(spark, folder)).collect()
+    assert {(r["file_name"].rsplit("/", 1)[-1], r["line_no"]): r["reason"] for r in bad} == want_bad
+    out = str(tmp_path / "streamed")
+    (
+        ingest_csv_lines(csv_folder_stream(spark, folder, max_files_per_trigger=1))
+        .writeStream.format("parquet").option("path", out)
+        .option("checkpointLocation", str(tmp_path / "ckpt"))
+        .trigger(availableNow=True).start().awaitTermination()
+    )
+    assert _by_base_name(spark.read.parquet(out).collect()) == want_ok
