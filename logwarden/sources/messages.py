@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import LOG_FIELDS
 from ..functions.parsing import (
     decode_utf8,
     parse_log_json,
