@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, SIGNATURE_FAMILIES, DetectionConfig
 from ..functions.signatures import rule_matches
 from ..operators import detect
-from ..operators.batches import arrival_batch
+from ..operators.batches import arrival_batch, summarize_batches
 from ..operators.rules import rule_alerts, validate_rules
 from .tables import Tables
 
@@ -94,27 +94,9 @@ def batch_scoped_alerts(spark: SparkSession, data_dir: str,
 
 def batch_summary(spark: SparkSession, data_dir: str,
                   config: DetectionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per five-second batch: records received and alerts of each detector, zeros included.
-
-    Record counts and the three alert counts are each aggregated per batch and then
-    united and re-aggregated by batch, which needs no join.
-    """
+    """Per five-second batch: records received and alerts of each detector, zeros included."""
     log = arrival_batch(Tables(spark, data_dir).shared_tolerant(with_broker_time=True))
-    alerts = detect.all_alerts(log, config, ("batch_id",))
-    received = log.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_received"))
-    per_detector = alerts.groupBy("batch_id").agg(
-        F.count_if(F.col("detector") == "brute_force").alias("brute_force"),
-        F.count_if(F.col("detector") == "volume").alias("volume"),
-        F.count_if(F.col("detector") == "pattern").alias("pattern"),
-    )
-    zero = F.lit(0).cast("long")
-    both = received.select("batch_id", "rows_received", zero.alias("brute_force"),
-                           zero.alias("volume"), zero.alias("pattern")).unionByName(
-        per_detector.select("batch_id", zero.alias("rows_received"), "brute_force", "volume",
-                            "pattern"))
-    return both.groupBy("batch_id").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("rows_received", "brute_force", "volume", "pattern")]
-    ).filter(F.col("rows_received") > 0)
+    return summarize_batches(log, detect.all_alerts(log, config, ("batch_id",)))
 
 
 def bounded_head(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -31,7 +31,7 @@ from ..functions.parsing import (
     parse_time_tolerant,
 )
 from ..operators import detect, scoring
-from ..operators.batches import arrival_batch
+from ..operators.batches import arrival_batch, summarize_batches
 from ..schemas import MESSAGE_SCHEMA
 from . import sinks
 
@@ -74,6 +74,10 @@ class JobPaths:
     def manifest(self) -> str:
         return f"{self.root}/snapshot_manifest"
 
+    @property
+    def summary(self) -> str:
+        return f"{self.root}/batch_summary"
+
 
 def dedup_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """Each (partition, offset) passed on once; state is evicted once arrival time moves on.
@@ -171,10 +175,15 @@ def run_batch_scoped_job(
                 "partition", "offset", F.lit(None).cast("long").alias("amount"), "batch_id",
                 seen.alias("first_seen"), seen.alias("last_seen"),
             )
-            alerts = windowed.unionByName(pattern)
-            _write_batch(spark, alerts, paths, epoch_id,
-                         ("detector", "alert_type", "source_ip", "dest_ip", "window_start",
-                          "partition", "offset", "batch_id"))
+            alerts = windowed.unionByName(pattern).persist()
+            try:
+                _write_batch(spark, alerts, paths, epoch_id,
+                             ("detector", "alert_type", "source_ip", "dest_ip", "window_start",
+                              "partition", "offset", "batch_id"))
+                # What each arrival batch brought and raised, kept beside the alert log.
+                sinks.write_batch_summary(summarize_batches(batch, alerts), paths.summary, epoch_id)
+            finally:
+                alerts.unpersist()
         finally:
             batch.unpersist()
 
