@@ -31,7 +31,7 @@ from ..functions.parsing import (
     parse_time_tolerant,
 )
 from ..operators import detect, scoring
-from ..operators.batches import arrival_batch, summarize_batches
+from ..operators.batches import arrival_batch
 from ..schemas import MESSAGE_SCHEMA
 from . import sinks
 
@@ -74,10 +74,6 @@ class JobPaths:
     def manifest(self) -> str:
         return f"{self.root}/snapshot_manifest"
 
-    @property
-    def summary(self) -> str:
-        return f"{self.root}/batch_summary"
-
 
 def dedup_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """Each (partition, offset) passed on once; state is evicted once arrival time moves on.
@@ -127,19 +123,27 @@ def _write_batch(
     id_keys: tuple[str, ...],
     stream: str = "detect",
 ) -> None:
-    """Writes one batch's alerts to the alert log and its per-source delta, idempotently."""
-    alerts = alerts.persist()
+    """Writes one batch's alerts to the alert log and its per-source delta, idempotently.
+
+    ``alerts`` is read several times; callers persist it for the duration of the batch.
+    """
+    if alerts.isEmpty():
+        return
+    records = scoring.alert_records(alerts, id_keys=id_keys)
+    keep = ["alert_id", "ip_source", "attack_type", "severity", "detected_at"]
+    if "window_start" in records.columns:
+        keep.append("window_start")
+    sinks.append_alert_log(records.select(*keep), paths.alert_log, batch_id, stream)
+    sinks.write_source_deltas(alerts, paths.deltas, batch_id, stream)
+
+
+def _write_persisted(spark: SparkSession, batch: DataFrame, paths: JobPaths, batch_id: int,
+                     id_keys: tuple[str, ...], stream: str) -> None:
+    batch = batch.persist()
     try:
-        if alerts.isEmpty():
-            return
-        records = scoring.alert_records(alerts, id_keys=id_keys)
-        keep = ["alert_id", "ip_source", "attack_type", "severity", "detected_at"]
-        if "window_start" in records.columns:
-            keep.append("window_start")
-        sinks.append_alert_log(records.select(*keep), paths.alert_log, batch_id, stream)
-        sinks.write_source_deltas(alerts, paths.deltas, batch_id, stream)
+        _write_batch(spark, batch, paths, batch_id, id_keys, stream)
     finally:
-        alerts.unpersist()
+        batch.unpersist()
 
 
 def run_batch_scoped_job(
@@ -180,8 +184,6 @@ def run_batch_scoped_job(
                 _write_batch(spark, alerts, paths, epoch_id,
                              ("detector", "alert_type", "source_ip", "dest_ip", "window_start",
                               "partition", "offset", "batch_id"))
-                # What each arrival batch brought and raised, kept beside the alert log.
-                sinks.write_batch_summary(summarize_batches(batch, alerts), paths.summary, epoch_id)
             finally:
                 alerts.unpersist()
         finally:
@@ -326,7 +328,7 @@ def run_event_time_job(
         def run():
             return (
                 alerts.writeStream.outputMode("append")
-                .foreachBatch(lambda b, e: _write_batch(spark, b, paths, e, keys, name))
+                .foreachBatch(lambda b, e: _write_persisted(spark, b, paths, e, keys, name))
                 .option("checkpointLocation", f"{paths.checkpoint}/{name}")
                 .trigger(availableNow=True)
                 .start()

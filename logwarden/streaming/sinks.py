@@ -41,11 +41,6 @@ def append_alert_log(records: DataFrame, path: str, batch_id: int, stream: str =
     _overwrite_partitions(out, path, "detected_date", "stream", "batch")
 
 
-def write_batch_summary(summary: DataFrame, path: str, batch_id: int) -> None:
-    """One micro-batch's per-arrival-batch counts, replacing that micro-batch's rows."""
-    _overwrite_partitions(summary.withColumn("epoch", F.lit(batch_id).cast("long")), path, "epoch")
-
-
 def write_source_deltas(alerts: DataFrame, path: str, batch_id: int, stream: str = "detect") -> None:
     """One batch's per-source totals (score, count, last sighting, types), keyed by batch.
 

@@ -129,10 +129,3 @@ def test_snapshots_extend_with_new_batches_only(spark, tmp_path):
     assert {r["ip_source"]: r["attack_types"] for r in profiles.collect()}["10.0.0.9"] == ["brute force"]
     seqs = sorted(r["seq"] for r in spark.read.parquet(paths.manifest).select("seq").distinct().collect())
     assert seqs == [0, 1]
-
-
-def test_batch_scoped_job_keeps_a_batch_summary(spark, landing, tmp_path):
-    paths = jobs.JobPaths(str(tmp_path / "summary"))
-    jobs.run_batch_scoped_job(spark, _stream(spark, landing), paths)
-    rows = spark.read.parquet(paths.summary).groupBy().sum("rows_received", "brute_force").first()
-    assert (rows[0], rows[1]) == (21, 3)
