@@ -10,14 +10,49 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_SEVERITY, SEVERITY_BY_TYPE, SEVERITY_POINTS, SignatureFamily
 
 
+def _literal_after(text: Column, first_regex: str, literal: str) -> Column:
+    """True where ``literal`` occurs somewhere after the first match of ``first_regex``.
+
+    Both searches are linear in the length of the text.
+    """
+    first = F.regexp_instr(text, F.lit(first_regex))
+    last = F.length(text) - F.instr(F.reverse(text), literal) + 1
+    return (first > 0) & (F.instr(text, literal) > 0) & (last > first)
+
+
+# Rules whose backtracking search restarts at every candidate word, which is quadratic on
+# long text full of such words (word-final "or" and "and" are everywhere: "for", "error",
+# "brand"). Each gets a linear necessary condition checked first; the rule's own regex
+# then only runs where it can match, so results are unchanged.
+_GUARDS = {
+    r"(?i)(or\b.*=.*\b)": lambda c: _literal_after(c, r"(?i)or\b", "="),
+    r"(?i)(and\b.*=.*\b)": lambda c: _literal_after(c, r"(?i)and\b", "="),
+}
+
+
+def _rule_expr(field: str, pattern: str) -> Column:
+    col = F.col(field)
+    guard = _GUARDS.get(pattern)
+    return col.rlike(pattern) if guard is None else (guard(col) & col.rlike(pattern))
+
+
 def family_matches(family: SignatureFamily) -> Column:
-    """True where the family's field matches any of its rules; NULL fields never match."""
-    return F.coalesce(F.col(family.field).rlike(family.pattern), F.lit(False))
+    """True where the family's field matches any of its rules; NULL fields never match.
+
+    Unguarded rules are searched as one alternation; guarded ones on their own, behind
+    their cheap necessary condition.
+    """
+    plain = [r for r in family.rules if r not in _GUARDS]
+    guarded = [r for r in family.rules if r in _GUARDS]
+    expr = F.col(family.field).rlike("|".join(plain)) if plain else F.lit(False)
+    for rule in guarded:
+        expr = expr | _rule_expr(family.field, rule)
+    return F.coalesce(expr, F.lit(False))
 
 
 def rule_matches(field: str, pattern: str) -> Column:
     """True where ``field`` matches one rule; NULL fields never match."""
-    return F.coalesce(F.col(field).rlike(pattern), F.lit(False))
+    return F.coalesce(_rule_expr(field, pattern), F.lit(False))
 
 
 def severity_of_type(alert_type: Column, table: Mapping[str, str] = SEVERITY_BY_TYPE) -> Column:

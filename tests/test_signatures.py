@@ -101,3 +101,38 @@ def test_identical_records_give_separate_alerts(spark):
     recs = [record(request_path="/q?s=drop table t")] * 2
     alerts = signature_alerts(tolerant_log(messages(spark, recs))).collect()
     assert sorted(r["offset"] for r in alerts) == [0, 1]
+
+
+def test_guarded_rules_agree_with_the_plain_alternation(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from logwarden.functions.signatures import family_matches, rule_matches
+
+    rng = random.Random(13)
+    # Made-up fragments that exercise word ends, '=', boundaries and line breaks.
+    parts = ["or", "and", "color", "brand", "=", " ", "x", "1", "\n", "--", "select", "from", "#", "'"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(0, 12))) for _ in range(1500)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, request_path string")
+    sql = next(f for f in SIGNATURE_FAMILIES if f.name == "sql")
+    checks = [family_matches(sql) == F.coalesce(F.col("request_path").rlike(sql.pattern), F.lit(False))]
+    checks += [rule_matches("request_path", r) == F.coalesce(F.col("request_path").rlike(r), F.lit(False))
+               for r in sql.rules]
+    ok = F.lit(True)
+    for c in checks:
+        ok = ok & c
+    assert df.filter(~ok).count() == 0
+
+
+def test_long_hostile_path_is_searched_quickly(spark):
+    import time
+
+    from logwarden.functions.signatures import family_matches
+
+    sql = next(f for f in SIGNATURE_FAMILIES if f.name == "sql")
+    # Made-up hostile path: thousands of word-final "or" and no "=".
+    df = spark.createDataFrame([("/x?" + "color or " * 20000,)], "request_path string")
+    start = time.time()
+    assert df.select(family_matches(sql)).first()[0] is False
+    assert time.time() - start < 20
