@@ -10,23 +10,37 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_SEVERITY, SEVERITY_BY_TYPE, SEVERITY_POINTS, SignatureFamily
 
 
-def _literal_after(text: Column, first_regex: str, literal: str) -> Column:
-    """True where ``literal`` occurs somewhere after the first match of ``first_regex``.
+def _then(text: Column, first: str, then: str) -> Column:
+    """True where ``then`` matches somewhere after the first match of ``first``.
 
-    Both searches are linear in the length of the text.
+    The text is split once at its first match of ``first`` (one linear search) and the
+    remainder searched for ``then`` (another), with no position arithmetic.
     """
-    first = F.regexp_instr(text, F.lit(first_regex))
-    last = F.length(text) - F.instr(F.reverse(text), literal) + 1
-    return (first > 0) & (F.instr(text, literal) > 0) & (last > first)
+    rest = F.get(F.split(text, first, 2), 1)
+    return F.coalesce(rest.rlike(then), F.lit(False))
 
 
-# Rules whose backtracking search restarts at every candidate word, which is quadratic on
-# long text full of such words (word-final "or" and "and" are everywhere: "for", "error",
-# "brand"). Each gets a linear necessary condition checked first; the rule's own regex
-# then only runs where it can match, so results are unchanged.
+# Rules with a ``.*`` gap are searched by a backtracking engine that restarts the scan at
+# every candidate start, which is quadratic on long text full of such starts (word-final
+# "or" and "and" are everywhere: "for", "error", "brand"). Each gets a linear necessary
+# condition (its second part occurs after the first occurrence of its first part), checked
+# before the rule's own regex, so results are unchanged.
 _GUARDS = {
-    r"(?i)(or\b.*=.*\b)": lambda c: _literal_after(c, r"(?i)or\b", "="),
-    r"(?i)(and\b.*=.*\b)": lambda c: _literal_after(c, r"(?i)and\b", "="),
+    r"(?i)(\bselect\b.*\bfrom\b)": lambda c: _then(c, r"(?i)\bselect\b", r"(?i)from"),
+    r"(?i)(\binsert\b.*\binto\b)": lambda c: _then(c, r"(?i)\binsert\b", r"(?i)into"),
+    r"(?i)(\bupdate\b.*\bset\b)": lambda c: _then(c, r"(?i)\bupdate\b", r"(?i)set"),
+    r"(?i)(\bdelete\b.*\bfrom\b)": lambda c: _then(c, r"(?i)\bdelete\b", r"(?i)from"),
+    r"(?i)(\bdrop\b.*\b(table|database)\b)": lambda c: _then(c, r"(?i)\bdrop\b", r"(?i)table|database"),
+    r"(?i)(\bcreate\b.*\b(table|database)\b)": lambda c: _then(c, r"(?i)\bcreate\b", r"(?i)table|database"),
+    r"(?i)(\balter\b.*\b(table|database)\b)": lambda c: _then(c, r"(?i)\balter\b", r"(?i)table|database"),
+    r"(?i)(\btruncate\b.*\b(table)\b)": lambda c: _then(c, r"(?i)\btruncate\b", r"(?i)table"),
+    r"(?i)(or\b.*=.*\b)": lambda c: _then(c, r"(?i)or\b", "="),
+    r"(?i)(and\b.*=.*\b)": lambda c: _then(c, r"(?i)and\b", "="),
+    r"(?i)(\btrue\b.*\b=true\b)": lambda c: _then(c, r"(?i)\btrue\b", r"(?i)=true"),
+    r"(?i)(\bfalse\b.*\b=false\b)": lambda c: _then(c, r"(?i)\bfalse\b", r"(?i)=false"),
+    r"/\*.*\*/": lambda c: _then(c, r"/\*", r"\*/"),
+    r"<script[^>]*>.*?</script>": lambda c: _then(c, "<script", "</script>"),
+    r"(?i)(nmap.*script)": lambda c: _then(c, r"(?i)nmap", r"(?i)script"),
 }
 
 

@@ -112,13 +112,18 @@ def test_guarded_rules_agree_with_the_plain_alternation(spark):
 
     rng = random.Random(13)
     # Made-up fragments that exercise word ends, '=', boundaries and line breaks.
-    parts = ["or", "and", "color", "brand", "=", " ", "x", "1", "\n", "--", "select", "from", "#", "'"]
-    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(0, 12))) for _ in range(1500)]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, request_path string")
-    sql = next(f for f in SIGNATURE_FAMILIES if f.name == "sql")
-    checks = [family_matches(sql) == F.coalesce(F.col("request_path").rlike(sql.pattern), F.lit(False))]
-    checks += [rule_matches("request_path", r) == F.coalesce(F.col("request_path").rlike(r), F.lit(False))
-               for r in sql.rules]
+    parts = ["or", "and", "color", "brand", "=", " ", "x", "1", "\n", "--", "select", "FROM", "from",
+             "#", "'", "table", "drop", "true", "=true", "/*", "*/", "<script", ">", "</script>",
+             "nmap", "Script", "\U0001F600", "é", "into", "insert"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(0, 14))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)],
+                               "i int, request_path string, user_agent string")
+    checks = []
+    for fam in SIGNATURE_FAMILIES:
+        plain = F.coalesce(F.col(fam.field).rlike(fam.pattern), F.lit(False))
+        checks.append(family_matches(fam) == plain)
+        checks += [rule_matches(fam.field, r) == F.coalesce(F.col(fam.field).rlike(r), F.lit(False))
+                   for r in fam.rules]
     ok = F.lit(True)
     for c in checks:
         ok = ok & c
