@@ -127,8 +127,10 @@ def snapshot_sources(
         base_c = spark.read.schema(COUNTERS_SCHEMA).parquet(f"{counters_out}/seq={last}")
         base_p = spark.read.schema(PROFILES_SCHEMA).parquet(f"{profiles_out}/seq={last}")
     deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_path)
-    done = F.create_map(*[x for k, v in covered.items() for x in (F.lit(k), F.lit(v))]) if covered else None
-    newer = F.col("batch") > F.coalesce(done[F.col("stream")], F.lit(-1)) if done is not None else F.lit(True)
+    # Plain predicates on the partition columns, so covered batches are pruned, not read.
+    newer = ~F.col("stream").isin(*covered) if covered else F.lit(True)
+    for stream, batch in covered.items():
+        newer = newer | ((F.col("stream") == F.lit(stream)) & (F.col("batch") > F.lit(batch)))
     fresh = deltas.filter(newer)
     if fresh.isEmpty():
         return base_c, base_p
