@@ -37,6 +37,7 @@ QUERIES: dict[str, Query] = {
     "batch_summary": detection.batch_summary,
     "bounded_head": detection.bounded_head,
     "signature_rule_hits": detection.signature_rule_hits,
+    "signature_rule_daily_hits": detection.signature_rule_daily_hits,
     "watch_rule_validate": detection.watch_rule_validate,
     "watch_rule_alerts": detection.watch_rule_alerts,
     # Scores, alert log and per-source tables.
@@ -55,6 +56,7 @@ QUERIES: dict[str, Query] = {
     "duplicate_alert_collapse": scores.duplicate_alert_collapse,
     "attack_type_daily_trend": scores.attack_type_daily_trend,
     "repeated_offender_sources": scores.repeated_offender_sources,
+    "returning_attacker_sources": scores.returning_attacker_sources,
     # Reports.
     "hourly_traffic_summary": reports.hourly_traffic_summary,
     "dest_host_exposure": reports.dest_host_exposure,

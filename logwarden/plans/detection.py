@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, SIGNATURE_FAMILIES, DetectionConfig
+from ..functions.parsing import utc_day
 from ..functions.signatures import rule_matches
 from ..operators import detect
 from ..operators.batches import arrival_batch, summarize_batches
@@ -146,6 +147,28 @@ def signature_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def signature_rule_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and built-in signature rule: matching records and distinct sources.
+
+    Shows when a rule turns noisy, for instance after a change in the traffic it sees.
+    Same single scan as ``signature_rule_hits``; days without hits are not listed.
+    """
+    log = Tables(spark, data_dir).tolerant()
+    hits = [
+        F.when(rule_matches(family.field, pattern),
+               F.struct(F.lit(family.name).alias("family"), F.lit(no).alias("rule_no")))
+        for family in SIGNATURE_FAMILIES
+        for no, pattern in enumerate(family.rules, start=1)
+    ]
+    return (
+        log.select(utc_day(F.col("timestamp")).alias("day"), "source_ip",
+                   F.explode(F.array(*hits)).alias("hit"))
+        .filter(F.col("hit").isNotNull())
+        .groupBy("day", F.col("hit.family").alias("family"), F.col("hit.rule_no").alias("rule_no"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("source_ip").alias("sources"))
+    )
+
+
 def watch_rule_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operator-supplied rules split into accepted and rejected, with the reason."""
     return validate_rules(Tables(spark, data_dir).watch_rules()).select("rule_id", "status", "reason")

@@ -643,6 +643,41 @@ def _rule_hits_sql() -> str:
 
 SIGNATURE_RULE_HITS_SQL = _rule_hits_sql()
 
+def _rule_daily_hits_sql() -> str:
+    from ..config import SIGNATURE_FAMILIES
+
+    parts = []
+    for fam in SIGNATURE_FAMILIES:
+        for no, pattern in enumerate(fam.rules, start=1):
+            rx = pattern.replace("'", "''")
+            parts.append(
+                f"SELECT CAST(\"timestamp\" AS DATE) AS day, '{fam.name}' AS family, {no} AS rule_no, "
+                f"count(*) AS records, count(DISTINCT source_ip) AS sources FROM log "
+                f"WHERE coalesce(regexp_matches({fam.field}, '{rx}'), false) GROUP BY 1"
+            )
+    return f"WITH {TOLERANT_LOG_CTE}\n" + "\nUNION ALL\n".join(parts)
+
+
+SIGNATURE_RULE_DAILY_HITS_SQL = _rule_daily_hits_sql()
+
+_PER_SOURCE_ALERT_CTES = NEW_ATTACKER_SOURCES_SQL.split(
+    "\nSELECT source_ip AS ip_source, min(first_seen) AS first_seen"
+)[0]
+
+RETURNING_ATTACKER_SOURCES_SQL = _PER_SOURCE_ALERT_CTES + """,
+f AS (
+  SELECT source_ip AS ip_source, min(first_seen) AS first_new_alert, count(*) AS new_alerts
+  FROM a WHERE source_ip IS NOT NULL GROUP BY source_ip
+),
+j AS (
+  SELECT f.ip_source, p.last_seen, f.first_new_alert, f.new_alerts,
+         (epoch_us(f.first_new_alert) // 1000000 - epoch_us(p.last_seen) // 1000000) / 86400.0
+           AS quiet_days
+  FROM f JOIN ip_profiles p ON f.ip_source = p.ip_source
+)
+SELECT ip_source, last_seen, first_new_alert, quiet_days, new_alerts FROM j WHERE quiet_days >= 7
+"""
+
 WATCH_RULE_VALIDATE_NOTE = "pattern validity depends on the Java regex engine; no DuckDB twin"
 
 
@@ -703,6 +738,8 @@ def all_reference_sql() -> dict[str, str]:
         "heavy_hitter_sources": HEAVY_HITTER_SOURCES_SQL,
         "source_attack_sessions": SOURCE_ATTACK_SESSIONS_SQL,
         "signature_rule_hits": SIGNATURE_RULE_HITS_SQL,
+        "signature_rule_daily_hits": SIGNATURE_RULE_DAILY_HITS_SQL,
+        "returning_attacker_sources": RETURNING_ATTACKER_SOURCES_SQL,
         "event_time_detection_job": EVENT_TIME_DETECTION_JOB_SQL,
         "batch_detection_backfill": BATCH_DETECTION_BACKFILL_SQL,
         "stream_dedup_messages": MESSAGE_DEDUP_SQL,

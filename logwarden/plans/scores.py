@@ -178,3 +178,27 @@ def repeated_offender_sources(spark: SparkSession, data_dir: str, min_days: int
         )
         .filter(F.col("active_days") >= min_days)
     )
+
+
+def returning_attacker_sources(spark: SparkSession, data_dir: str, quiet_days: int = 7) -> DataFrame:
+    """Sources with a stored profile that alert again after at least ``quiet_days`` of quiet.
+
+    quiet_days is measured from the stored last sighting to the source's first alert in the
+    new logs (event time of the records behind it). New alerts are reduced to one row per
+    source before meeting the stored profiles, so both join sides have one row per source.
+    """
+    tables = Tables(spark, data_dir)
+    first_new = (
+        _alerts(spark, data_dir)
+        .filter(F.col("source_ip").isNotNull())
+        .groupBy(F.col("source_ip").alias("ip_source"))
+        .agg(F.min("first_seen").alias("first_new_alert"), F.count(F.lit(1)).alias("new_alerts"))
+    )
+    stored = tables.ip_profiles().select("ip_source", "last_seen")
+    gap_seconds = F.unix_seconds("first_new_alert") - F.unix_seconds("last_seen")
+    return (
+        first_new.join(stored, "ip_source")
+        .withColumn("quiet_days", (gap_seconds / F.lit(86400.0)))
+        .filter(F.col("quiet_days") >= quiet_days)
+        .select("ip_source", "last_seen", "first_new_alert", "quiet_days", "new_alerts")
+    )
