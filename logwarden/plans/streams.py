@@ -30,22 +30,24 @@ def _landed(spark: SparkSession, data_dir: str, max_files: int | None = None) ->
 
 
 def _cores(spark: SparkSession) -> int:
-    """The stored topic is a few large files: parsing before a shuffle is spread over this."""
+    """Tasks for a bounded run over the stored topic: its few large files are spread over
+    this many, and stream state is kept in this many partitions."""
     return spark.sparkContext.defaultParallelism
 
 
 def _dedup_to_sink(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     paths = jobs.JobPaths(fresh_dir(spark, job))
     out = f"{paths.root}/messages"
-    (
-        jobs.dedup_stream(_landed(spark, data_dir))
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    with jobs.state_partitions(spark, _cores(spark)):
+        (
+            jobs.dedup_stream(_landed(spark, data_dir))
+            .writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", paths.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
     return spark.read.parquet(out)
 
 
@@ -64,7 +66,8 @@ def stream_window_alerts(spark: SparkSession, data_dir: str, lateness_seconds: i
     """Brute-force and volume windows kept open across batches in event time, emitted once."""
     paths = jobs.JobPaths(fresh_dir(spark, "stream_windows"))
     out = jobs.stream_alert_windows(
-        spark, _landed(spark, data_dir), paths, lateness_seconds=lateness_seconds, spread=_cores(spark)
+        spark, _landed(spark, data_dir), paths, lateness_seconds=lateness_seconds,
+        spread=_cores(spark), partitions=_cores(spark),
     )
     return spark.read.parquet(out).select("alert_type", "source_ip", "dest_ip", "window_start", "amount")
 
@@ -89,7 +92,7 @@ def _batch_scoped(spark: SparkSession, data_dir: str, mode: str, job: str, resta
     tables = Tables(spark, data_dir)
     paths = jobs.JobPaths(fresh_dir(spark, job))
     for _ in range(restarts + 1):
-        jobs.run_batch_scoped_job(spark, _landed(spark, data_dir), paths, mode)
+        jobs.run_batch_scoped_job(spark, _landed(spark, data_dir), paths, mode, partitions=_cores(spark))
     jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
     return _alert_log(spark, paths)
 
@@ -113,7 +116,9 @@ def event_time_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time detection stream: windows open across batches, replay-safe outputs."""
     tables = Tables(spark, data_dir)
     paths = jobs.JobPaths(fresh_dir(spark, "event_time_job"))
-    jobs.run_event_time_job(spark, _landed(spark, data_dir), paths, spread=_cores(spark))
+    jobs.run_event_time_job(
+        spark, _landed(spark, data_dir), paths, spread=_cores(spark), partitions=_cores(spark)
+    )
     jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
     return _alert_log(spark, paths, with_window=True)
 

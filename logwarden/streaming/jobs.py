@@ -16,6 +16,7 @@ committed batch ended and a replayed batch changes nothing.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,26 @@ class JobPaths:
         return f"{self.root}/snapshot_manifest"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Runs the enclosed query starts with ``partitions`` shuffle (and state) partitions.
+
+    A streaming query fixes its state partitioning at its first run and keeps it in its
+    checkpoint. The session value is restored on exit, so use this around runs that end
+    inside the block (``availableNow`` plus ``awaitTermination``).
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def dedup_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """Each (partition, offset) passed on once; state is evicted once arrival time moves on.
 
@@ -153,12 +174,14 @@ def run_batch_scoped_job(
     mode: str = "tolerant",
     config: DetectionConfig = DEFAULT_CONFIG,
     processing_time: str | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Detects per micro-batch and writes the alert log and per-source deltas.
 
     Windowed detectors run within each arrival batch (``batch_id``); signature detectors
     run on every record, including, in strict mode, records without a parsable time. Runs
-    until the available input is processed unless ``processing_time`` is given.
+    until the available input is processed unless ``processing_time`` is given;
+    ``partitions`` sets the shuffle and state partitions of such a bounded run.
     """
     stream = arrival_batch(clean_stream(dedup_stream(messages), mode))
 
@@ -190,10 +213,11 @@ def run_batch_scoped_job(
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    query = writer.start()
-    if not processing_time:
-        query.awaitTermination()
+    if processing_time:
+        writer.trigger(processingTime=processing_time).start()
+        return
+    with state_partitions(spark, partitions):
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def event_time_windows(
@@ -297,6 +321,7 @@ def run_event_time_job(
     lateness_seconds: int = 7200,
     drain: bool = True,
     spread: int | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Event-time detection: stateful windows plus signatures, written per batch.
 
@@ -336,11 +361,12 @@ def run_event_time_job(
         return run
 
     # The two queries are independent and run side by side, as they would in production.
-    signatures = start(pattern, "signatures")()
-    try:
-        _drained(start(windows, "windows"), spark, paths, drain)
-    finally:
-        signatures.awaitTermination()
+    with state_partitions(spark, partitions):
+        signatures = start(pattern, "signatures")()
+        try:
+            _drained(start(windows, "windows"), spark, paths, drain)
+        finally:
+            signatures.awaitTermination()
 
 
 def stream_alert_windows(
@@ -350,6 +376,7 @@ def stream_alert_windows(
     config: DetectionConfig = DEFAULT_CONFIG,
     lateness_seconds: int = 7200,
     spread: int | None = None,
+    partitions: int | None = None,
 ) -> str:
     """Runs the event-time windows alone into a Parquet sink; returns the sink folder."""
     spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(paths.control)
@@ -367,7 +394,8 @@ def stream_alert_windows(
             .start()
         )
 
-    _drained(run, spark, paths, drain=True)
+    with state_partitions(spark, partitions):
+        _drained(run, spark, paths, drain=True)
     return out
 
 
