@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +34,33 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, condition: Column, how: str
     """
     small = lookup.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return rows.join(F.broadcast(lookup) if small else lookup, condition, how)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with equal ``keys`` from batches sorted by them, each as one batch.
+
+    Only one run is held at a time, besides the batch being read.
+    """
+    waiting: list[pa.RecordBatch] = []
+
+    def key_of(batch: pa.RecordBatch, row: int) -> tuple:
+        return tuple(batch.column(name)[row].as_py() for name in keys)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        change = np.zeros(batch.num_rows - 1, bool)
+        for name in keys:
+            column = batch.column(name).to_numpy(zero_copy_only=False)
+            change |= column[1:] != column[:-1]
+        cuts = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
+        if waiting and key_of(waiting[-1], -1) != key_of(batch, 0):
+            yield pa.concat_batches(waiting)
+            waiting = []
+        for start, stop in zip(cuts, cuts[1:], strict=False):
+            waiting.append(batch.slice(start, stop - start))
+            if stop < batch.num_rows:
+                yield pa.concat_batches(waiting)
+                waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
