@@ -8,9 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.llm import mixing, sharding
+from logwarden.llm import decontamination, jaccard_join, mixing, quality, sharding
 from logwarden.llm.common import read_documents
-from logwarden.session import fresh_dir
+from logwarden.session import fresh_dir, table_path
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts; it learns from the ``labels`` table."""
+    return quality.keep_good_documents(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies."""
+    return jaccard_join.keep_one_of_each_class(docs)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without passages of the ``benchmark`` table."""
+    return decontamination.drop_leaking_documents(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +39,9 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 STAGES = [
+    ("quality classifier", keep_good),
+    ("n-gram Jaccard join", keep_one_copy),
+    ("benchmark decontamination", drop_leaks),
     ("source mixing", mix_sources),
     ("sharding", assign_shards),
 ]
