@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: A random odd number for every byte.
+BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
@@ -103,7 +104,7 @@ def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of words given by their byte ranges."""
-    return stretch_hashes(_BYTE_VALUES[data], starts, ends)
+    return stretch_hashes(BYTE_VALUES[data], starts, ends)
 
 
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
