@@ -65,11 +65,11 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_alerts(spark: SparkSession, data_dir: str, lateness_seconds: int = 7200) -> DataFrame:
     """Brute-force and volume windows kept open across batches in event time, emitted once."""
     paths = jobs.JobPaths(fresh_dir(spark, "stream_windows"))
-    out = jobs.stream_alert_windows(
-        spark, _landed(spark, data_dir), paths, lateness_seconds=lateness_seconds,
-        spread=_cores(spark), partitions=_cores(spark),
+    jobs.run_event_time_job(
+        spark, _landed(spark, data_dir), paths, lateness_seconds=lateness_seconds, drain=True,
+        partitions=_cores(spark), signatures=False,
     )
-    return spark.read.parquet(out).select("alert_type", "source_ip", "dest_ip", "window_start", "amount")
+    return spark.read.parquet(paths.windows).select("alert_type", "source_ip", "dest_ip", "window_start", "amount")
 
 
 def _alert_log(spark: SparkSession, paths: jobs.JobPaths, with_window: bool = False) -> DataFrame:
@@ -88,11 +88,12 @@ def _alert_log(spark: SparkSession, paths: jobs.JobPaths, with_window: bool = Fa
         return spark.createDataFrame([], schema).select(*cols)
 
 
-def _batch_scoped(spark: SparkSession, data_dir: str, mode: str, job: str, restarts: int = 0) -> DataFrame:
+def _batch_scoped(spark: SparkSession, data_dir: str, mode: str, job: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     paths = jobs.JobPaths(fresh_dir(spark, job))
-    for _ in range(restarts + 1):
-        jobs.run_batch_scoped_job(spark, _landed(spark, data_dir), paths, mode, partitions=_cores(spark))
+    jobs.run_batch_scoped_job(
+        spark, _landed(spark, data_dir), paths, mode, drain=True, partitions=_cores(spark)
+    )
     jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
     return _alert_log(spark, paths)
 
@@ -107,22 +108,51 @@ def strict_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch_scoped(spark, data_dir, "strict", "strict_job")
 
 
-def stream_resume(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
-    """The tolerant job stopped and restarted from its checkpoint; restarts add nothing."""
-    return _batch_scoped(spark, data_dir, "tolerant", "resumed_job", restarts)
+def stream_resume(spark: SparkSession, data_dir: str, seconds_before_stop: float = 3.0) -> DataFrame:
+    """The tolerant job stopped while it runs live, and resumed from its checkpoint.
+
+    The stop comes at an arbitrary moment, within a micro-batch or between two; what that
+    micro-batch had written is replaced when it runs again.
+    """
+    tables = Tables(spark, data_dir)
+    paths = jobs.JobPaths(fresh_dir(spark, "resumed_job"))
+    live = jobs.run_batch_scoped_job(
+        spark, _landed(spark, data_dir, 1), paths, processing_time=jobs.TRIGGER, partitions=_cores(spark)
+    )
+    live.awaitTermination(seconds_before_stop)
+    live.stop()
+    jobs.run_batch_scoped_job(spark, _landed(spark, data_dir, 1), paths, drain=True)
+    jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
+    return _alert_log(spark, paths)
 
 
 def event_time_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time detection stream: windows open across batches, replay-safe outputs."""
     tables = Tables(spark, data_dir)
     paths = jobs.JobPaths(fresh_dir(spark, "event_time_job"))
-    jobs.run_event_time_job(
-        spark, _landed(spark, data_dir), paths, spread=_cores(spark), partitions=_cores(spark)
-    )
+    jobs.run_event_time_job(spark, _landed(spark, data_dir), paths, drain=True, partitions=_cores(spark))
     jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
     return _alert_log(spark, paths, with_window=True)
 
 
+def live_source_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's counters and profile, kept current by the event-time job as it runs."""
+    tables = Tables(spark, data_dir)
+    paths = jobs.JobPaths(fresh_dir(spark, "live_source_tables"))
+    stored = tables.ip_counters(), tables.ip_profiles()
+    jobs.run_event_time_job(
+        spark, _landed(spark, data_dir), paths, drain=True, partitions=_cores(spark), stored=stored
+    )
+    counters, profiles = jobs.finish_sources(spark, paths, *stored)
+    return counters.join(profiles, "ip_source", "full").select(
+        "ip_source",
+        F.coalesce("threat_score", F.lit(0)).cast("long").alias("threat_score"),
+        F.coalesce("alert_count", F.lit(0)).cast("long").alias("alert_count"),
+        "last_seen",
+        F.when(F.size("attack_types") > 0, F.array_sort(F.array_distinct("attack_types"))).alias("attack_types"),
+    )
+
+
 def alert_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alert log plus one row per new alert record; a replayed batch adds nothing.
 

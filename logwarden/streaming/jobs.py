@@ -2,43 +2,63 @@
 
 Two shapes of job are provided:
 
-* ``run_batch_scoped_job`` behaves like a classic micro-batch detector: the cleaned stream is
-  handed to ``foreachBatch`` and brute-force and volume windows are evaluated inside each
-  arrival batch (the five-second trigger during which messages arrived).
-* ``run_event_time_job`` keeps the windows open across micro-batches in event time with a
-  watermark, so a burst split across batches adds up and each window is emitted once.
-
-Both de-duplicate messages by (partition, offset) with state bounded by a watermark on the
-arrival time, write the alert log and per-source deltas idempotently per batch id, and
-keep their source position and state in a checkpoint, so a restart resumes where the last
-committed batch ended and a replayed batch changes nothing.
+* ``run_batch_scoped_job`` behaves like a classic micro-batch detector: brute-force and volume
+  windows are evaluated inside each arrival batch (the five seconds during which messages
+  arrived).
+* ``run_event_time_job`` adds up windows in event time over any number of arrival batches.
+
+How the input is cut into micro-batches changes nothing. Messages are de-duplicated on
+(partition, offset) with every id seen kept in the checkpoint. Each micro-batch writes partial
+window totals and how far every topic partition has come; a window is closed, and alerts once,
+when all partitions have passed the last arrival that could still count for it. Signature
+alerts need no window and are written at once.
+
+All writes replace what an earlier attempt of the same micro-batch wrote, and the source
+position is in the checkpoint, so a stopped or failed job goes on where it was.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..config import BRUTE_FORCE_TYPE, DEFAULT_CONFIG, VOLUME_TYPE, DetectionConfig
 from ..functions.parsing import (
+    LONG_MAX,
+    LONG_MIN,
     bytes_to_long,
-    capped_long_sum,
     decode_utf8,
     parse_log_json,
     parse_time_strict,
     parse_time_tolerant,
 )
 from ..operators import detect, scoring
-from ..operators.batches import arrival_batch
-from ..schemas import MESSAGE_SCHEMA
+from ..operators.batches import TRIGGER_SECONDS, arrival_batch
 from . import sinks
 
-# Copies of one message carry the same arrival time; state for a message is kept this long
-# past the latest arrival seen, which bounds it while catching copies landed within it.
-DEDUP_DELAY = "2 hours"
+#: How long after its event time a record may arrive to count, and how far before it.
+LATENESS_SECONDS = 7200
+FUTURE_SECONDS = 300
+#: A live job looks for new messages this often.
+TRIGGER = f"{TRIGGER_SECONDS} seconds"
+
+_ALERT_KEYS = ("detector", "alert_type", "source_ip", "dest_ip", "window_start", "partition", "offset")
+_PARTIALS_SCHEMA = (
+    "detector string, source_ip string, dest_ip string, window_start timestamp, batch_id bigint, "
+    "closes timestamp, amount decimal(38,0), first_seen timestamp, last_seen timestamp, batch bigint"
+)
+_PROGRESS_SCHEMA = "partition int, arrived timestamp, batch bigint"
+_CLOSED_SCHEMA = "until timestamp, batch bigint"
+_WINDOWS_SCHEMA = (
+    "detector string, alert_type string, severity string, source_ip string, dest_ip string, "
+    "window_start timestamp, partition int, offset bigint, amount bigint, batch_id bigint, "
+    "first_seen timestamp, last_seen timestamp, batch bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -67,22 +87,33 @@ class JobPaths:
     def profiles(self) -> str:
         return f"{self.root}/ip_profiles"
 
-    @property
-    def control(self) -> str:
-        return f"{self.root}/control"
-
     @property
     def manifest(self) -> str:
         return f"{self.root}/snapshot_manifest"
 
+    @property
+    def partials(self) -> str:
+        return f"{self.root}/window_partials"
+
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/partition_progress"
+
+    @property
+    def closed(self) -> str:
+        return f"{self.root}/closed_until"
+
+    @property
+    def windows(self) -> str:
+        return f"{self.root}/window_alerts"
+
 
 @contextmanager
-def state_partitions(spark: SparkSession, partitions: int | None):
-    """Runs the enclosed query starts with ``partitions`` shuffle (and state) partitions.
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Starts the enclosed queries with ``partitions`` shuffle (and state) partitions.
 
-    A streaming query fixes its state partitioning at its first run and keeps it in its
-    checkpoint. The session value is restored on exit, so use this around runs that end
-    inside the block (``availableNow`` plus ``awaitTermination``).
+    A streaming query takes its settings when it starts and keeps its state partitioning in
+    its checkpoint, so the session's own value is back as soon as the block ends.
     """
     if not partitions:
         yield
@@ -96,15 +127,14 @@ def state_partitions(spark: SparkSession, partitions: int | None):
         spark.conf.set(key, previous)
 
 
-def dedup_stream(messages: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each (partition, offset) passed on once; state is evicted once arrival time moves on.
+def dedup_stream(messages: DataFrame) -> DataFrame:
+    """Each (partition, offset) passed on once, however far apart its copies are.
 
-    A copy that shows up after its state was evicted is older than the watermark, and the
-    de-duplicating operator drops such rows too, so copies are never passed on twice.
+    Every id seen stays in the query's state: a watermark would bound it, but would also drop
+    messages of partitions that lag behind. Long-running jobs should keep state in RocksDB
+    (``spark.sql.streaming.stateStore.providerClass``), which holds it on disk.
     """
-    return messages.withWatermark("timestamp", delay).dropDuplicates(
-        ["partition", "offset", "timestamp"]
-    )
+    return messages.dropDuplicates(["partition", "offset"])
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
@@ -136,267 +166,227 @@ def clean_stream(messages: DataFrame, mode: str = "tolerant") -> DataFrame:
     )
 
 
-def _write_batch(
-    spark: SparkSession,
-    alerts: DataFrame,
-    paths: JobPaths,
-    batch_id: int,
-    id_keys: tuple[str, ...],
-    stream: str = "detect",
-) -> None:
-    """Writes one batch's alerts to the alert log and its per-source delta, idempotently.
-
-    ``alerts`` is read several times; callers persist it for the duration of the batch.
-    """
-    if alerts.isEmpty():
-        return
-    records = scoring.alert_records(alerts, id_keys=id_keys)
-    keep = ["alert_id", "ip_source", "attack_type", "severity", "detected_at"]
-    if "window_start" in records.columns:
-        keep.append("window_start")
-    sinks.append_alert_log(records.select(*keep), paths.alert_log, batch_id, stream)
-    sinks.write_source_deltas(alerts, paths.deltas, batch_id, stream)
-
-
-def _write_persisted(spark: SparkSession, batch: DataFrame, paths: JobPaths, batch_id: int,
-                     id_keys: tuple[str, ...], stream: str) -> None:
-    batch = batch.persist()
-    try:
-        _write_batch(spark, batch, paths, batch_id, id_keys, stream)
-    finally:
-        batch.unpersist()
+def on_time(log: DataFrame, lateness_seconds: int = LATENESS_SECONDS, future_seconds: int = FUTURE_SECONDS) -> DataFrame:
+    """Records that arrived soon enough after their event time, and not too long before it."""
+    lag = F.unix_micros("broker_time") - F.unix_micros("timestamp")
+    return log.filter((lag <= lateness_seconds * 1_000_000) & (lag >= -future_seconds * 1_000_000))
 
 
-def run_batch_scoped_job(
-    spark: SparkSession,
-    messages: DataFrame,
-    paths: JobPaths,
-    mode: str = "tolerant",
-    config: DetectionConfig = DEFAULT_CONFIG,
-    processing_time: str | None = None,
-    partitions: int | None = None,
-) -> None:
-    """Detects per micro-batch and writes the alert log and per-source deltas.
+def window_partials(log: DataFrame, config: DetectionConfig, closes: Column) -> DataFrame:
+    """Blocked attempts and bytes per window of these records, to be added up later.
 
-    Windowed detectors run within each arrival batch (``batch_id``); signature detectors
-    run on every record, including, in strict mode, records without a parsable time. Runs
-    until the available input is processed unless ``processing_time`` is given;
-    ``partitions`` sets the shuffle and state partitions of such a bounded run.
+    ``log`` has ``batch_id`` (NULL where windows go across arrival batches); ``closes`` is the
+    arrival time from which a window can get no more records, given its end as ``window_end``.
     """
-    stream = arrival_batch(clean_stream(dedup_stream(messages), mode))
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            timed = batch.filter(F.col("timestamp").isNotNull())
-            keys = ("batch_id",)
-            windowed = detect.all_alerts(timed, config, keys).filter(F.col("detector") != "pattern")
-            # A record without a parsable time (strict mode) is dated by its arrival.
-            seen = F.coalesce("first_seen", "broker_time")
-            pattern = detect.signature_alerts(batch, config, carry=(*keys, "broker_time")).select(
-                F.lit("pattern").alias("detector"), "alert_type", "severity", "source_ip",
-                F.lit(None).cast("string").alias("dest_ip"),
-                F.lit(None).cast("timestamp").alias("window_start"),
-                "partition", "offset", F.lit(None).cast("long").alias("amount"), "batch_id",
-                seen.alias("first_seen"), seen.alias("last_seen"),
+    measures = (
+        ("brute_force", config.brute_force_window, F.col("dest_ip"), F.lit(1), F.col("action") == config.blocked_action),
+        ("volume", config.volume_window, F.lit(None).cast("string"), bytes_to_long(F.col("bytes_transferred")), F.lit(True)),
+    )
+    found = None
+    for detector, length, dest, amount, counted in measures:
+        part = (
+            log.filter(counted)
+            .groupBy(F.window("timestamp", length).alias("w"), "source_ip", dest.alias("dest_ip"), "batch_id")
+            .agg(
+                F.sum(amount.cast("decimal(38,0)")).alias("amount"),
+                F.min("timestamp").alias("first_seen"),
+                F.max("timestamp").alias("last_seen"),
             )
-            alerts = windowed.unionByName(pattern).persist()
-            try:
-                _write_batch(spark, alerts, paths, epoch_id,
-                             ("detector", "alert_type", "source_ip", "dest_ip", "window_start",
-                              "partition", "offset", "batch_id"))
-            finally:
-                alerts.unpersist()
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
-    if processing_time:
-        writer.trigger(processingTime=processing_time).start()
-        return
-    with state_partitions(spark, partitions):
-        writer.trigger(availableNow=True).start().awaitTermination()
+            .withColumn("window_end", F.col("w.end"))
+            .select(
+                F.lit(detector).alias("detector"), "source_ip", "dest_ip", F.col("w.start").alias("window_start"),
+                "batch_id", closes.alias("closes"), F.col("amount").cast("decimal(38,0)").alias("amount"),
+                "first_seen", "last_seen",
+            )
+        )
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
-def event_time_windows(
-    log: DataFrame,
-    config: DetectionConfig = DEFAULT_CONFIG,
-    lateness_seconds: int = 7200,
-    future_seconds: int = 300,
-    arrival_slack_seconds: int = 3600,
-) -> DataFrame:
-    """Brute-force and volume windows kept open in event time, each emitted once (append).
-
-    Records more than ``lateness_seconds`` older than their arrival (late) or more than
-    ``future_seconds`` ahead of it (clock faults) are set aside before the watermark, so
-    they neither count nor move it. The watermark delay covers the lateness bound, the
-    clock bound and ``arrival_slack_seconds`` of disorder in arrival, so every counted
-    record meets its window open. Blocked attempts are counted conditionally rather than
-    filtered, so all traffic advances the watermark. ``log`` is the cleaned stream before
-    de-duplication, which happens here under the same watermark.
-    """
-    lag = F.unix_micros("broker_time") - F.unix_micros("timestamp")
-    counted = log.filter(
-        (lag <= F.lit(lateness_seconds * 1_000_000)) & (lag >= F.lit(-future_seconds * 1_000_000))
-    )
-    delay = lateness_seconds + future_seconds + arrival_slack_seconds
-    # One watermark serves both stateful steps: copies of a message share their event time,
-    # so de-duplicating on (partition, offset, event time) lets its state expire with it.
-    wm = counted.withWatermark("timestamp", f"{delay} seconds").dropDuplicates(
-        ["partition", "offset", "timestamp"]
-    )
-    blocked = F.col("action") == F.lit(config.blocked_action)
-    brute = (
-        wm.groupBy(F.window("timestamp", config.brute_force_window).alias("w"), "source_ip", "dest_ip")
-        .agg(
-            F.count_if(blocked).alias("amount"),
-            F.max(F.when(blocked, F.col("timestamp"))).alias("last_seen"),
-            F.min(F.when(blocked, F.col("timestamp"))).alias("first_seen"),
-        )
-        .filter(F.col("amount") >= config.brute_force_threshold)
-        .select(
-            F.lit(BRUTE_FORCE_TYPE).alias("alert_type"), "source_ip", "dest_ip",
-            F.col("w.start").alias("window_start"), "amount", "first_seen", "last_seen",
-        )
-    )
-    volume = (
-        wm.groupBy(F.window("timestamp", config.volume_window).alias("w"), "source_ip")
-        .agg(
-            capped_long_sum(bytes_to_long(F.col("bytes_transferred"))).alias("amount"),
-            F.max("timestamp").alias("last_seen"),
-            F.min("timestamp").alias("first_seen"),
-        )
-        .filter(F.col("amount") >= config.volume_threshold)
+def window_alerts(partials: DataFrame, config: DetectionConfig) -> DataFrame:
+    """Alerts of windows whose partial totals reach the detector's threshold together."""
+    brute = F.col("detector") == "brute_force"
+    total = F.greatest(F.least(F.sum("amount"), F.lit(LONG_MAX)), F.lit(LONG_MIN)).cast("long")
+    return (
+        partials.groupBy("detector", "source_ip", "dest_ip", "window_start", "batch_id")
+        .agg(total.alias("amount"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .filter(F.col("amount") >= F.when(brute, config.brute_force_threshold).otherwise(config.volume_threshold))
         .select(
-            F.lit(VOLUME_TYPE).alias("alert_type"), "source_ip",
-            F.lit(None).cast("string").alias("dest_ip"),
-            F.col("w.start").alias("window_start"), "amount", "first_seen", "last_seen",
+            "detector",
+            F.when(brute, BRUTE_FORCE_TYPE).otherwise(VOLUME_TYPE).alias("alert_type"),
+            F.lit("high").alias("severity"), "source_ip", "dest_ip", "window_start",
+            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+            "amount", "batch_id", "first_seen", "last_seen",
         )
     )
-    return brute.unionByName(volume)
 
 
-def end_of_stream_marker(spark: SparkSession, folder: str, at: str = "2999-01-01T00:00:00") -> None:
-    """Drops a harmless far-future message into a control folder the job also reads.
+def _signatures(batch: DataFrame, config: DetectionConfig) -> DataFrame:
+    """Signature alerts in the layout of ``window_alerts``.
 
-    It raises no alert (no source, no bytes, no signature fields) but moves the watermark
-    past every open window, so a bounded replay emits its last windows. Use it only to
-    drain a stream that receives no further input.
+    A record without a parsable time (strict mode) is dated by its arrival.
     """
-    payload = '{"timestamp": "%s", "action": "", "bytes_transferred": "0"}' % at
-    row = spark.createDataFrame(
-        [(None, payload.encode(), "control", -1, -1, None, 0)], MESSAGE_SCHEMA
-    ).withColumn("timestamp", F.to_timestamp(F.lit(at.replace("T", " "))))
-    row.write.mode("append").parquet(folder)
-
-
-def _with_control(spark: SparkSession, messages: DataFrame, paths: JobPaths) -> DataFrame:
-    control = spark.readStream.schema(MESSAGE_SCHEMA).parquet(paths.control)
-    return messages.unionByName(control)
+    seen = F.coalesce("first_seen", "broker_time")
+    return detect.signature_alerts(batch, config, carry=("batch_id", "broker_time")).select(
+        F.lit("pattern").alias("detector"), "alert_type", "severity", "source_ip",
+        F.lit(None).cast("string").alias("dest_ip"), F.lit(None).cast("timestamp").alias("window_start"),
+        "partition", "offset", F.lit(None).cast("long").alias("amount"), "batch_id",
+        seen.alias("first_seen"), seen.alias("last_seen"),
+    )
 
 
-def _drained(start_query, spark: SparkSession, paths: JobPaths, drain: bool) -> None:
-    start_query().awaitTermination()
-    if drain:
-        end_of_stream_marker(spark, paths.control)
-        start_query().awaitTermination()
+class _Job:
+    """One detection job: what it does with a micro-batch and with a finished input."""
 
+    def __init__(self, spark: SparkSession, paths: JobPaths, config: DetectionConfig, by_arrival: bool,
+                 lateness_seconds: int, signatures: bool, stored: tuple[DataFrame, DataFrame] | None,
+                 topic_partitions: int | None):
+        self.spark, self.paths, self.config = spark, paths, config
+        self.by_arrival, self.lateness, self.signatures = by_arrival, lateness_seconds, signatures
+        self.stored, self.topic_partitions = stored, topic_partitions
+        self.id_keys = (*_ALERT_KEYS, "batch_id") if by_arrival else _ALERT_KEYS
 
-def _spread(messages: DataFrame, spread: int | None) -> DataFrame:
-    """Messages hash-distributed by id over ``spread`` tasks, for sources read by few tasks.
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Writes a micro-batch's signature alerts and window totals, and closes windows."""
+        # Odd steps are for draining after a micro-batch, before more input comes.
+        step = 2 * batch_id
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            if self.signatures:
+                self._write_alerts(_signatures(batch, self.config), step, "signatures")
+            if self.by_arrival:
+                counted = batch.filter(F.col("timestamp").isNotNull())
+                closes = F.timestamp_seconds((F.col("batch_id") + 1) * TRIGGER_SECONDS)
+            else:
+                counted = on_time(batch, self.lateness)
+                closes = F.timestamp_seconds(F.unix_timestamp("window_end") + self.lateness)
+            sinks.overwrite_batch(window_partials(counted, self.config, closes), self.paths.partials, step)
+            arrived = batch.groupBy("partition").agg(F.max("broker_time").alias("arrived"))
+            sinks.overwrite_batch(arrived, self.paths.progress, step)
+            self.close(step)
+        finally:
+            batch.unpersist()
 
-    Pipelines that de-duplicate first need no spread: the de-dup shuffle already spreads
-    the parsing that follows it.
-    """
-    return messages.repartition(spread, "partition", "offset") if spread else messages
+    def close(self, step: int, finished: bool = False) -> None:
+        """Alerts on windows that can get no more records, or on all if the input is finished."""
+        so_far = F.col("batch") <= step
+        partials = self._read(self.paths.partials, _PARTIALS_SCHEMA).filter(so_far)
+        if finished:
+            until = partials.agg(F.max("closes")).first()[0]
+        else:
+            progress = self._read(self.paths.progress, _PROGRESS_SCHEMA).filter(so_far)
+            reached = progress.groupBy("partition").agg(F.max("arrived").alias("arrived"))
+            until, seen = reached.agg(F.min("arrived"), F.count(F.lit(1))).first()
+            if seen < (self.topic_partitions or 1):
+                return
+        before = self._read(self.paths.closed, _CLOSED_SCHEMA).filter(F.col("batch") < step)
+        last = before.agg(F.max("until")).first()[0]
+        if until is not None and (last is None or until > last):
+            due = partials.filter(F.col("closes") <= F.lit(until))
+            if last is not None:
+                due = due.filter(F.col("closes") > F.lit(last))
+            self._write_alerts(window_alerts(due, self.config), step, "windows")
+            sinks.overwrite_batch(self.spark.range(1).select(F.lit(until).alias("until")), self.paths.closed, step)
+        if self.stored:
+            finish_sources(self.spark, self.paths, *self.stored)
+
+    def drain(self) -> None:
+        """Closes all open windows of a finished input, as a step after its last micro-batch."""
+        last = self._read(self.paths.progress, _PROGRESS_SCHEMA).agg(F.max("batch")).first()[0]
+        if last is not None:
+            self.close(last + 1, finished=True)
+
+    def _write_alerts(self, alerts: DataFrame, step: int, stream: str) -> None:
+        """One step's alerts: alert log, per-source totals and, for windows, their amounts."""
+        alerts = alerts.persist()
+        try:
+            if alerts.isEmpty():
+                return
+            records = scoring.alert_records(alerts, id_keys=self.id_keys)
+            columns = ["alert_id", "ip_source", "attack_type", "severity", "detected_at", "window_start"]
+            sinks.append_alert_log(records.select(*columns), self.paths.alert_log, step, stream)
+            sinks.write_source_deltas(alerts, self.paths.deltas, step, stream)
+            if stream == "windows":
+                sinks.overwrite_batch(alerts, self.paths.windows, step)
+        finally:
+            alerts.unpersist()
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def run(self, messages: DataFrame, mode: str, processing_time: str | None, drain: bool,
+            partitions: int | None) -> StreamingQuery | None:
+        """Starts the job; returns the running query, or None once a bounded run is over."""
+        sinks.prepare_source_tables(self.spark, self.paths.deltas, self.paths.manifest)
+        for path, schema in (
+            (self.paths.partials, _PARTIALS_SCHEMA), (self.paths.progress, _PROGRESS_SCHEMA),
+            (self.paths.closed, _CLOSED_SCHEMA), (self.paths.windows, _WINDOWS_SCHEMA),
+        ):
+            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        log = clean_stream(dedup_stream(messages), mode)
+        log = arrival_batch(log) if self.by_arrival else log.withColumn("batch_id", F.lit(None).cast("long"))
+        writer = log.writeStream.foreachBatch(self.process).option("checkpointLocation", self.paths.checkpoint)
+        trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+        with state_partitions(self.spark, partitions):
+            query = writer.trigger(**trigger).start()
+        if processing_time:
+            return query
+        query.awaitTermination()
+        if drain:
+            self.drain()
+        return None
 
 
-def run_event_time_job(
+def run_batch_scoped_job(
     spark: SparkSession,
     messages: DataFrame,
     paths: JobPaths,
+    mode: str = "tolerant",
     config: DetectionConfig = DEFAULT_CONFIG,
-    lateness_seconds: int = 7200,
-    drain: bool = True,
-    spread: int | None = None,
+    processing_time: str | None = None,
+    drain: bool = False,
     partitions: int | None = None,
-) -> None:
-    """Event-time detection: stateful windows plus signatures, written per batch.
-
-    Two queries share the source: one raises signature alerts on every cleaned record
-    (late ones included), the other keeps the windows open in event time. Each writes
-    its own partitions of the alert log and of the per-source deltas. With ``drain`` the
-    window query processes the available input, then an end-of-stream marker closes the
-    last windows. ``spread`` distributes the window query's parsing (which comes before
-    its de-duplication) over that many tasks when the source is read by few.
+    stored: tuple[DataFrame, DataFrame] | None = None,
+    topic_partitions: int | None = None,
+) -> StreamingQuery | None:
+    """Detects within each arrival batch and writes the alert log and per-source totals.
+
+    Attempts and bytes add up only among messages that arrived in the same five seconds;
+    signature detectors run on every record, in strict mode also on those without a parsable
+    time. With ``processing_time`` the job runs until stopped and the running query is returned;
+    otherwise it ends with the available input. ``drain`` then closes the windows still open:
+    use it when the input is finished, as later records for them no longer count. ``stored``
+    (counters, profiles) keeps the per-source tables current after every micro-batch.
+    ``topic_partitions`` makes windows wait until that many topic partitions have been seen.
+    ``partitions`` sets the shuffle and state partitions of the job's first run.
     """
-    spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(paths.control)
-    pattern = detect.signature_alerts(clean_stream(dedup_stream(messages)), config).select(
-        F.lit("pattern").alias("detector"), "alert_type", "severity", "source_ip",
-        F.lit(None).cast("string").alias("dest_ip"), F.lit(None).cast("timestamp").alias("window_start"),
-        "partition", "offset", F.lit(None).cast("long").alias("amount"),
-        "first_seen", F.col("first_seen").alias("last_seen"),
-    )
-    windows = event_time_windows(
-        clean_stream(_spread(_with_control(spark, messages, paths), spread)), config, lateness_seconds
-    ).select(
-        F.when(F.col("alert_type") == BRUTE_FORCE_TYPE, "brute_force").otherwise("volume").alias("detector"),
-        "alert_type", F.lit("high").alias("severity"), "source_ip", "dest_ip", "window_start",
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
-        "amount", "first_seen", "last_seen",
-    )
-    keys = ("detector", "alert_type", "source_ip", "dest_ip", "window_start", "partition", "offset")
-
-    def start(alerts: DataFrame, name: str):
-        def run():
-            return (
-                alerts.writeStream.outputMode("append")
-                .foreachBatch(lambda b, e: _write_persisted(spark, b, paths, e, keys, name))
-                .option("checkpointLocation", f"{paths.checkpoint}/{name}")
-                .trigger(availableNow=True)
-                .start()
-            )
-        return run
-
-    # The two queries are independent and run side by side, as they would in production.
-    with state_partitions(spark, partitions):
-        signatures = start(pattern, "signatures")()
-        try:
-            _drained(start(windows, "windows"), spark, paths, drain)
-        finally:
-            signatures.awaitTermination()
+    job = _Job(spark, paths, config, True, LATENESS_SECONDS, True, stored, topic_partitions)
+    return job.run(messages, mode, processing_time, drain, partitions)
 
 
-def stream_alert_windows(
+def run_event_time_job(
     spark: SparkSession,
     messages: DataFrame,
     paths: JobPaths,
     config: DetectionConfig = DEFAULT_CONFIG,
-    lateness_seconds: int = 7200,
-    spread: int | None = None,
+    lateness_seconds: int = LATENESS_SECONDS,
+    processing_time: str | None = None,
+    drain: bool = False,
     partitions: int | None = None,
-) -> str:
-    """Runs the event-time windows alone into a Parquet sink; returns the sink folder."""
-    spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(paths.control)
-    log = clean_stream(_spread(_with_control(spark, messages, paths), spread))
-    out = f"{paths.root}/windows"
-
-    def run():
-        return (
-            event_time_windows(log, config, lateness_seconds)
-            .writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", paths.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    with state_partitions(spark, partitions):
-        _drained(run, spark, paths, drain=True)
-    return out
+    stored: tuple[DataFrame, DataFrame] | None = None,
+    topic_partitions: int | None = None,
+    signatures: bool = True,
+) -> StreamingQuery | None:
+    """Detects in event time, however far apart the records of a window arrive.
+
+    Records more than ``lateness_seconds`` older than their arrival, or more than five minutes
+    ahead of it, do not count for windows; signature alerts cover all cleaned records. Other
+    parameters are as in ``run_batch_scoped_job``.
+    """
+    job = _Job(spark, paths, config, False, lateness_seconds, signatures, stored, topic_partitions)
+    return job.run(messages, "tolerant", processing_time, drain, partitions)
 
 
 def finish_sources(

@@ -27,6 +27,11 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
+def overwrite_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """One batch's rows of a table partitioned by batch, in place of an earlier attempt's."""
+    _overwrite_partitions(rows.withColumn("batch", F.lit(batch_id).cast("long")), path, "batch")
+
+
 def append_alert_log(records: DataFrame, path: str, batch_id: int, stream: str = "detect") -> None:
     """Writes one batch's alert records, partitioned by detection date, stream and batch.
 
@@ -77,13 +82,6 @@ def prepare_source_tables(spark: SparkSession, deltas_path: str, manifest_path:
         spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def _aggregate_deltas(deltas: DataFrame) -> tuple[DataFrame, DataFrame]:
     counters = deltas.groupBy("ip_source").agg(
         F.sum("threat_score").cast("long").alias("threat_score"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from logwarden.schemas import COUNTERS_SCHEMA, PROFILES_SCHEMA
 from logwarden.sources.topic import landed_stream
@@ -45,15 +46,15 @@ def _alerts(spark, paths):
 
 def test_event_time_windows_add_up_across_batches(spark, landing, tmp_path):
     paths = jobs.JobPaths(str(tmp_path / "windows"))
-    out = jobs.stream_alert_windows(spark, _stream(spark, landing), paths)
-    got = sorted((r["source_ip"], r["amount"]) for r in spark.read.parquet(out).collect())
+    jobs.run_event_time_job(spark, _stream(spark, landing), paths, drain=True)
+    got = sorted((r["source_ip"], r["amount"]) for r in spark.read.parquet(paths.windows).collect())
     # The split burst adds up to 6, the 5 + 5 pair to one alert of 10; late rows never count.
     assert got == [("10.0.0.1", 6), ("10.0.0.9", 10)]
 
 
 def test_batch_scoped_job_alerts_per_arrival_batch(spark, landing, tmp_path):
     paths = jobs.JobPaths(str(tmp_path / "batch_scoped"))
-    jobs.run_batch_scoped_job(spark, _stream(spark, landing), paths)
+    jobs.run_batch_scoped_job(spark, _stream(spark, landing), paths, drain=True)
     got = sorted((r["ip_source"], r["attack_type"]) for r in _alerts(spark, paths).collect())
     # 3 + 3 never reaches five within a batch; 5 + 5 alerts once per batch; the late rows
     # arrive in their own batch and alert there, as the micro-batch detector does.
@@ -64,12 +65,12 @@ def test_restart_and_replay_change_nothing(spark, landing, tmp_path):
     paths = jobs.JobPaths(str(tmp_path / "restart"))
     stored_c = spark.createDataFrame([("10.0.0.9", 100, 3)], COUNTERS_SCHEMA)
     stored_p = spark.createDataFrame([("10.0.0.9", dt.datetime(2026, 1, 1), ["cms_probe"])], PROFILES_SCHEMA)
-    jobs.run_batch_scoped_job(spark, _stream(spark, landing), paths)
+    jobs.run_batch_scoped_job(spark, _stream(spark, landing), paths, drain=True)
     first = sorted(tuple(r) for r in _alerts(spark, paths).select("alert_id", "ip_source").collect())
     counters, profiles = jobs.finish_sources(spark, paths, stored_c, stored_p)
     c1 = sorted(tuple(r) for r in counters.collect())
     # Restart with no new files, then replay the last batch's write by hand.
-    jobs.run_batch_scoped_job(spark, _stream(spark, landing), paths)
+    jobs.run_batch_scoped_job(spark, _stream(spark, landing), paths, drain=True)
     again = sorted(tuple(r) for r in _alerts(spark, paths).select("alert_id", "ip_source").collect())
     counters2, profiles2 = jobs.finish_sources(spark, paths, stored_c, stored_p)
     assert again == first
@@ -119,13 +120,71 @@ def test_snapshots_extend_with_new_batches_only(spark, tmp_path):
     stored_c = spark.createDataFrame([("10.0.0.9", 100, 3)], COUNTERS_SCHEMA)
     stored_p = spark.createDataFrame([("10.0.0.9", dt.datetime(2026, 1, 1), None)], PROFILES_SCHEMA)
     _land(spark, folder, _blocked(5, 12, source_ip="10.0.0.9"), 1, 0)
-    jobs.run_batch_scoped_job(spark, _stream(spark, folder), paths)
+    jobs.run_batch_scoped_job(spark, _stream(spark, folder), paths, drain=True)
     first, _ = jobs.finish_sources(spark, paths, stored_c, stored_p)
     assert [tuple(r) for r in first.collect()] == [("10.0.0.9", 110, 4)]
     _land(spark, folder, _blocked(5, 25, source_ip="10.0.0.9") + _blocked(5, 26, source_ip="10.0.0.8"), 1, 100)
-    jobs.run_batch_scoped_job(spark, _stream(spark, folder), paths)
+    jobs.run_batch_scoped_job(spark, _stream(spark, folder), paths, drain=True)
     second, profiles = jobs.finish_sources(spark, paths, stored_c, stored_p)
     assert sorted(tuple(r) for r in second.collect()) == [("10.0.0.8", 10, 1), ("10.0.0.9", 120, 5)]
     assert {r["ip_source"]: r["attack_types"] for r in profiles.collect()}["10.0.0.9"] == ["brute force"]
     seqs = sorted(r["seq"] for r in spark.read.parquet(paths.manifest).select("seq").distinct().collect())
     assert seqs == [0, 1]
+
+
+def test_input_cut_by_topic_partition_changes_nothing(spark, data_root, tmp_path):
+    """One file per topic partition, one file per micro-batch: as if read at once."""
+    source = spark.read.parquet(f"{data_root}/sf0.001/log_messages.parquet")
+    whole, cut = str(tmp_path / "whole"), str(tmp_path / "cut")
+    source.coalesce(1).write.parquet(whole)
+    for number in sorted((r[0] for r in source.select("partition").distinct().collect()), reverse=True):
+        source.filter(F.col("partition") == number).coalesce(1).write.mode("append").parquet(cut)
+    ids = source.select("partition", "offset").distinct().count()
+    found = []
+    for folder in (whole, cut):
+        out = str(tmp_path / "out" / folder[-3:])
+        deduped = jobs.dedup_stream(_stream(spark, folder)).writeStream.format("parquet").option("path", out)
+        deduped.option("checkpointLocation", f"{out}-state").trigger(availableNow=True).start().awaitTermination()
+        assert spark.read.parquet(out).count() == ids
+        alerts = []
+        for number, run in enumerate((jobs.run_batch_scoped_job, jobs.run_event_time_job)):
+            paths = jobs.JobPaths(f"{out}-job{number}")
+            run(spark, _stream(spark, folder), paths, drain=True, topic_partitions=64)
+            alerts.append(sorted(r["alert_id"] for r in _alerts(spark, paths).collect()))
+            assert len(set(alerts[-1])) == len(alerts[-1]) > 0
+        found.append(alerts)
+    assert found[0] == found[1]
+
+
+def test_one_arrival_batch_in_two_files_gives_one_alert(spark, tmp_path):
+    folder = str(tmp_path / "split")
+    _land(spark, folder, _blocked(5, 10), 1, 0)
+    _land(spark, folder, _blocked(5, 11), 1, 100)
+    paths = jobs.JobPaths(str(tmp_path / "split_job"))
+    jobs.run_batch_scoped_job(spark, _stream(spark, folder), paths, drain=True)
+    assert [r["attack_type"] for r in _alerts(spark, paths).collect()] == ["brute force"]
+
+
+def test_live_job_closes_windows_and_keeps_sources_current(spark, tmp_path):
+    folder = str(tmp_path / "live")
+    paths = jobs.JobPaths(str(tmp_path / "live_job"))
+    stored = (
+        spark.createDataFrame([("10.0.0.9", 100, 3)], COUNTERS_SCHEMA),
+        spark.createDataFrame([], PROFILES_SCHEMA),
+    )
+    _land(spark, folder, _blocked(3, 10, source_ip="10.0.0.9"), 1, 0)
+    live = jobs.run_event_time_job(
+        spark, _stream(spark, folder), paths, processing_time="1 second", partitions=2, stored=stored
+    )
+    live.processAllAvailable()
+    live.stop()
+    assert spark.read.parquet(paths.windows).count() == 0
+    _land(spark, folder, _blocked(3, 20, source_ip="10.0.0.9"), 1, 100)
+    _land(spark, folder, [record(at(3 * 3600))], 1, 200)
+    live = jobs.run_event_time_job(spark, _stream(spark, folder), paths, processing_time="1 second", stored=stored)
+    live.processAllAvailable()
+    live.stop()
+    # The last message's arrival shows that the burst's window is over.
+    assert [r["amount"] for r in spark.read.parquet(paths.windows).collect()] == [6]
+    counters, _ = jobs.finish_sources(spark, paths, *stored)
+    assert [tuple(r) for r in counters.collect()] == [("10.0.0.9", 110, 4)]
