@@ -9,6 +9,7 @@ same anchor can be compared in one place.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -103,36 +104,83 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
 
 
 def later_copies(keyed: DataFrame) -> DataFrame:
-    """(node, text_key) of documents whose whole text is also in an earlier one."""
+    """(node, copied): text_keys of a document whose whole text is also in an earlier one."""
     digests = keyed.select("node", "text_key", F.md5("text").alias("digest"))
     first = digests.groupBy("digest").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first != last")
-    return digests.join(first, "digest").filter("node != first").select("node", "text_key").distinct()
+    return digests.join(first, "digest").filter("node != first").groupBy("node").agg(F.collect_set("text_key").alias("copied"))
 
 
-def repeated_anchors(keyed: DataFrame, window: Window) -> DataFrame:
-    """(node, text_key, anchors): anchors of a document that also occur elsewhere.
+def stored_by_node(rows: DataFrame, buckets: int, job: str) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder in buckets of ``node``.
 
-    Copies of a text count as one text.
+    Joins on ``node`` then read them where they are, without another shuffle of the texts.
+    ``rows`` should be partitioned like that already, or every task writes to every bucket.
+    """
+    spark = rows.sparkSession
+    name = f"{job}_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(buckets, "node").option("compression", "zstd")
+    writer.option("path", fresh_dir(spark, job)).saveAsTable(name)
+    stored = spark.table(name)
+    # The table is external: its name leaves the catalog, its files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def repeated_anchors(texts: DataFrame, window: Window) -> DataFrame:
+    """(node, anchors): anchors of a document that are at more than one place in ``texts``.
+
+    Anchors that repeat inside a batch of texts are known at once, and each batch sends an
+    anchor only once to be compared with other batches. However many documents share a passage,
+    its anchors come together in as many rows as there are batches.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             values, _, _, firsts, _ = window.units(batch.column("text"))
             text, anchor, again = Anchors(values, firsts, window).used()
-            rows = pa.array(text, pa.int64())
-            columns = [batch.column(name).take(rows) for name in ("node", "text_key")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(anchor), pa.array(again)], names=["node", "text_key", "anchor", "again"]
+            order = np.argsort(anchor, kind="stable")
+            text, anchor, again = text[order], anchor[order], again[order]
+            node = batch.column("node").to_numpy()[text]
+            opens = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
+            sizes = np.diff(np.append(opens, len(anchor)))
+            known = np.repeat((sizes > 1) | again[opens], sizes)
+            yield _anchor_rows(
+                np.append(anchor[opens], anchor[known]),
+                np.append(node[opens], node[known]),
+                np.arange(len(opens) + known.sum()) >= len(opens),
             )
 
-    found = keyed.mapInArrow(mark, "node long, text_key long, anchor long, again boolean")
-    shared = (
-        found.groupBy("anchor")
-        .agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"), F.max("again").alias("again"))
-        .filter("low != high or again")
-        .select("anchor")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last row waits for the one after it.
+        held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            anchor, node, known = (np.append(*both) for both in zip(held, columns, strict=True))
+            equal = anchor[1:] == anchor[:-1]
+            known[1:] |= equal
+            known[:-1] |= equal
+            held = anchor[-1:], node[-1:], known[-1:]
+            sure = np.flatnonzero(known[:-1])
+            yield _anchor_rows(anchor[sure], node[sure], known[sure])
+        yield _anchor_rows(*(column[held[2]] for column in held))
+
+    place = F.when(F.col("known"), F.xxhash64("anchor", "node")).otherwise(F.col("anchor"))
+    return (
+        texts.select("node", "text")
+        .mapInArrow(mark, _ANCHORS)
+        .repartition(place)
+        .sortWithinPartitions("anchor")
+        .mapInArrow(compare, _ANCHORS)
+        .groupBy("node")
+        .agg(F.collect_set("anchor").alias("anchors"))
     )
-    return found.join(shared, "anchor").groupBy("node", "text_key").agg(F.collect_set("anchor").alias("anchors"))
+
+
+_ANCHORS = "anchor long, node long, known boolean"
+
+
+def _anchor_rows(anchor: np.ndarray, node: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(node), pa.array(known)], names=["anchor", "node", "known"])
 
 
 Finish = Callable[[str, np.ndarray], tuple]
@@ -147,41 +195,17 @@ def remove_repeats(docs: DataFrame, window: Window, find: FindRepeats, finish: F
 
     ``find`` gets the stretches that may repeat (_STRETCHES), all with the same anchor together
     and in order of document and place, and returns SPANS. ``finish`` turns a text and its
-    removed spans, sorted and apart, into the result ``columns`` that follow doc_id. Texts that
-    cannot hold a repeat are finished at once; only the others are kept, in the shared
-    checkpoint folder, until their spans are known.
+    removed spans, sorted and apart, into the result ``columns`` that follow doc_id. Copies of an
+    earlier text are removed as a whole and not searched.
     """
-    spark = docs.sparkSession
     keyed = keyed_documents(docs)
-    key = ["node", "text_key"]
-    anchors = repeated_anchors(keyed, window).withColumn("copy", F.lit(False))
-    copies = later_copies(keyed).select(*key, F.lit(None).cast("array<long>").alias("anchors"), F.lit(True).alias("copy"))
-    marks = anchors.union(copies).groupBy(*key).agg(F.max("copy").alias("copy"), F.first("anchors", True).alias("anchors"))
-    names = [part.split()[0] for part in columns.split(", ")]
+    copy = F.coalesce(F.array_contains("copied", F.col("text_key")), F.lit(False))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = keyed.repartition(buckets, "node").join(later_copies(keyed), "node", "left")
+    texts = stored_by_node(marked.select("doc_id", "node", "text_key", "text", copy.alias("copy")), buckets, "repeat_texts")
+    names = ["doc_id", *[part.split()[0] for part in columns.split(", ")]]
     result_type = f"doc_id long, {columns}"
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            rows = batch.to_pylist()
-            for row in rows:
-                waits = row["anchors"] is not None and not row["copy"]
-                row["waits"], row["done"] = waits, None
-                if not waits:
-                    everything = [[0, np.iinfo(np.int64).max]] if row["copy"] else []
-                    done = finish(row["text"], np.array(everything, np.int64).reshape(-1, 2))
-                    row["done"], row["text"], row["anchors"] = dict(zip(names, done, strict=True)), None, None
-            yield pa.RecordBatch.from_pylist(rows, schema=settled_schema)
-
-    fields = ", ".join(part.replace(" ", ": ") for part in columns.split(", "))
-    settled_type = (
-        "doc_id long, node long, text_key long, text string, anchors array<long>, waits boolean, "
-        f"done struct<{fields}>"
-    )
-    settled_schema, result_schema = (to_arrow_schema(StructType.fromDDL(t)) for t in (settled_type, result_type))
-    path = fresh_dir(spark, "repeat_candidates")
-    keyed.join(marks, key, "left").mapInArrow(settle, settled_type).write.partitionBy("waits").parquet(path)
-    settled = spark.read.schema(settled_type).parquet(path)
-    waiting = settled.filter("waits")
+    result_schema = to_arrow_schema(StructType.fromDDL(result_type))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1 << 20):
@@ -200,33 +224,37 @@ def remove_repeats(docs: DataFrame, window: Window, find: FindRepeats, finish: F
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(anchor, pa.int64()),
-                    *[batch.column(name).take(rows) for name in key],
+                    *[batch.column(name).take(rows) for name in ("node", "text_key")],
                     pa.array(start - firsts[text], pa.int64()),
                     pa.array(count, pa.int64()),
                     pa.array(pieces, pa.binary()),
                 ],
-                names=["anchor", *key, "start", "count", "piece"],
+                names=["anchor", "node", "text_key", "start", "count", "piece"],
             )
 
-    stretches = waiting.select(*key, "text", "anchors").mapInArrow(cut, _STRETCHES)
+    searched = texts.filter("not copy")
+    stretches = searched.join(repeated_anchors(searched, window), "node").select("node", "text_key", "text", "anchors")
     spans = (
-        stretches.repartition("anchor")
-        .sortWithinPartitions("anchor", "node", "text_key", "start")
+        stretches.mapInArrow(cut, _STRETCHES)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor", "node", "start", "text_key")
         .mapInArrow(find, SPANS)
-        .groupBy(*key)
-        .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+        .groupBy("node")
+        .agg(*[F.collect_list(name).alias(f"{name}s") for name in ("text_key", "start", "end")])
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = []
             for row in batch.to_pylist():
-                done = finish(row["text"], merged(np.array([row["starts"] or [], row["ends"] or []], np.int64).T))
-                rows.append({"doc_id": row["doc_id"], **dict(zip(names, done, strict=True))})
+                removed = np.array([row["text_keys"] or [], row["starts"] or [], row["ends"] or []], np.int64).T
+                removed = merged(removed[removed[:, 0] == row["text_key"], 1:])
+                if row["copy"]:
+                    removed = np.array([[0, np.iinfo(np.int64).max]])
+                rows.append(dict(zip(names, (row["doc_id"], *finish(row["text"], removed)), strict=True)))
             yield pa.RecordBatch.from_pylist(rows, schema=result_schema)
 
-    removed = waiting.join(spans, key, "left").select("doc_id", "text", "starts", "ends").mapInArrow(remove, result_type)
-    return settled.filter("not waits").select("doc_id", "done.*").union(removed)
+    return texts.join(spans, "node", "left").drop("node").mapInArrow(remove, result_type)
 
 
 def merged(spans: np.ndarray) -> np.ndarray:

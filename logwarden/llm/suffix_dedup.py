@@ -33,37 +33,24 @@ def _find_in(length: int):
             # An anchor with more stretches than one batch brings along the distinct ones so far.
             known, *places = seen if goes_on else ([], seen[1][:0], seen[2][:0])
             pieces = known + group.column("piece").to_pylist()
-            sizes = np.array([len(piece) for piece in pieces])
-            text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
-            parts = np.cumsum(sizes + 1) - 1
-            text[parts] = 0
-            order, common = sorted_suffixes(text, length)
-            # Classes of equal strings: neighbours that share the whole length.
-            joined = common >= length
-            member = joined | np.append(joined[1:], False)
-            suffix, cls = order[member], np.cumsum(~joined)[member]
-            piece = np.searchsorted(parts, suffix, "left")
-            start = suffix - (parts[piece] - sizes[piece])
-            node = np.concatenate([places[0], group.column("node").to_numpy()])[piece]
-            start += np.concatenate([places[1], group.column("start").to_numpy()])[piece]
-            by_place = np.lexsort((start, node, cls))
-            cls, piece, node, start, suffix = (a[by_place] for a in (cls, piece, node, start, suffix))
-            opens = np.flatnonzero(np.append(True, cls[1:] != cls[:-1])[: len(cls)])
-            first = np.repeat(opens, np.diff(np.append(opens, len(cls))))
-            later = ((node != node[first]) | (start != start[first])) & (piece >= len(known))
-            row, low = piece[later] - len(known), start[later]
-            turn = np.lexsort((low, row))
-            row, low = row[turn], low[turn]
-            # Strings that start one after the other are one span.
-            cuts = np.append(True, (np.diff(low) != 1) | (np.diff(row) != 0))[: len(low)]
-            last = np.append(cuts[1:], True)[: len(low)]
-            rows = pa.array(row[cuts], pa.int64())
+            node = np.concatenate([places[0], group.column("node").to_numpy()])
+            start = np.concatenate([places[1], group.column("start").to_numpy()])
+            # A stretch that came before as a whole goes as a whole; different ones are sorted.
+            earliest: dict[bytes, int] = {}
+            first = np.array([earliest.setdefault(piece, n) for n, piece in enumerate(pieces)])
+            copies = np.flatnonzero((node != node[first]) | (start != start[first]))
+            different = _that_may_share(group, pieces, first, len(known), length)
+            row, low, high = _repeats_among([pieces[n] for n in different], node[different], start[different], length)
+            row = different[row]
+            fresh = row >= len(known)
+            sizes = np.array([len(pieces[n]) for n in copies], np.int64)
+            rows = pa.array(np.append(copies, row[fresh]) - len(known), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     group.column("node").take(rows),
                     group.column("text_key").take(rows),
-                    pa.array(low[cuts], pa.int64()),
-                    pa.array(low[last] + length, pa.int64()),
+                    pa.array(np.append(start[copies], low[fresh])),
+                    pa.array(np.append(start[copies] + sizes, high[fresh])),
                 ],
                 names=["node", "text_key", "start", "end"],
             )
@@ -72,6 +59,60 @@ def _find_in(length: int):
     return find
 
 
+def _that_may_share(group: pa.RecordBatch, pieces: list[bytes], first: np.ndarray, known: int, length: int) -> np.ndarray:
+    """Places of the distinct stretches that can hold a string twice or share one with another.
+
+    Only stretches with the same anchor share strings. One that is alone with its anchor is left
+    out, unless it may repeat itself: then the middle that all its strings have in common is in
+    it twice.
+    """
+    anchor = group.column("anchor").to_numpy()
+    anchor = np.append(np.repeat(anchor[:1], known), anchor)
+    distinct = np.flatnonzero(first == np.arange(len(first)))
+    opens = np.flatnonzero(np.append(True, np.diff(anchor[distinct]) != 0))
+    sizes = np.diff(np.append(opens, len(distinct)))
+    wanted = np.repeat(sizes > 1, sizes)
+    for n in opens[sizes == 1].tolist():
+        piece = pieces[distinct[n]]
+        strings = len(piece) - length + 1
+        middle = piece[strings - 1 : length]
+        wanted[n] = not middle or piece.find(middle) != piece.rfind(middle)
+    return distinct[wanted]
+
+
+def _repeats_among(pieces: list[bytes], node: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(piece, start, end) of the spans of strings that are also at an earlier place.
+
+    Piece i begins at byte ``start[i]`` of document ``node[i]``; spans are counted like that too.
+    """
+    if not pieces:
+        return (np.zeros(0, np.int64),) * 3
+    sizes = np.array([len(piece) for piece in pieces])
+    text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
+    parts = np.cumsum(sizes + 1) - 1
+    text[parts] = 0
+    order, common = sorted_suffixes(text, length)
+    # Classes of equal strings: neighbours that share the whole length.
+    joined = common >= length
+    member = joined | np.append(joined[1:], False)
+    suffix, cls = order[member], np.cumsum(~joined)[member]
+    piece = np.searchsorted(parts, suffix, "left")
+    at = suffix - (parts[piece] - sizes[piece]) + start[piece]
+    node = node[piece]
+    by_place = np.lexsort((at, node, cls))
+    cls, piece, node, at = (a[by_place] for a in (cls, piece, node, at))
+    opens = np.flatnonzero(np.append(True, cls[1:] != cls[:-1])[: len(cls)])
+    first = np.repeat(opens, np.diff(np.append(opens, len(cls))))
+    later = (node != node[first]) | (at != at[first])
+    piece, at = piece[later], at[later]
+    turn = np.lexsort((at, piece))
+    piece, at = piece[turn], at[turn]
+    # Strings that start one after the other are one span.
+    cuts = np.append(True, (np.diff(at) != 1) | (np.diff(piece) != 0))[: len(at)]
+    last = np.append(cuts[1:], True)[: len(at)]
+    return piece[cuts], at[cuts], at[last] + length
+
+
 def _pieces_of_last_anchor(group: pa.RecordBatch, known: list[bytes], places: list[np.ndarray]):
     """Distinct stretches with the batch's last anchor, each with its earliest place."""
     anchor = group.column("anchor").to_numpy()
