@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .boosting import BoostedTrees
-from .common import read_documents
+from .common import read_documents, unit_interval
 
 KINDS = ("email", "ip", "card", "phone")
 #: Texts with digits or addresses that training may read.
@@ -217,13 +217,16 @@ def _listed(spans: list[Span]) -> str:
 
 
 def train_personal_data(docs: DataFrame, rows: int = TRAINING_TEXTS) -> PersonalDataModel:
-    """A model trained on at most ``rows`` texts with an address or a longer number.
+    """A model trained on at most ``rows`` distinct texts with an address or a longer number.
 
-    The texts with the lowest hashes are taken, so every run trains on the same ones.
+    Texts whose hashes fall below a bound are taken, so every run trains on the same ones. The
+    bound follows from the number of such texts: no task sends more than its share to the driver.
     """
-    useful = docs.filter(F.col("text").rlike(r"@|[0-9]\.[0-9]|\+[0-9]|[0-9]{7}")).select("text").distinct()
-    sample = useful.orderBy(F.xxhash64("text"), "text").limit(rows)
-    return PersonalDataModel().fit([r.text for r in sample.collect()])
+    useful = docs.filter(F.col("text").rlike(r"@|[0-9]\.[0-9]|\+[0-9]|[0-9]{7}")).select("text", F.xxhash64("text").alias("key"))
+    total = useful.select("key").distinct().count()
+    sample = useful.filter(unit_interval(F.col("key")) < rows / max(total, 1)).dropDuplicates(["key"])
+    chosen = sorted((r.key, r.text) for r in sample.collect())
+    return PersonalDataModel().fit([text for _, text in chosen[:rows]])
 
 
 def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
