@@ -29,9 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..config import BRUTE_FORCE_TYPE, DEFAULT_CONFIG, VOLUME_TYPE, DetectionConfig
 from ..functions.parsing import (
-    LONG_MAX,
-    LONG_MIN,
     bytes_to_long,
+    capped_long_sum,
     decode_utf8,
     parse_log_json,
     parse_time_strict,
@@ -206,10 +205,9 @@ def window_partials(log: DataFrame, config: DetectionConfig, closes: Column) ->
 def window_alerts(partials: DataFrame, config: DetectionConfig) -> DataFrame:
     """Alerts of windows whose partial totals reach the detector's threshold together."""
     brute = F.col("detector") == "brute_force"
-    total = F.greatest(F.least(F.sum("amount"), F.lit(LONG_MAX)), F.lit(LONG_MIN)).cast("long")
     return (
         partials.groupBy("detector", "source_ip", "dest_ip", "window_start", "batch_id")
-        .agg(total.alias("amount"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .agg(capped_long_sum(F.col("amount")).alias("amount"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
         .filter(F.col("amount") >= F.when(brute, config.brute_force_threshold).otherwise(config.volume_threshold))
         .select(
             "detector",
