@@ -38,6 +38,7 @@ QUERIES: dict[str, Query] = {
     "bounded_head": detection.bounded_head,
     "signature_rule_hits": detection.signature_rule_hits,
     "signature_rule_daily_hits": detection.signature_rule_daily_hits,
+    "rule_precision_by_label": detection.rule_precision_by_label,
     "watch_rule_validate": detection.watch_rule_validate,
     "watch_rule_alerts": detection.watch_rule_alerts,
     # Scores, alert log and per-source tables.
@@ -85,6 +86,7 @@ QUERIES: dict[str, Query] = {
     "strict_detection_job": streams.strict_detection_job,
     "stream_resume": streams.stream_resume,
     "event_time_detection_job": streams.event_time_detection_job,
+    "live_source_tables_job": streams.live_source_tables_job,
     "alert_log_sink": streams.alert_log_sink,
     "batch_detection_backfill": streams.batch_detection_backfill,
     # Models.

@@ -35,7 +35,7 @@ def record_features(log: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(b, F.lit(0)), F.lit(0)).cast("double")).alias("log_bytes"),
         (F.coalesce(b, F.lit(0)) < 0).cast("double").alias("negative_bytes"),
         b.isNull().cast("double").alias("unreadable_bytes"),
-        F.hour(F.col("timestamp")).cast("double").alias("hour"),
+        (F.floor(F.unix_seconds("timestamp") / 3600) % 24).cast("double").alias("hour"),
         *[family_matches(f).cast("double").alias(f"sig_{f.name}") for f in SIGNATURE_FAMILIES],
     ]
     return log.select("*", *cols)
@@ -106,7 +106,7 @@ def tune_multipliers(
     """Per-class probability multipliers that maximise macro recall on ``validation``.
 
     Only settings whose accuracy stays at least ``margin`` above always predicting the
-    most frequent label qualify. Every grid point is scored in one distributed pass: each
+    most frequent label qualify; if none does, all multipliers are 1. Every grid point is scored in one distributed pass: each
     validation row carries an array with its prediction under every point of the fixed
     grid, which is exploded and counted; only one summary row per grid point and class
     reaches the driver.
@@ -139,7 +139,7 @@ def tune_multipliers(
         d["hit"] += r["hit"]
         d["recalls"].append(r["hit"] / r["n"])
         d["by_y"][r["y"]] = r["n"]
-    best, best_recall = points[0], -1.0
+    best, best_recall = (1.0,) * len(labels), -1.0
     for k, d in sorted(stats.items()):
         baseline = max(d["by_y"].values()) / d["n"]
         if d["hit"] / d["n"] >= baseline + margin:

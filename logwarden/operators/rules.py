@@ -9,15 +9,15 @@ of pairing every record with every rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ..config import SEVERITY_POINTS
 
 RULE_FIELDS = ("user_agent", "request_path")
 
-# Largest rule table turned into literal expressions; beyond it the rules are not config.
-MAX_RULES = 5000
+# Rules searched in one scan of the log; a longer rule table takes more scans.
+RULES_PER_SCAN = 500
 
 
 def validate_rules(rules: DataFrame) -> DataFrame:
@@ -49,17 +49,21 @@ def validate_rules(rules: DataFrame) -> DataFrame:
 def rule_alerts(log: DataFrame, validated: DataFrame) -> DataFrame:
     """One alert per (record, accepted rule) match, with the rule's type, severity and points.
 
-    The accepted rules are read to the driver to become literal expressions; their number
-    is checked against ``MAX_RULES`` first.
+    The accepted rules are read to the driver to become literal expressions.
     """
     accepted = validated.filter(F.col("status") == "accepted").select(
         "rule_id", "field", "pattern", "ignore_case", "alert_type", "severity"
     )
-    rules = accepted.limit(MAX_RULES + 1).collect()
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} accepted rules; split the rule set")
+    rules = sorted(accepted.collect(), key=lambda r: r["rule_id"])
+    found = _alerts_of(log, rules[:RULES_PER_SCAN])
+    for start in range(RULES_PER_SCAN, len(rules), RULES_PER_SCAN):
+        found = found.unionByName(_alerts_of(log, rules[start : start + RULES_PER_SCAN]))
+    return found
+
+
+def _alerts_of(log: DataFrame, rules: list[Row]) -> DataFrame:
     hits = []
-    for r in sorted(rules, key=lambda r: r["rule_id"]):
+    for r in rules:
         pattern = ("(?i)" if r["ignore_case"] else "") + r["pattern"]
         matches = F.coalesce(F.col(r["field"]).rlike(pattern), F.lit(False))
         hits.append(

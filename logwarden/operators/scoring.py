@@ -44,11 +44,11 @@ def unknown_severities(alerts: DataFrame, severity_col: str = "severity",
 
 def validate_severities(alerts: DataFrame, severity_col: str = "severity",
                         weights: Mapping[str, int] = SEVERITY_POINTS) -> None:
-    """Raises if any row has a severity without a weight, instead of scoring it silently."""
-    bad = unknown_severities(alerts, severity_col, weights).limit(20).collect()
-    if bad:
-        listed = ", ".join(f"{r['severity']!r} ({r['rows']} rows)" for r in bad)
-        raise ValueError(f"severities without points: {listed}")
+    """Raises if any row has a severity without a weight; ``unknown_severities`` lists them."""
+    found = unknown_severities(alerts, severity_col, weights)
+    kinds, rows, example = found.agg(F.count(F.lit(1)), F.sum("rows"), F.max_by("severity", "rows")).first()
+    if kinds:
+        raise ValueError(f"severities without points: {kinds} in {rows} rows, most often {example!r}")
 
 
 def alert_records(

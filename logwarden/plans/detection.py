@@ -169,6 +169,33 @@ def signature_rule_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_precision_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Built-in signature rules by the share of their hits that analysts labelled as attacks.
+
+    Hits without a label count as not flagged. Rules without hits are listed with neither
+    precision nor rank; equal precisions share a rank.
+    """
+    log = Tables(spark, data_dir).tolerant()
+    rules = [(family, no, pattern) for family in SIGNATURE_FAMILIES for no, pattern in enumerate(family.rules, start=1)]
+    flagged = F.coalesce(F.col("threat_label").isin("malicious", "suspicious"), F.lit(False))
+    matched = log.select(
+        flagged.alias("flagged"),
+        F.col("threat_label").isNull().alias("unlabelled"),
+        F.explode(F.array(*[F.when(rule_matches(f.field, pattern), n) for n, (f, _, pattern) in enumerate(rules)])).alias("rule"),
+    )
+    counts = matched.filter("rule is not null").groupBy("rule").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("flagged").alias("flagged"), F.count_if("unlabelled").alias("unlabelled")
+    )
+    every = spark.createDataFrame([(n, f.name, no) for n, (f, no, _) in enumerate(rules)], "rule int, family string, rule_no int")
+    found = every.join(F.broadcast(counts), "rule", "left").fillna(0, ["records", "flagged", "unlabelled"])
+    precision = F.when(F.col("records") > 0, F.col("flagged") / F.col("records"))
+    rank = F.rank().over(Window.orderBy(F.col("precision").desc_nulls_last()))
+    return found.withColumn("precision", precision).select(
+        "family", "rule_no", "records", "flagged", "unlabelled", "precision",
+        F.when(F.col("precision").isNotNull(), rank).alias("rank"),
+    )
+
+
 def watch_rule_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operator-supplied rules split into accepted and rejected, with the reason."""
     return validate_rules(Tables(spark, data_dir).watch_rules()).select("rule_id", "status", "reason")

@@ -12,6 +12,10 @@ from ..session import checkpointed
 from .tables import Tables
 
 
+#: Partitions of the classifier's training rows, whatever the cluster.
+TRAINING_PARTITIONS = 64
+
+
 def attack_campaign_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brute-force sources linked by hitting the same host in the same UTC hour, as campaigns.
 
@@ -33,19 +37,21 @@ def attack_campaign_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def threat_label_classifier(spark: SparkSession, data_dir: str, holdout_every: int = 5) -> DataFrame:
     """Predicted analyst labels for held-out records (offset divisible by ``holdout_every``).
 
-    A class-weighted multinomial logistic regression is fitted on most of the other
-    labelled records; the rest of them (a fixed slice of offsets) tunes per-class
-    multipliers on the predicted probabilities for the best macro recall at an accuracy
-    above the majority baseline. Fit and tuning are deterministic, so the same training
-    data gives the same predictions.
+    A class-weighted random forest is fitted on most of the other labelled records; a
+    quarter of them tunes per-class multipliers on the predicted probabilities for the best
+    macro recall at an accuracy above the majority baseline. The forest draws its samples per
+    partition, so rows are put in a fixed number of partitions and in order first: the same
+    training data gives the same predictions on any number of cores.
     """
     log = Tables(spark, data_dir).tolerant().filter(F.col("threat_label").isin(*learning.LABELS))
     rows = checkpointed(learning.record_features(log))
-    slot = F.col("offset") % holdout_every
-    train = learning.with_class_weights(rows.filter(slot >= 2))
+    held_out = F.col("offset") % holdout_every == 0
+    tuning = F.floor(F.col("offset") / holdout_every) % 4 == 0
+    train = learning.with_class_weights(rows.filter(~held_out & ~tuning))
+    train = train.repartition(TRAINING_PARTITIONS, "partition", "offset").sortWithinPartitions("partition", "offset")
     model = learning.label_classifier().fit(train)
-    multipliers = learning.tune_multipliers(model, rows.filter(slot == 1))
-    scored = learning.predict_labels(model, rows.filter(slot == 0), multipliers)
+    multipliers = learning.tune_multipliers(model, rows.filter(~held_out & tuning))
+    scored = learning.predict_labels(model, rows.filter(held_out), multipliers)
     return scored.select("partition", "offset", "threat_label", "predicted")
 
 

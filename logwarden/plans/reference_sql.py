@@ -660,6 +660,32 @@ def _rule_daily_hits_sql() -> str:
 
 SIGNATURE_RULE_DAILY_HITS_SQL = _rule_daily_hits_sql()
 
+
+def _rule_precision_sql() -> str:
+    from ..config import SIGNATURE_FAMILIES
+
+    parts = []
+    for fam in SIGNATURE_FAMILIES:
+        for no, pattern in enumerate(fam.rules, start=1):
+            rx = pattern.replace("'", "''")
+            parts.append(
+                f"SELECT '{fam.name}' AS family, {no} AS rule_no, count(*) AS records, "
+                f"count(*) FILTER (WHERE threat_label IN ('malicious', 'suspicious')) AS flagged, "
+                f"count(*) FILTER (WHERE threat_label IS NULL) AS unlabelled FROM log "
+                f"WHERE coalesce(regexp_matches({fam.field}, '{rx}'), false)"
+            )
+    return (
+        f"WITH {TOLERANT_LOG_CTE},\nhits AS (\n" + "\nUNION ALL\n".join(parts) + """
+),
+shares AS (SELECT *, CASE WHEN records > 0 THEN flagged / records END AS precision FROM hits)
+SELECT family, rule_no, records, flagged, unlabelled, precision,
+       CASE WHEN precision IS NOT NULL THEN rank() OVER (ORDER BY precision DESC NULLS LAST) END AS rank
+FROM shares"""
+    )
+
+
+RULE_PRECISION_BY_LABEL_SQL = _rule_precision_sql()
+
 _PER_SOURCE_ALERT_CTES = NEW_ATTACKER_SOURCES_SQL.split(
     "\nSELECT source_ip AS ip_source, min(first_seen) AS first_seen"
 )[0]
@@ -739,6 +765,7 @@ def all_reference_sql() -> dict[str, str]:
         "source_attack_sessions": SOURCE_ATTACK_SESSIONS_SQL,
         "signature_rule_hits": SIGNATURE_RULE_HITS_SQL,
         "signature_rule_daily_hits": SIGNATURE_RULE_DAILY_HITS_SQL,
+        "rule_precision_by_label": RULE_PRECISION_BY_LABEL_SQL,
         "returning_attacker_sources": RETURNING_ATTACKER_SOURCES_SQL,
         "event_time_detection_job": EVENT_TIME_DETECTION_JOB_SQL,
         "batch_detection_backfill": BATCH_DETECTION_BACKFILL_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,12 @@ def severity_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points of each stored alert's severity; unknown severities get NULL points.
-
-    ``unknown_severities`` over the same table is the validation report that lists them.
-    """
+    """Points of each stored alert's severity; unknown severities get NULL points and a warning."""
     log = Tables(spark, data_dir).alert_log()
+    try:
+        scoring.validate_severities(log)
+    except ValueError as unknown:
+        warnings.warn(str(unknown), stacklevel=2)
     return scoring.severity_score(log).select("alert_id", "severity", "points")
 
 

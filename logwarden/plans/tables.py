@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import ALERT_LOG_SCHEMA, COUNTERS_SCHEMA, PROFILES_SCHEMA
-from ..session import checkpointed, table_path
+from ..session import fresh_dir, table_path
 from ..sources.csv_logs import read_log_lines
 from ..sources.messages import read_messages, tolerant_log
 
+#: What the detectors read of a log record.
+DETECTION_COLUMNS = (
+    "partition", "offset", "timestamp", "source_ip", "dest_ip", "protocol", "action",
+    "bytes_transferred", "user_agent", "request_path",
+)
+
 
 class Tables:
     """The landed topic, raw CSV lines and stored result tables under ``data_dir``."""
@@ -27,10 +33,15 @@ class Tables:
         return tolerant_log(self.messages(), with_broker_time)
 
     def shared_tolerant(self, with_broker_time: bool = False) -> DataFrame:
-        """The tolerant log written once to the checkpoint folder, for plans that read it
-        several times (the three detectors of a union): the topic is scanned and parsed
-        once, and the lineage of everything downstream starts at the written table."""
-        return checkpointed(self.tolerant(with_broker_time))
+        """The detectors' columns of the tolerant log, written once to the checkpoint folder.
+
+        For plans that read the log several times (the three detectors of a union): the topic
+        is scanned and parsed once, and each reader scans only the Parquet columns it uses.
+        """
+        path = fresh_dir(self.spark, "cleaned_log")
+        columns = [*DETECTION_COLUMNS, *(["broker_time"] if with_broker_time else [])]
+        self.tolerant(with_broker_time).select(*columns).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def log_lines(self) -> DataFrame:
         return read_log_lines(self.spark, self.path("log_lines"))

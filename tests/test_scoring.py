@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from logwarden.functions.identity import stable_id
 from logwarden.operators import detect, scoring
 from logwarden.schemas import COUNTERS_SCHEMA, PROFILES_SCHEMA
 from logwarden.sources.messages import tolerant_log
@@ -58,3 +60,15 @@ def test_unknown_severity_is_reported_not_scored(spark):
     assert points == {"1": 10, "2": None}
     with pytest.raises(ValueError, match="Low"):
         scoring.validate_severities(log)
+
+
+def test_alert_ids_do_not_depend_on_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    ids = set()
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            ids.add(spark.range(1).select(stable_id(F.timestamp_micros(F.lit(1_772_409_605_000_001)))).first()[0])
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", previous)
+    assert len(ids) == 1
