@@ -17,16 +17,17 @@ from ..operators import detect, scoring
 from ..schemas import ALERT_LOG_SCHEMA
 from ..session import checkpointed, fresh_dir
 from ..sources.messages import tolerant_log
-from ..sources.topic import landed_stream
+from ..sources.topic import landed_partitions, landed_stream
 from ..streaming import jobs, sinks
 from .tables import Tables
 
+LANDED_FILES = "log_messages*.parquet"
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type")
 
 
 def _landed(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The stored topic as a stream: its files in the data folder, picked up as they land."""
-    return landed_stream(spark, data_dir, "log_messages*.parquet", max_files)
+    return landed_stream(spark, data_dir, LANDED_FILES, max_files)
 
 
 def _cores(spark: SparkSession) -> int:
@@ -116,12 +117,16 @@ def stream_resume(spark: SparkSession, data_dir: str, seconds_before_stop: float
     """
     tables = Tables(spark, data_dir)
     paths = jobs.JobPaths(fresh_dir(spark, "resumed_job"))
+    topic_partitions = landed_partitions(spark, data_dir, LANDED_FILES)
     live = jobs.run_batch_scoped_job(
-        spark, _landed(spark, data_dir, 1), paths, processing_time=jobs.TRIGGER, partitions=_cores(spark)
+        spark, _landed(spark, data_dir, 1), paths, processing_time=jobs.TRIGGER, partitions=_cores(spark),
+        topic_partitions=topic_partitions,
     )
     live.awaitTermination(seconds_before_stop)
     live.stop()
-    jobs.run_batch_scoped_job(spark, _landed(spark, data_dir, 1), paths, drain=True)
+    jobs.run_batch_scoped_job(
+        spark, _landed(spark, data_dir, 1), paths, drain=True, topic_partitions=topic_partitions
+    )
     jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
     return _alert_log(spark, paths)
 

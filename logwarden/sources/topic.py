@@ -111,3 +111,9 @@ def landed_stream(
     if spread:
         stream = stream.repartition(spread, "partition", "offset")
     return stream
+
+
+def landed_partitions(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> int:
+    """How many topic partitions the landed message files in a folder hold."""
+    landed = spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob).parquet(folder)
+    return landed.select("partition").distinct().count()

@@ -277,8 +277,9 @@ class _Job:
             progress = self._read(self.paths.progress, _PROGRESS_SCHEMA).filter(so_far)
             reached = progress.groupBy("partition").agg(F.max("arrived").alias("arrived"))
             until, seen = reached.agg(F.min("arrived"), F.count(F.lit(1))).first()
-            if seen < (self.topic_partitions or 1):
-                return
+            # A partition not seen yet may still have records for any window.
+            if self.topic_partitions is None or seen < self.topic_partitions:
+                until = None
         before = self._read(self.paths.closed, _CLOSED_SCHEMA).filter(F.col("batch") < step)
         last = before.agg(F.max("until")).first()[0]
         if until is not None and (last is None or until > last):
@@ -317,6 +318,9 @@ class _Job:
     def run(self, messages: DataFrame, mode: str, processing_time: str | None, drain: bool,
             partitions: int | None) -> StreamingQuery | None:
         """Starts the job; returns the running query, or None once a bounded run is over."""
+        drains = drain and not processing_time
+        if self.topic_partitions is None and not drains:
+            raise ValueError("a job that does not drain needs topic_partitions to know when windows are over")
         sinks.prepare_source_tables(self.spark, self.paths.deltas, self.paths.manifest)
         for path, schema in (
             (self.paths.partials, _PARTIALS_SCHEMA), (self.paths.progress, _PROGRESS_SCHEMA),
@@ -332,7 +336,7 @@ class _Job:
         if processing_time:
             return query
         query.awaitTermination()
-        if drain:
+        if drains:
             self.drain()
         return None
 
@@ -357,7 +361,9 @@ def run_batch_scoped_job(
     otherwise it ends with the available input. ``drain`` then closes the windows still open:
     use it when the input is finished, as later records for them no longer count. ``stored``
     (counters, profiles) keeps the per-source tables current after every micro-batch.
-    ``topic_partitions`` makes windows wait until that many topic partitions have been seen.
+    ``topic_partitions`` is the number of topic partitions with messages (for landed files see
+    ``landed_partitions``): no window closes before that many have been seen. Without it windows
+    close only when the input is drained, so a job that does not drain must have it.
     ``partitions`` sets the shuffle and state partitions of the job's first run.
     """
     job = _Job(spark, paths, config, True, LATENESS_SECONDS, True, stored, topic_partitions)

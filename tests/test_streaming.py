@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from logwarden.plans import streams
 from logwarden.schemas import COUNTERS_SCHEMA, PROFILES_SCHEMA
 from logwarden.sources.topic import landed_stream
 from logwarden.streaming import jobs
@@ -174,17 +176,41 @@ def test_live_job_closes_windows_and_keeps_sources_current(spark, tmp_path):
     )
     _land(spark, folder, _blocked(3, 10, source_ip="10.0.0.9"), 1, 0)
     live = jobs.run_event_time_job(
-        spark, _stream(spark, folder), paths, processing_time="1 second", partitions=2, stored=stored
+        spark, _stream(spark, folder), paths, processing_time="1 second", partitions=2, stored=stored,
+        topic_partitions=1,
     )
     live.processAllAvailable()
     live.stop()
     assert spark.read.parquet(paths.windows).count() == 0
     _land(spark, folder, _blocked(3, 20, source_ip="10.0.0.9"), 1, 100)
     _land(spark, folder, [record(at(3 * 3600))], 1, 200)
-    live = jobs.run_event_time_job(spark, _stream(spark, folder), paths, processing_time="1 second", stored=stored)
+    live = jobs.run_event_time_job(
+        spark, _stream(spark, folder), paths, processing_time="1 second", stored=stored, topic_partitions=1
+    )
     live.processAllAvailable()
     live.stop()
     # The last message's arrival shows that the burst's window is over.
     assert [r["amount"] for r in spark.read.parquet(paths.windows).collect()] == [6]
     counters, _ = jobs.finish_sources(spark, paths, *stored)
     assert [tuple(r) for r in counters.collect()] == [("10.0.0.9", 110, 4)]
+
+
+def test_resumed_job_keeps_alerts_of_partitions_read_later(spark, tmp_path):
+    """One file per topic partition: the first one read is hours ahead of the burst in the other."""
+    ahead = messages(spark, [record(at(0)), record(at(4 * 3600))], partition=0)
+    burst = messages(spark, _blocked(5, 10, source_ip="10.0.0.9"), partition=1)
+    for name, rows in (
+        ("ip_counters", spark.createDataFrame([], COUNTERS_SCHEMA)),
+        ("ip_profiles", spark.createDataFrame([], PROFILES_SCHEMA)),
+        ("log_messages-0", ahead),
+        ("log_messages-1", burst),
+    ):
+        pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+    found = streams.stream_resume(spark, str(tmp_path)).collect()
+    assert [(r["ip_source"], r["attack_type"]) for r in found] == [("10.0.0.9", "brute force")]
+
+
+def test_job_that_does_not_drain_needs_the_number_of_partitions(spark, landing, tmp_path):
+    for run in (jobs.run_batch_scoped_job, jobs.run_event_time_job):
+        with pytest.raises(ValueError, match="topic_partitions"):
+            run(spark, _stream(spark, landing), jobs.JobPaths(str(tmp_path / "unknown")))
