@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels, group_links
-from ..session import fresh_dir
+from ..session import checkpointed, fresh_dir
 from .arrays import ALPHANUMERIC, LOWER, mixed, stretch_hashes, text_slices, utf8, word_hashes, words
-from .common import read_documents, sorted_groups
+from .common import join_lookup, read_documents, sorted_groups
 
 NGRAM = 5
 SIMILARITY = 0.8
@@ -79,9 +79,9 @@ def _set_keys(grams: np.ndarray, starts: np.ndarray) -> list[bytes]:
 
 
 def sign_documents(docs: DataFrame, similarity: float = SIMILARITY, size: int = NGRAM) -> DataFrame:
-    """(doc_id, set_key, bands): a digest of each document's n-gram set, and its band hashes.
+    """(doc_id, text_key, set_key, bands): digests of each text and its n-gram set, and its band hashes.
 
-    Both are NULL for texts without words.
+    The set's digest and the bands are NULL for texts without words.
     """
     bands, rows = choose_bands(similarity)
     rng = np.random.default_rng(11)
@@ -108,12 +108,16 @@ def sign_documents(docs: DataFrame, similarity: float = SIMILARITY, size: int =
                 for at, line in zip(full, value, strict=True):
                     hashed[at] = line
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(hashed, pa.list_(pa.int64()))],
-                names=["doc_id", "set_key", "bands"],
+                [
+                    *[batch.column(name) for name in ("doc_id", "text_key")],
+                    pa.array(keys, pa.binary()),
+                    pa.array(hashed, pa.list_(pa.int64())),
+                ],
+                names=["doc_id", "text_key", "set_key", "bands"],
             )
 
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return columns.mapInArrow(sign, "doc_id long, set_key binary, bands array<long>")
+    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    return columns.mapInArrow(sign, "doc_id long, text_key long, set_key binary, bands array<long>")
 
 
 def linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -154,8 +158,8 @@ def smallest_reachable(links: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _verify(candidates: DataFrame, docs: DataFrame, similarity: float, size: int) -> DataFrame:
     """(node, label, links) from candidate groups: partial link counts and spanning edges.
 
-    ``candidates`` has (node, set_key, group, blocks): the smallest doc_id of a text class, its
-    set, its group and the number of blocks the group is cut into.
+    ``candidates`` has (node, leader, set_key, group, blocks): the number of a text class, its
+    smallest doc_id, its set, its group and the number of blocks the group is cut into.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +174,8 @@ def _verify(candidates: DataFrame, docs: DataFrame, similarity: float, size: int
             sets = pa.array([grams[cuts[at] : cuts[at + 1]].tobytes() for at in keep], pa.binary())
             yield pa.RecordBatch.from_arrays([*columns, sets], names=["node", "group", "blocks", "grams"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    sets = candidates.join(texts, "node").mapInArrow(fetch, "node long, group long, blocks int, grams binary")
+    texts = docs.select(F.col("doc_id").cast("long").alias("leader"), "text")
+    sets = candidates.join(texts, "leader").mapInArrow(fetch, "node long, group long, blocks int, grams binary")
     # A class goes to one task for every block of its group, its own included.
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     tasks = sets.withColumn("own", own).select(
@@ -212,47 +216,67 @@ def _verify(candidates: DataFrame, docs: DataFrame, similarity: float, size: int
     )
 
 
-def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NGRAM) -> DataFrame:
-    """(doc_id, class_id, n_links) for every row of ``docs``.
+def _classified(docs: DataFrame, similarity: float, size: int) -> DataFrame:
+    """(doc_id, text_key, first, n_links) for every row of ``docs``.
 
-    ``class_id`` is the smallest doc_id among the documents connected by links, and ``n_links``
-    the number of other texts whose n-gram sets have at least the given Jaccard similarity.
-    Copies (equal sets) share both; they are one text. Documents without words, NULL ones
-    included, are their own class without links. A row without doc_id joins the class of its
-    copies; without copies it has no links and a NULL class. An empty table stays empty.
+    ``first`` has the smallest (doc_id, text_key) among the texts connected by links. It is NULL
+    for texts without words and where no connected text has a doc_id.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "ngram_signatures")
     sign_documents(docs, similarity, size).write.parquet(path)
     signed = spark.read.parquet(path)
-    classes = signed.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
+    # Texts that share a doc_id can be of different classes, so classes are numbered by their sets.
+    member = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    classes = signed.filter("set_key is not null").groupBy("set_key").agg(F.min(member).alias("first"))
+    classes = classes.select("set_key", "first", F.col("first.doc_id").alias("leader"), F.xxhash64("set_key").alias("node"))
     # One member of each class goes to the bands.
-    leaders = signed.join(classes.select("set_key", F.col("node").alias("doc_id")), ["set_key", "doc_id"])
-    buckets = leaders.select(F.col("doc_id").alias("node"), F.explode("bands").alias("group"))
+    leaders = signed.join(classes.select("set_key", "node", F.col("leader").alias("doc_id")), ["set_key", "doc_id"])
+    buckets = leaders.select("node", F.explode("bands").alias("group"))
     groups = component_labels(group_links(buckets)).select("node", F.col("component").alias("group"))
     blocks = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    candidates = groups.join(blocks, "group").join(classes, "node")
+    candidates = groups.join(blocks, "group").join(classes.drop("first"), "node")
     verified_path = fresh_dir(spark, "ngram_links")
     _verify(candidates, docs, similarity, size).write.parquet(verified_path)
     verified = spark.read.parquet(verified_path)
     links = verified.groupBy("node").agg(F.sum("links").alias("n_links"))
     joined = component_labels(verified.select(F.col("node").alias("a"), F.col("label").alias("b")))
+    firsts = joined.join(classes, "node").groupBy("component").agg(F.min("first").alias("joined_first"))
+    firsts = checkpointed(firsts.withColumnRenamed("component", "joined_component"))
+    joined = join_lookup(joined, firsts, F.col("component") == F.col("joined_component")).select("node", "joined_first")
     found = classes.join(links, "node", "left").join(joined, "node", "left")
-    found = found.select("set_key", F.coalesce("component", "node").alias("class_id"), "n_links")
-    return signed.select("doc_id", "set_key").join(found, "set_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    found = found.select("set_key", F.coalesce("joined_first", "first").alias("first"), "n_links")
+    return signed.select("doc_id", "text_key", "set_key").join(found, "set_key", "left").select(
+        "doc_id", "text_key", "first", F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
+
+
+def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = NGRAM) -> DataFrame:
+    """(doc_id, class_id, n_links) for every row of ``docs``.
+
+    ``class_id`` is the smallest doc_id among the documents connected by links, and ``n_links``
+    the number of other texts whose n-gram sets have at least the given Jaccard similarity.
+    Copies (equal sets) share both; they are one text. Different texts with the same doc_id are
+    compared like any others. Documents without words, NULL ones included, are their own class
+    without links. A row without doc_id joins the class of its copies; without copies it has no
+    links and a NULL class. An empty table stays empty.
+    """
+    return _classified(docs, similarity, size).select(
+        "doc_id", F.coalesce("first.doc_id", "doc_id").alias("class_id"), "n_links"
     )
 
 
 def keep_one_of_each_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id.
 
-    Repeated rows (same doc_id and text) are copies too. Rows without doc_id stay, one of each
-    text.
+    Of several texts with that id in the group, one stays; texts outside the group stay whatever
+    their id. Repeated rows (same doc_id and text) are copies too. Rows without doc_id stay, one
+    of each text.
     """
-    dropped = join_similar(docs, similarity).filter("doc_id != class_id").select(F.col("doc_id").alias("dropped_id"))
-    kept = docs.join(dropped.distinct(), docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    dropped = _classified(docs, similarity, NGRAM).filter("doc_id != first.doc_id or text_key != first.text_key")
+    dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_text")).distinct()
+    same = (docs["doc_id"] == F.col("dropped_id")) & (F.xxhash64(docs["text"]) == F.col("dropped_text"))
+    return docs.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

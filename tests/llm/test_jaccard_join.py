@@ -95,3 +95,13 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [1, 2, 3, 4, 4, 6, 8, None, None, None]))
     assert join_similar(docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_id(spark):
+    base = " ".join(f"word{n}" for n in range(100))
+    rows = [(1, f"{base} one"), (1, f"{base} two"), (2, f"{base} three"), (2, "nothing like the others at all")]
+    docs = documents(spark, rows)
+    found = sorted(tuple(r) for r in join_similar(docs).collect())
+    assert found == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (2, 2, 0)]
+    kept = sorted((r.doc_id, r.text) for r in keep_one_of_each_class(docs).collect())
+    assert len(kept) == 2 and kept[0] in rows[:2] and kept[1] == rows[3]
