@@ -1,7 +1,8 @@
 """Substring dedup: words inside long passages that an earlier document has too are removed.
 
-Suffixes (every word with those after it) are split by their prefixes into groups of bounded
-size, and each group's part of the suffix tree is grown from the top. A prefix is extended word
+Suffixes (every word with those after it) are grouped by the anchor of their passage, and each
+group's part of the suffix tree is grown from the top. A group has no size bound: a large one is
+read in batches, with its distinct passages so far kept in memory. A prefix is extended word
 by word for as long as several suffixes share it, so its length varies; suffixes that stand
 alone are leaves and drop out. The nodes left at the depth of a window are the passages that
 repeat, and runs of such windows are the maximal repeats.
