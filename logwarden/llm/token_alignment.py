@@ -17,6 +17,7 @@ import hashlib
 import itertools
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,8 +39,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BLOCK_DOCUMENTS = 1 << 16
 #: Pairs of a document and a token pair after which a block is closed, to bound its memory.
 BLOCK_ENTRIES = 3_000_000
-#: Links listed at a time; a group of many tokens has the product of both sides.
-LINKS_AT_ONCE = 2_000_000
+#: Segments kept per Python worker.
+CACHED_SEGMENTS = 300_000
 
 _COUNTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
 #: Rows of documents have ``position``, rows of postings ``a`` and ``b``.
@@ -48,8 +49,18 @@ _SCORES = "block long, position int, n_best long, count_sum long"
 _ARROW = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
 
-class Tokenizers:
-    """The byte-level tokenizer A and the piece tokenizer B, with the bytes of their tokens."""
+#: A text is cut where a space follows something else: no token of either side spans that place.
+_SEGMENTS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:\s+\Z)?|\s+").findall
+
+
+def _sums(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sum of each one's values."""
+    first = np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1])[: len(sorted_keys)])
+    return sorted_keys[first], np.add.reduceat(values, first) if len(first) else values[:0]
+
+
+class Segments:
+    """Text segments with their aligned tokens, numbered in the order in which they are met."""
 
     def __init__(self, vocabulary: str, piece_model: bytes):
         """``vocabulary`` is the JSON file of A, whose merges make ids in ascending order."""
@@ -59,93 +70,127 @@ class Tokenizers:
         ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.a = tiktoken.Encoding("a", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=piece_model)
+        pieces = list(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         self.bytes_a = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.bytes_a[i] = token
-        self.bytes_b = [
-            bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
-        ]
+        self.bytes_b = [bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
         self.lengths = [np.array(list(map(len, table))) for table in (self.bytes_a, self.bytes_b)]
-        ids = range(max(len(self.bytes_a), len(self.bytes_b)))
         #: How an id is written before another one, at the end of A's side and of B's side.
-        self.written = [b"%d%s" % (i, after) for after in (b",", b"|", b";") for i in ids]
-
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Ids of space+text by A and of text by B, or none if they do not restore its bytes."""
-        if not text:
-            return [], []
-        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
-        spelled = (" " + text).encode()
-        same = all(b"".join(map(table.__getitem__, ids)) == spelled for table, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        return (a, b) if same else ([], [])
+        self.size = max(map(len, self.lengths))
+        self.texts_of_ids = [f"{i}{after}" for after in ",|;" for i in range(self.size)]
+        spans = any("▁" in piece.lstrip("▁") for piece in pieces)
+        self.split = (lambda text: [text]) if spans else _SEGMENTS
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.written: list[str] = []
+        #: Per segment: tokens of A and B, groups and links; no tokens if they do not spell it.
+        self.counts = np.zeros((0, 4), np.int64)
+        #: Linked pairs (a * ids of B + b) and their links; ``bounds`` says where each segment's begin.
+        self.pairs, self.links, self.bounds = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def look_up(self, texts: list[str | None]) -> list[list[int]]:
+        """The numbers of every text's segments."""
+        if len(self.numbers) > CACHED_SEGMENTS:
+            self.clear()
+        found = [self.split(" " + text) if text else [] for text in texts]
+        missing = set().union(*found).difference(self.numbers)
+        # White space at the end of a text would join that of a segment after it.
+        ended = {segment for segment in missing if segment[-1].isspace()}
+        for together in (list(missing - ended), *([segment] for segment in ended)):
+            if together:
+                self._learn(together)
+        return [list(map(self.numbers.__getitem__, segments)) for segments in found]
+
+    def _learn(self, segments: list[str]) -> None:
+        """Encode and align new segments, all in one text."""
+        text = "".join(segments)
+        # B puts a space before what it is given, so it gets the text without its first one.
+        ids = [np.array(self.a.encode_ordinary(text), np.int64), np.array(self.b.encode(text[1:]), np.int64)]
+        spelled = [b"".join(map(table.__getitem__, i.tolist())) for table, i in zip((self.bytes_a, self.bytes_b), ids, strict=True)]
+        if not spelled[0] == spelled[1] == text.encode():
+            if len(segments) > 1:
+                self._learn(segments[::2])
+                self._learn(segments[1::2])
+                return
+            ids = [i[:0] for i in ids]
+        ends = [np.cumsum(lengths[i]) for lengths, i in zip(self.lengths, ids, strict=True)]
+        marks = np.zeros((2, len(spelled[0]) + 1), bool)
+        for mark, end in zip(marks, ends, strict=True):
+            mark[end] = True
+        closes = [(marks[0] & marks[1])[end] for end in ends]
+        group = [np.cumsum(close) - close for close in closes]
+        groups = int(closes[0].sum())
+        sizes = [np.bincount(of, minlength=groups) for of in group]
+        segment_ends = np.cumsum([len(segment.encode()) for segment in segments])
+        owner = np.searchsorted(segment_ends, ends[0][closes[0]])
+        counts = [np.bincount(owner, of, len(segments)).astype(np.int64) for of in (*sizes, np.ones(groups), sizes[0] * sizes[1])]
+
+        line = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+        before = [np.append(0, np.cumsum(size)) for size in sizes]
+        line[np.arange(len(ids[0])) + before[1][group[0]]] = ids[0] + self.size * closes[0]
+        line[np.arange(len(ids[1])) + before[0][group[1] + 1]] = ids[1] + 2 * self.size * closes[1]
+        parts = list(map(self.texts_of_ids.__getitem__, line.tolist()))
+        bounds = np.append(0, np.cumsum(counts[0] + counts[1])).tolist()
+        self.written += ["".join(parts[i:j]) for i, j in itertools.pairwise(bounds)]
+
+        pairs, links, owners = self._pairs(ids, group, groups, owner)
+        self.numbers.update(zip(segments, itertools.count(len(self.numbers))))
+        self.counts = np.append(self.counts, np.stack(counts, 1), 0)
+        self.bounds = np.append(self.bounds, len(self.pairs) + np.searchsorted(owners, np.arange(len(segments)), "right"))
+        self.pairs, self.links = np.append(self.pairs, pairs), np.append(self.links, links)
+
+    def _pairs(self, ids: list[np.ndarray], group: list[np.ndarray], groups: int, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(pair, links, segment): what is linked in every segment, in their order.
+
+        Ids that come again in a group are counted first, so long groups of few ids stay small.
+        """
+        sides = [_sums(np.sort(of << 32 | i), np.ones(len(i), np.int64)) for i, of in zip(ids, group, strict=True)]
+        bounds = [np.searchsorted(keys >> 32, np.arange(groups + 1)) for keys, _ in sides]
+        width = np.diff(bounds[1])
+        ends = np.cumsum(np.diff(bounds[0]) * width)
+        of = np.repeat(np.arange(groups), np.diff(ends, prepend=0))
+        row, column = np.divmod(np.arange(len(of)) - np.append(0, ends)[of], width[of])
+        (left, times), (right, others) = sides
+        row, column = row + bounds[0][of], column + bounds[1][of]
+        pair = (left[row] & 0xFFFFFFFF) * len(self.bytes_b) + (right[column] & 0xFFFFFFFF)
+        order = np.lexsort((pair, owner[of]))
+        pair, segment, links = pair[order], owner[of][order], (times[row] * others[column])[order]
+        first = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (segment[1:] != segment[:-1]))[: len(pair)])
+        return pair[first], np.add.reduceat(links, first) if len(first) else links, segment[first]
 
 
 @lru_cache(maxsize=1)
-def _tokenizers(vocabulary: str, piece_model: bytes) -> Tokenizers:
-    """One pair of tokenizers per Python worker, kept from task to task."""
-    return Tokenizers(vocabulary, piece_model)
-
-
-def _sums(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sum of each one's values."""
-    first = np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1])[: len(sorted_keys)])
-    return sorted_keys[first], np.add.reduceat(values, first) if len(first) else values[:0]
-
-
-def _distinct_per_group(ids: np.ndarray, group: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(id, times, bounds): distinct ids of every group, and where each group's begin."""
-    keys, times = _sums(np.sort(group << 32 | ids), np.ones(len(ids), np.int64))
-    return keys & 0xFFFFFFFF, times, np.searchsorted(keys >> 32, np.arange(groups + 1))
+def _segments(vocabulary: str, piece_model: bytes) -> Segments:
+    """One set of segments per Python worker, kept from task to task."""
+    return Segments(vocabulary, piece_model)
 
 
 class Slice:
-    """The aligned tokens of some texts."""
-
-    def __init__(self, tokenizers: Tokenizers, texts: list[str | None]):
-        encoded = [tokenizers.encode(text) for text in texts]
-        self.sizes = [np.array([len(pair[side]) for pair in encoded]) for side in (0, 1)]
-        self.ids = [np.fromiter(itertools.chain.from_iterable(pair[side] for pair in encoded), np.int64, self.sizes[side].sum()) for side in (0, 1)]
-        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(tokenizers.lengths, self.ids, strict=True)]
-        marks = np.zeros((2, int(ends[0][-1]) + 1 if len(ends[0]) else 1), bool)
-        for mark, end in zip(marks, ends, strict=True):
-            mark[end] = True
-        closes = [(marks[0] & marks[1])[end] for end in ends]
-        #: The group of every token, counted over all texts.
-        self.group = [np.cumsum(close) - close for close in closes]
-        self.closes = closes
-        self.groups = int(closes[0].sum())
-        last = np.cumsum(self.sizes[0])
-        self.until = np.append(0, np.cumsum(closes[0]))[last]
-
-    def written(self, tokenizers: Tokenizers) -> list[str]:
-        """Every text's groups as ``a1,a2|b1;a3|b2,b3``, digested; '' without tokens."""
-        size = len(tokenizers.written) // 3
-        line = np.zeros(len(self.ids[0]) + len(self.ids[1]), np.int64)
-        before = [np.append(0, np.cumsum(np.bincount(group, minlength=self.groups))) for group in self.group]
-        line[np.arange(len(self.ids[0])) + before[1][self.group[0]]] = self.ids[0] + size * self.closes[0]
-        line[np.arange(len(self.ids[1])) + before[0][self.group[1] + 1]] = self.ids[1] + 2 * size * self.closes[1]
-        parts = list(map(tokenizers.written.__getitem__, line.tolist()))
-        bounds = np.append(0, np.cumsum(self.sizes[0] + self.sizes[1])).tolist()
-        return [hashlib.sha256(b"".join(parts[i:j])[:-1]).hexdigest() if j > i else "" for i, j in itertools.pairwise(bounds)]
-
-    def pairs(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(key, links): the links of token pairs per text, keyed (a * width + b) << 16 | text.
-
-        A key may come several times. Texts are numbered from 0.
-        """
-        text = np.searchsorted(self.until, np.arange(self.groups), "right")
-        (a, a_times, a_bounds), (b, b_times, b_bounds) = (
-            _distinct_per_group(ids, group, self.groups) for ids, group in zip(self.ids, self.group, strict=True)
-        )
-        width_b = np.diff(b_bounds)
-        ends = np.cumsum(np.diff(a_bounds) * width_b)
-        for start in range(0, int(ends[-1]) if len(ends) else 0, LINKS_AT_ONCE):
-            link = np.arange(start, min(start + LINKS_AT_ONCE, int(ends[-1])))
-            group = np.searchsorted(ends, link, "right")
-            row, column = np.divmod(link - np.append(0, ends)[group], width_b[group])
-            row, column = row + a_bounds[group], column + b_bounds[group]
-            yield (a[row] * width + b[column]) << 16 | text[group], a_times[row] * b_times[column]
+    """The aligned tokens of some texts: counts, digested groups and links of token pairs."""
+
+    def __init__(self, segments: Segments, texts: list[str | None]):
+        found = segments.look_up(texts)
+        for row, numbers in enumerate(found):
+            if numbers and not segments.counts[numbers, 0].all():
+                found[row] = []
+        sizes = list(map(len, found))
+        text = np.repeat(np.arange(len(found)), sizes)
+        number = np.fromiter(itertools.chain.from_iterable(found), np.int64, len(text))
+        #: Per text: tokens of A and B, groups and links.
+        self.counts = np.diff(np.append(np.zeros((1, 4), np.int64), np.cumsum(segments.counts[number], 0), 0)[np.append(0, np.cumsum(sizes))], axis=0)
+        written = segments.written
+        self.groups = [hashlib.sha256("".join(map(written.__getitem__, numbers))[:-1].encode()).hexdigest() if numbers else "" for numbers in found]
+        keys, times = _sums(np.sort(number << 16 | text), np.ones(len(text), np.int64))
+        first, last = segments.bounds[keys >> 16], segments.bounds[(keys >> 16) + 1]
+        ends = np.cumsum(last - first)
+        row = np.repeat(np.arange(len(keys)), last - first)
+        listed = np.arange(len(row)) - (ends - last)[row]
+        #: Pair of token ids << 16 | text, and its links; a key may come again.
+        self.keys = segments.pairs[listed] << 16 | (keys & 0xFFFF)[row]
+        self.links = segments.links[listed] * times[row]
 
 
 class Block:
@@ -156,10 +201,9 @@ class Block:
         self.keys, self.links = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def add(self, part: Slice, texts: int) -> None:
-        for keys, links in part.pairs(self.width):
-            keys, links = np.append(self.keys, keys + self.documents), np.append(self.links, links)
-            order = np.argsort(keys, kind="stable")
-            self.keys, self.links = _sums(keys[order], links[order])
+        keys, links = np.append(self.keys, part.keys + self.documents), np.append(self.links, part.links)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.links = _sums(keys[order], links[order])
         self.documents += texts
 
     def postings(self) -> Iterator[pa.RecordBatch]:
@@ -208,21 +252,20 @@ def index_alignments(docs: DataFrame, vocabulary_path: str, piece_model_path: st
         files = spark.sparkContext.broadcast((vocabulary.read(), model.read()))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _tokenizers(*files.value)
+        segments = _segments(*files.value)
         # Block numbers are unique among the tasks of this one write.
         numbers = itertools.count(TaskContext.get().partitionId() << 32)
-        block = Block(next(numbers), len(tokenizers.bytes_b))
+        block = Block(next(numbers), len(segments.bytes_b))
         for batch in text_slices(batches):
             if block.documents + batch.num_rows > BLOCK_DOCUMENTS or len(block.keys) > BLOCK_ENTRIES:
                 yield from block.postings()
                 block = Block(next(numbers), block.width)
-            part = Slice(tokenizers, batch.column("text").to_pylist())
-            size = [np.bincount(group, minlength=part.groups) for group in part.group]
-            links = np.append(0, np.cumsum(size[0] * size[1]))[part.until]
+            part = Slice(segments, batch.column("text").to_pylist())
+            counts = dict(zip(("n_a", "n_b", "n_groups", "n_links"), part.counts.T, strict=True))
+            position = np.arange(batch.num_rows) + block.documents
             yield _index_rows(
-                batch.num_rows, block=np.full(batch.num_rows, block.number), position=np.arange(batch.num_rows) + block.documents,
-                doc_id=batch.column("doc_id"), n_a=part.sizes[0], n_b=part.sizes[1], n_groups=np.diff(part.until, prepend=0),
-                n_links=np.diff(links, prepend=0), groups=part.written(tokenizers),
+                batch.num_rows, block=np.full(batch.num_rows, block.number), position=position,
+                doc_id=batch.column("doc_id"), groups=part.groups, **counts,
             )
             block.add(part, batch.num_rows)
         yield from block.postings()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from logwarden.llm import token_alignment
 from logwarden.llm.common import read_documents
-from logwarden.llm.token_alignment import PIECE_MODEL, align_documents, index_alignments, pair_counts
+from logwarden.llm.token_alignment import PIECE_MODEL, Segments, Slice, align_documents, index_alignments, pair_counts
 from logwarden.llm.token_counts import VOCABULARY, byte_characters
 
 from .corpus import documents
@@ -85,8 +86,9 @@ ODD = [
 
 
 def test_odd_texts(spark, plain, monkeypatch):
-    # Small limits, so blocks close and groups are listed in parts.
-    monkeypatch.setattr(token_alignment, "LINKS_AT_ONCE", 7)
+    # Small limits, so blocks close early and segments are forgotten.
+    monkeypatch.setattr(token_alignment, "BLOCK_ENTRIES", 5)
+    monkeypatch.setattr(token_alignment, "CACHED_SEGMENTS", 3)
     texts = [row[1] if isinstance(row, tuple) else row for row in ODD]
     rows, counts, links = plain.expected(texts)
     docs = documents(spark, ODD).withColumnRenamed("lang", "block").withColumnRenamed("n_chars", "position")
@@ -97,6 +99,17 @@ def test_odd_texts(spark, plain, monkeypatch):
     assert {(r.a, r.b): (r.documents, r.links) for r in pairs} == {pair: (n, links[pair]) for pair, n in counts.items()}
 
 
+def test_random_texts_are_cut_where_no_token_spans(plain):
+    """Joined segments have the tokens of the whole text, whatever spaces are around words."""
+    pick = random.Random(3)
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\xa0", "\u3000", "a", "the", "'s", "12", "é", "日本", "😀", "_", "▁", "!", "=="]
+    with open(PATHS[0], encoding="utf-8") as vocabulary, open(PATHS[1], "rb") as model:
+        segments = Segments(vocabulary.read(), model.read())
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 15))) for _ in range(3000)]
+    part = Slice(segments, texts)
+    assert part.groups == [row[-1] for row in plain.expected(texts)[0]]
+
+
 def test_empty_table(spark):
     assert align_documents(documents(spark, ["a"]).limit(0), *PATHS).count() == 0
 
