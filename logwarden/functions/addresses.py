@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .parsing import evaluated_once
+
 _IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
 _HEX_GROUP = r"^[0-9a-f]{1,4}$"
 
@@ -27,8 +29,15 @@ def _groups(side: Column) -> Column:
     return F.when(side == "", F.array().cast("array<string>")).otherwise(F.split(side, ":"))
 
 
-def _ipv6(text: Column) -> Column:
-    t = F.lower(text)
+def _without_dotted_end(text: Column) -> Column:
+    """An IPv6 address whose last four bytes are written as IPv4, in hexadecimal groups only."""
+    dotted = _ipv4(F.substring_index(text, ":", -1))
+    parts = [F.element_at(F.split(dotted, r"\."), i).cast("int") for i in range(1, 5)]
+    groups = [F.lower(F.hex(parts[i] * 256 + parts[i + 1])) for i in (0, 2)]
+    return F.when(dotted.isNotNull(), F.concat(F.regexp_replace(text, r"[^:]*$", ""), F.concat_ws(":", *groups))).otherwise(text)
+
+
+def _ipv6(t: Column) -> Column:
     halves = F.split(t, "::")
     n_halves = F.size(halves)
     compressed = n_halves == 2
@@ -68,4 +77,4 @@ def _ipv6(text: Column) -> Column:
 def normalize_ip(text: Column) -> Column:
     """Canonical address text, or NULL when the trimmed text is no IPv4 or IPv6 address."""
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.coalesce(_ipv4(t), F.when(t.contains(":"), _ipv6(t)))
+    return F.coalesce(_ipv4(t), F.when(t.contains(":"), evaluated_once(_without_dotted_end(F.lower(t)), _ipv6)))

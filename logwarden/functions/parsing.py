@@ -6,8 +6,11 @@ and never fail a task on dirty input: anything unreadable becomes NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ..config import TIMESTAMP_FORMAT
 from ..schemas import LOG_SCHEMA
@@ -16,7 +19,14 @@ LONG_MAX = 9223372036854775807
 LONG_MIN = -9223372036854775808
 
 # Optional sign, digits, an optional fraction that is dropped, white space around.
-_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
+_INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
+
+# A number after a colon, with all strings and other text before it.
+_BARE_NUMBER = (
+    r'(?s)\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+-?[0-9]))*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}])"
+)
+_END = "end of payload"
 
 
 def decode_utf8(value: Column) -> Column:
@@ -24,9 +34,25 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def evaluated_once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
 def parse_log_json(text: Column) -> Column:
-    """The payload as a struct of the ten fields; malformed or non-object JSON gives NULL fields."""
-    return F.from_json(text, LOG_SCHEMA)
+    """The payload as a struct of the ten fields, or NULL if it is not one well-formed JSON object.
+
+    Numbers keep the text they are written with. The parser reads only as far as the first value
+    goes, so the payload is parsed as the first of two items: text after the object spoils them.
+    """
+    exact = F.when(text.rlike(r":\s*-?[0-9]"), F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')).otherwise(text)
+    items = F.from_json(
+        F.concat(F.lit("["), exact, F.lit(f',{{"timestamp":"{_END}"}}]')),
+        ArrayType(LOG_SCHEMA),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    whole = lambda found: (F.size(found) == 2) & (F.get(found, 1)["timestamp"] == _END)
+    return evaluated_once(items, lambda found: F.when(whole(found), F.get(found, 0)))
 
 
 def bytes_to_long(text: Column) -> Column:

@@ -49,7 +49,7 @@ tolerant AS (
               THEN try_strptime(ts_clean, '%Y-%m-%dT%H:%M:%S') END AS "timestamp",
          source_ip, dest_ip, protocol, action, threat_label, log_type, bytes_transferred,
          user_agent, request_path,
-         CASE WHEN regexp_full_match(bytes_transferred, '\s*[+-]?[0-9]+(\.[0-9]*)?\s*')
+         CASE WHEN regexp_full_match(bytes_transferred, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
               THEN try_cast(regexp_extract(bytes_transferred, '^\s*([+-]?[0-9]+)', 1) AS BIGINT)
          END AS bytes
   FROM cleaned
@@ -72,7 +72,7 @@ FROM log
 BYTES_TO_LONG_SQL = f"""
 WITH {PARSED_MESSAGES_CTE}
 SELECT "partition", "offset",
-       CASE WHEN regexp_full_match(bytes_transferred, '\\s*[+-]?[0-9]+(\\.[0-9]*)?\\s*')
+       CASE WHEN regexp_full_match(bytes_transferred, '\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*')
             THEN try_cast(regexp_extract(bytes_transferred, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT)
        END AS bytes
 FROM parsed
@@ -517,7 +517,7 @@ slog AS (
          CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
               THEN try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S') END AS "timestamp",
          source_ip, dest_ip, protocol, action, user_agent, request_path,
-         CASE WHEN regexp_full_match(bytes_transferred, '\s*[+-]?[0-9]+(\.[0-9]*)?\s*')
+         CASE WHEN regexp_full_match(bytes_transferred, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
               THEN try_cast(regexp_extract(bytes_transferred, '^\s*([+-]?[0-9]+)', 1) AS BIGINT)
          END AS bytes
   FROM parsed

@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 from ..config import LOG_FIELDS
 from ..schemas import LOG_LINE_SCHEMA
 
-# One CSV field: double-quoted (quotes inside doubled), or unquoted without commas.
-# Possessive loops consume whole runs of text per step, so a field of many kilobytes
-# neither backtracks nor recurses once per character.
-_QUOTED = r'[ \t]*+"(?:[^"]++|"")*+"[ \t]*+'
-_UNQUOTED = r'(?![ \t]*")[^,]*'
+# One CSV field: one that opens with a quote goes on to the closing quote (quotes inside doubled)
+# and from there to the next comma; in any other field quotes are ordinary characters. Possessive
+# loops consume whole runs of text per step, so a field of many kilobytes neither backtracks nor
+# recurses once per character.
+_QUOTED = r'[ \t]*+"(?:[^"]++|"")*+"[^,]*+'
+_UNQUOTED = r'(?![ \t]*+")[^,]*+'
 _FIELD = rf"(?:{_QUOTED}|{_UNQUOTED})"
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*$"
-# A separator: a comma followed by an even number of quotes up to the end of the line.
-_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
+_QUOTED_VALUE = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 _PADDING = r"^[ \t]+|[ \t]+$"
 
 
@@ -82,9 +82,8 @@ def _strip(text: Column) -> Column:
 def _field_value(raw: Column) -> Column:
     """A raw field as text: padding stripped, surrounding quotes removed, doubled quotes undone."""
     t = _strip(raw)
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.regexp_replace(t.substr(F.lit(2), F.length(t) - 2), '""', '"')
-    return F.when(quoted, _strip(inner)).otherwise(t)
+    inner = F.regexp_replace(F.regexp_extract(t, _QUOTED_VALUE, 1), '""', '"')
+    return F.when(t.startswith('"'), _strip(F.concat(inner, F.regexp_extract(t, _QUOTED_VALUE, 2)))).otherwise(t)
 
 
 def _header_names(header: Column) -> Column:
@@ -113,9 +112,9 @@ def _classified_lines(lines: DataFrame) -> DataFrame:
     joined = lines if "names" in lines.columns else _with_names(lines)
     joined = joined.withColumn("body", F.regexp_replace(F.col("line"), r"\r\z", ""))
     well_formed = F.col("body").rlike(_WELL_FORMED)
-    # The quote-aware separator looks ahead to the end of the line at every comma; lines
-    # without quotes (most of them) split on plain commas instead.
-    quoted_split = F.split(F.col("body"), _SEPARATOR, -1)
+    # Every field follows a comma, so that an empty first one is found too; lines without quotes
+    # (most of them) split on plain commas instead.
+    quoted_split = F.regexp_extract_all(F.concat(F.lit(","), "body"), F.lit(f",({_FIELD})"), 1)
     plain_split = F.split(F.col("body"), ",", -1)
     fields = F.when(
         well_formed, F.when(F.col("body").contains('"'), quoted_split).otherwise(plain_split)

@@ -61,7 +61,7 @@ def tolerant_log(messages: DataFrame, with_broker_time: bool = False) -> DataFra
     parsed; with ``with_broker_time`` also ``broker_time``, the message's arrival time.
 
     Payloads are parsed once, before the de-duplicating shuffle, and only the fields a
-    caller uses are extracted (the optimizer prunes the JSON schema to them). The time
+    caller uses go through it. The time
     filters are applied after the de-duplication: a filter cannot move below that
     aggregate, so it reads the parsed column instead of parsing the payload a second time.
     """
@@ -89,17 +89,16 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     reasons are decided on the same parse the cleaning uses, so a message is either here or
     in the tolerant log, never both and never neither.
     """
-    text = decode_utf8(F.col("value"))
-    ts_text = parse_log_json(text)["timestamp"]
-    is_object = F.json_object_keys(text).isNotNull()
+    ts_text = F.col("log.timestamp")
     reason = (
         F.when(F.col("value").isNull(), "null_payload")
-        .when(ts_text.isNull() & ~is_object, "malformed")
+        .when(F.col("log").isNull(), "malformed")
         .when(ts_text.isNull(), "missing_timestamp")
         .when(parse_time_tolerant(ts_text).isNull(), "bad_timestamp")
     )
     return (
-        messages.select("partition", "offset", reason.alias("reason"), "value")
+        messages.select("partition", "offset", "value", parse_log_json(decode_utf8(F.col("value"))).alias("log"))
+        .select("partition", "offset", reason.alias("reason"), "value")
         .filter(F.col("reason").isNotNull())
         .dropDuplicates(list(MESSAGE_ID))
     )

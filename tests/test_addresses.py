@@ -19,7 +19,7 @@ def _python(text):
         if all(int(p) <= 255 for p in parts):
             return ".".join(str(int(p)) for p in parts)
         return None
-    if ":" in t and all(c in "0123456789abcdefABCDEF:" for c in t):
+    if ":" in t and all(c in "0123456789abcdefABCDEF:." for c in t):
         try:
             packed = ipaddress.IPv6Address(t).packed
             groups = [f"{packed[i] << 8 | packed[i + 1]:x}" for i in range(0, 16, 2)]
@@ -55,3 +55,9 @@ def test_normalize_matches_ipaddress(spark):
     got = {r["i"]: r["n"] for r in df.select("i", normalize_ip(F.col("t")).alias("n")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == _python(t), repr(t)
+
+
+def test_ipv4_at_the_end_of_ipv6(spark):
+    texts = ["::ffff:1.2.3.4", "64:FF9B::192.0.2.33", "1:2:3:4:5:6:7.8.9.10", "::1.2.3.256", "1:2:3:4:5:6:7:1.2.3.4", "::1.2.3.4:5"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(normalize_ip(F.col("t"))).collect()
+    assert [r[0] for r in rows] == ["::ffff:102:304", "64:ff9b::c000:221", "1:2:3:4:5:6:708:90a", None, None, None]

@@ -70,6 +70,15 @@ def test_ingest_and_quarantine_match_python_csv(spark):
     assert not set(got_ok) & set(got_bad)
 
 
+def test_quotes_count_only_where_a_field_opens(spark):
+    """Made-up lines with quotes inside fields, after a closing quote and never closed."""
+    lines = ["timestamp,user_agent,request_path", 't,5" disk,/a', 't,"Moz" x,/a', '"a,b"" c","",x"y"', ',,', '"x" "y,z",/a', ',"open, /a', 'a,b"c,"d']
+    rows = spark.createDataFrame([("q.csv", i + 1, line) for i, line in enumerate(lines)], LOG_LINE_SCHEMA)
+    read = {r.line_no: [r.timestamp, r.user_agent, r.request_path] for r in ingest_csv_lines(rows).collect()}
+    assert read == {i + 1: next(csv.reader([line])) for i, line in enumerate(lines) if 1 <= i <= 5}
+    assert {r.line_no: r.reason for r in quarantined_csv_lines(rows).collect()} == {7: "unbalanced_quote", 8: "unbalanced_quote"}
+
+
 def test_encode_then_parse_gives_the_record_back(spark):
     ingested = ingest_csv_lines(_lines(spark))
     encoded = encode_messages(ingested).selectExpr(

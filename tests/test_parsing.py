@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from logwarden.functions.parsing import bytes_to_long, parse_time_strict, parse_time_tolerant
+from logwarden.functions.parsing import bytes_to_long, parse_log_json, parse_time_strict, parse_time_tolerant
 from logwarden.sources.messages import parse_messages, rejected_messages, tolerant_log
 
 from .helpers import messages, record
@@ -21,7 +21,7 @@ def test_bytes_to_long(spark):
     texts = ["12", " 12 ", "12.7", "-5", "+7", "\t42\t", "1e3", "n/a", "", None, "1 2", "0x1F",
              "9223372036854775807", "9223372036854775808", "-9223372036854775808", "12."]
     want = [12, 12, 12, -5, 7, 42, None, None, None, None, None, None,
-            9223372036854775807, None, -9223372036854775808, 12]
+            9223372036854775807, None, -9223372036854775808, None]
     assert _eval(spark, bytes_to_long, texts) == want
 
 
@@ -55,6 +55,24 @@ def test_times_are_utc_whatever_the_session_zone(spark):
     assert micros == int(dt.datetime(2026, 3, 2, 0, 0, 5, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
 
 
+def test_json_must_be_one_whole_object(spark):
+    """Made-up payloads: numbers keep their text, and anything around the object spoils it."""
+    good = {
+        '{"timestamp":1e3}': "1e3", '{"timestamp": -1.50 }': "-1.50", '{"timestamp":0}': "0", '{"timestamp":true}': "true",
+        ' {"timestamp":"a:1,"} ': "a:1,", r'{"user_agent":"\\":2,","timestamp":7}': None, r'{"user_agent":"\":2,","timestamp":7}': "7",
+        '{"b":{"c":1},"timestamp":12345678901234567890123}': "12345678901234567890123", '{"timestamp":"x\\n"}': "x\n",
+        '{"user_agent":"' + r"\\" * 60_000 + '","timestamp":5}': "5",
+    }
+    bad = [
+        "{'timestamp':'a'}", '{"timestamp":"a"} b', '{"timestamp":"a"}{"timestamp":"b"}', '{"timestamp":"a"}]', '{"timestamp":"a"},{"timestamp":"b"}',
+        '{"timestamp":"a"}}', '{"timestamp":01}', '{"timestamp":1.}', '{"timestamp":NaN}', '{1:2}', "[1]", "null", "3", "", None,
+    ]
+    texts = [*good, *bad]
+    found = _eval(spark, lambda c: parse_log_json(c), texts)
+    assert [f and f["timestamp"] for f in found[: len(good)]] == list(good.values())
+    assert found[len(good) :] == [None] * len(bad)
+
+
 def test_json_parse_keeps_rows_and_reads_exact_keys(spark):
     # Made-up payloads covering the malformed shapes a topic can carry.
     payloads = [
