@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import cleaning, detection, ingest, models, reports, scores, streams
+from .plans import cleaning, detection, history, ingest, investigation, live, models, reports, scores, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -89,6 +89,17 @@ QUERIES: dict[str, Query] = {
     "live_source_tables_job": streams.live_source_tables_job,
     "alert_log_sink": streams.alert_log_sink,
     "batch_detection_backfill": streams.batch_detection_backfill,
+    # Following alerts up, histories and live follow-ups.
+    "alert_evidence_records": investigation.alert_evidence_records,
+    "brute_force_breakthroughs": investigation.brute_force_breakthroughs,
+    "evasive_request_alerts": investigation.evasive_request_alerts,
+    "attack_sequences": investigation.attack_sequences,
+    "busy_address_ranges": investigation.busy_address_ranges,
+    "log_history_job": history.log_history_job,
+    "csv_file_detection_job": history.csv_file_detection_job,
+    "traffic_rollup_job": history.traffic_rollup_job,
+    "stream_source_sessions": live.stream_source_sessions,
+    "scan_then_injection_pairs": live.scan_then_injection_pairs,
     # Models.
     "attack_campaign_components": models.attack_campaign_components,
     "threat_label_classifier": models.threat_label_classifier,

@@ -215,6 +215,8 @@ def all_alerts(
     Columns that do not apply to a detector are NULL.
     """
     null_ts = F.lit(None).cast("timestamp")
+    # What names a record: a message's partition and offset, or a file and line in their place.
+    partition, offset = (F.lit(None).cast(log.schema[name].dataType).alias(name) for name in ("partition", "offset"))
     brute = brute_force_alerts(log, config, extra_keys).select(
         F.lit("brute_force").alias("detector"),
         "alert_type",
@@ -222,8 +224,8 @@ def all_alerts(
         "source_ip",
         "dest_ip",
         "window_start",
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
+        partition,
+        offset,
         F.col("attempts").alias("amount"),
         *extra_keys,
         "first_seen",
@@ -236,8 +238,8 @@ def all_alerts(
         "source_ip",
         F.lit(None).cast("string").alias("dest_ip"),
         "window_start",
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
+        partition,
+        offset,
         F.col("volume_transferred").alias("amount"),
         *extra_keys,
         "first_seen",

@@ -16,7 +16,6 @@ from ..functions.parsing import utc_day
 from ..operators import detect, scoring
 from ..schemas import ALERT_LOG_SCHEMA
 from ..session import checkpointed, fresh_dir
-from ..sources.messages import tolerant_log
 from ..sources.topic import landed_partitions, landed_stream
 from ..streaming import jobs, sinks
 from .tables import Tables
@@ -25,12 +24,12 @@ LANDED_FILES = "log_messages*.parquet"
 MESSAGE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type")
 
 
-def _landed(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def landed_topic(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The stored topic as a stream: its files in the data folder, picked up as they land."""
     return landed_stream(spark, data_dir, LANDED_FILES, max_files)
 
 
-def _cores(spark: SparkSession) -> int:
+def task_slots(spark: SparkSession) -> int:
     """Tasks for a bounded run over the stored topic: its few large files are spread over
     this many, and stream state is kept in this many partitions."""
     return spark.sparkContext.defaultParallelism
@@ -39,9 +38,9 @@ def _cores(spark: SparkSession) -> int:
 def _dedup_to_sink(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     paths = jobs.JobPaths(fresh_dir(spark, job))
     out = f"{paths.root}/messages"
-    with jobs.state_partitions(spark, _cores(spark)):
+    with jobs.state_partitions(spark, task_slots(spark)):
         (
-            jobs.dedup_stream(_landed(spark, data_dir))
+            jobs.dedup_stream(landed_topic(spark, data_dir))
             .writeStream.format("parquet")
             .option("path", out)
             .option("checkpointLocation", paths.checkpoint)
@@ -67,8 +66,8 @@ def stream_window_alerts(spark: SparkSession, data_dir: str, lateness_seconds: i
     """Brute-force and volume windows kept open across batches in event time, emitted once."""
     paths = jobs.JobPaths(fresh_dir(spark, "stream_windows"))
     jobs.run_event_time_job(
-        spark, _landed(spark, data_dir), paths, lateness_seconds=lateness_seconds, drain=True,
-        partitions=_cores(spark), signatures=False,
+        spark, landed_topic(spark, data_dir), paths, lateness_seconds=lateness_seconds, drain=True,
+        partitions=task_slots(spark), signatures=False,
     )
     return spark.read.parquet(paths.windows).select("alert_type", "source_ip", "dest_ip", "window_start", "amount")
 
@@ -93,7 +92,7 @@ def _batch_scoped(spark: SparkSession, data_dir: str, mode: str, job: str) -> Da
     tables = Tables(spark, data_dir)
     paths = jobs.JobPaths(fresh_dir(spark, job))
     jobs.run_batch_scoped_job(
-        spark, _landed(spark, data_dir), paths, mode, drain=True, partitions=_cores(spark)
+        spark, landed_topic(spark, data_dir), paths, mode, drain=True, partitions=task_slots(spark)
     )
     jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
     return _alert_log(spark, paths)
@@ -119,13 +118,13 @@ def stream_resume(spark: SparkSession, data_dir: str, seconds_before_stop: float
     paths = jobs.JobPaths(fresh_dir(spark, "resumed_job"))
     topic_partitions = landed_partitions(spark, data_dir, LANDED_FILES)
     live = jobs.run_batch_scoped_job(
-        spark, _landed(spark, data_dir, 1), paths, processing_time=jobs.TRIGGER, partitions=_cores(spark),
+        spark, landed_topic(spark, data_dir, 1), paths, processing_time=jobs.TRIGGER, partitions=task_slots(spark),
         topic_partitions=topic_partitions,
     )
     live.awaitTermination(seconds_before_stop)
     live.stop()
     jobs.run_batch_scoped_job(
-        spark, _landed(spark, data_dir, 1), paths, drain=True, topic_partitions=topic_partitions
+        spark, landed_topic(spark, data_dir, 1), paths, drain=True, topic_partitions=topic_partitions
     )
     jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
     return _alert_log(spark, paths)
@@ -135,7 +134,7 @@ def event_time_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time detection stream: windows open across batches, replay-safe outputs."""
     tables = Tables(spark, data_dir)
     paths = jobs.JobPaths(fresh_dir(spark, "event_time_job"))
-    jobs.run_event_time_job(spark, _landed(spark, data_dir), paths, drain=True, partitions=_cores(spark))
+    jobs.run_event_time_job(spark, landed_topic(spark, data_dir), paths, drain=True, partitions=task_slots(spark))
     jobs.finish_sources(spark, paths, tables.ip_counters(), tables.ip_profiles())
     return _alert_log(spark, paths, with_window=True)
 
@@ -146,7 +145,7 @@ def live_source_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = jobs.JobPaths(fresh_dir(spark, "live_source_tables"))
     stored = tables.ip_counters(), tables.ip_profiles()
     jobs.run_event_time_job(
-        spark, _landed(spark, data_dir), paths, drain=True, partitions=_cores(spark), stored=stored
+        spark, landed_topic(spark, data_dir), paths, drain=True, partitions=task_slots(spark), stored=stored
     )
     counters, profiles = jobs.finish_sources(spark, paths, *stored)
     return counters.join(profiles, "ip_source", "full").select(
@@ -175,27 +174,28 @@ def alert_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(root).select(*stored.columns)
 
 
-def run_backfill(
-    spark: SparkSession,
-    tables: Tables,
-    paths: jobs.JobPaths,
-    config: DetectionConfig = DEFAULT_CONFIG,
-) -> None:
-    """All detectors over the whole landed topic as one batch, written idempotently.
+_BACKFILL_COLUMNS = ("alert_id", "ip_source", "attack_type", "severity", "window_start", "detected_at")
+_BACKFILL_SCHEMA = (
+    "alert_id string, ip_source string, attack_type string, severity string, window_start timestamp, "
+    "detected_at timestamp, detected_date date"
+)
 
-    The cleaned log is checkpointed once (cutting lineage and the JSON parse) and read by
-    the three detectors. Alert-log partitions of the processed dates are overwritten and
-    per-source tables are written as new snapshots, so running it again over the same
-    input into the same folders gives the same tables: alert ids are stable hashes of what
-    identifies each alert.
+
+def write_backfill(
+    spark: SparkSession, log: DataFrame, tables: Tables, paths: jobs.JobPaths, config: DetectionConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """All alerts of a stored log, written to the alert log and the per-source tables.
+
+    The alert log's partitions of all dates in ``log`` are overwritten. Each gets a row without an
+    alert id that marks it as processed, so a date that has no alerts any more is replaced too.
+    Running it again over the same input gives the same tables: alert ids are stable hashes of
+    what identifies each alert.
     """
-    log = checkpointed(tolerant_log(tables.messages()))
     alerts = checkpointed(detect.all_alerts(log, config))
-    records = scoring.alert_records(alerts).select(
-        "alert_id", "ip_source", "attack_type", "severity", "window_start", "detected_at"
-    )
+    records = scoring.alert_records(alerts).select(*_BACKFILL_COLUMNS).withColumn("detected_date", utc_day(F.col("detected_at")))
+    dates = log.select(utc_day(F.col("timestamp")).alias("detected_date")).distinct()
     (
-        records.withColumn("detected_date", utc_day(F.col("detected_at")))
+        records.unionByName(dates, allowMissingColumns=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("detected_date")
@@ -205,13 +205,18 @@ def run_backfill(
     profiles = scoring.merge_profiles(tables.ip_profiles(), scoring.threat_metadata(alerts))
     counters.write.mode("overwrite").parquet(f"{paths.counters}/upto=backfill")
     profiles.write.mode("overwrite").parquet(f"{paths.profiles}/upto=backfill")
+    return alerts
+
+
+def backfilled_alerts(spark: SparkSession, paths: jobs.JobPaths) -> DataFrame:
+    """The alert log that ``write_backfill`` keeps, without its marks."""
+    stored = spark.read.schema(_BACKFILL_SCHEMA).parquet(paths.alert_log)
+    return stored.filter("alert_id IS NOT NULL").select(*_BACKFILL_COLUMNS)
 
 
 def batch_detection_backfill(spark: SparkSession, data_dir: str,
                              config: DetectionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The backfill job run into a fresh folder; returns the alert-log rows it wrote."""
-    paths = jobs.JobPaths(fresh_dir(spark, "backfill"))
-    run_backfill(spark, Tables(spark, data_dir), paths, config)
-    return spark.read.parquet(paths.alert_log).select(
-        "alert_id", "ip_source", "attack_type", "severity", "window_start", "detected_at"
-    )
+    """All detectors over the whole landed topic as one batch; returns the alert log it wrote."""
+    tables, paths = Tables(spark, data_dir), jobs.JobPaths(fresh_dir(spark, "backfill"))
+    write_backfill(spark, tables.shared_tolerant(), tables, paths, config)
+    return backfilled_alerts(spark, paths)

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwarden.plans import streams
+from logwarden.plans.tables import Tables
 from logwarden.schemas import COUNTERS_SCHEMA, PROFILES_SCHEMA
+from logwarden.sources.messages import tolerant_log
 from logwarden.sources.topic import landed_stream
 from logwarden.streaming import jobs
 
@@ -98,24 +100,30 @@ def test_stream_dedup_passes_each_message_once(spark, tmp_path):
 
 
 def test_backfill_twice_gives_the_same_tables(spark, data_root, tmp_path):
-    from logwarden.plans.streams import run_backfill
-    from logwarden.plans.tables import Tables
-
     tables = Tables(spark, f"{data_root}/sf0.001")
     paths = jobs.JobPaths(str(tmp_path / "backfill"))
 
     def snapshot():
-        log = sorted(tuple(r) for r in spark.read.parquet(paths.alert_log).drop("detected_date").collect())
+        log = sorted(tuple(r) for r in streams.backfilled_alerts(spark, paths).collect())
         counters = sorted(tuple(r) for r in spark.read.parquet(paths.counters).collect())
         profiles = sorted(tuple(r) for r in spark.read.parquet(paths.profiles).collect())
         return log, counters, profiles
 
-    run_backfill(spark, tables, paths)
+    streams.write_backfill(spark, tables.shared_tolerant(), tables, paths)
     first = snapshot()
-    run_backfill(spark, tables, paths)
+    streams.write_backfill(spark, tables.shared_tolerant(), tables, paths)
     assert snapshot() == first and len(first[0]) > 0
 
 
+def test_backfill_clears_dates_that_have_no_alerts_any_more(spark, data_root, tmp_path):
+    tables, paths = Tables(spark, f"{data_root}/sf0.001"), jobs.JobPaths(str(tmp_path / "backfill"))
+    quiet = [record("2026-03-02T10:00:00"), record("2026-03-03T10:00:00")]
+    attack = [quiet[0] | {"user_agent": "nikto"}, quiet[1] | {"user_agent": "nikto"}]
+    for records, dates in ((attack, {2, 3}), ([quiet[0], attack[1]], {3}), (quiet[:1], {3})):
+        streams.write_backfill(spark, tolerant_log(messages(spark, records)), tables, paths)
+        assert {r.detected_at.day for r in streams.backfilled_alerts(spark, paths).collect()} == dates
+
+
 def test_snapshots_extend_with_new_batches_only(spark, tmp_path):
     folder = str(tmp_path / "incremental")
     paths = jobs.JobPaths(str(tmp_path / "incremental_job"))
