@@ -27,7 +27,8 @@ def hourly_rollup(log: DataFrame) -> DataFrame:
         .groupBy("dest_ip", utc_hour(F.col("timestamp")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.hll_sketch_agg("source_ip", SOURCE_REGISTERS).alias("sources"),
+            # The sketch skips empty text, which is a source like any other.
+            F.hll_sketch_agg(F.concat(F.lit("="), "source_ip"), SOURCE_REGISTERS).alias("sources"),
             F.count(size).alias("n"),
             F.kll_sketch_agg_bigint(size, F.lit(SIZE_ITEMS)).alias("sizes"),
         )

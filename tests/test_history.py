@@ -73,7 +73,7 @@ def test_detection_over_files(spark, given):
     """The same alerts as if every line had been a message, whichever file it is in."""
     records = ingest_csv_lines(Tables(spark, given).log_lines())
     log = records.withColumn("timestamp", parse_time_tolerant(F.col("timestamp"))).filter("timestamp IS NOT NULL")
-    numbered = log.withColumn("partition", F.crc32("file_name").cast("int")).withColumn("offset", F.col("line_no"))
+    numbered = log.withColumn("partition", (F.crc32("file_name") % 1_000_000).cast("int")).withColumn("offset", F.col("line_no"))
     key = lambda r, names: tuple(r[n] for n in names)
     common = ("detector", "alert_type", "severity", "source_ip", "dest_ip", "window_start", "amount")
     want = Counter((*key(r, common), r.offset) for r in detect.all_alerts(numbered).collect())
