@@ -1,13 +1,9 @@
 """Live follow-ups: results that need several records, reported as soon as they are final.
 
-A follow-up keeps the rows it may still need, such as open sessions, as a small table. Every
-micro-batch reads the table its predecessor left, adds its own rows, writes what is final now and
-leaves a new table. So a step costs as much as its new records and what is open, however long the
-job has run, and a step that is repeated after a failure replaces its own output.
-
-What is final follows from how far every topic partition has come (``Progress``), not from the
-order in which records happen to be read: how the input is cut and where a job is stopped change
-nothing.
+A follow-up keeps the rows it may still need, such as open sessions, as a small table from step to
+step (see ``steps``). What is final follows from how far every topic partition has come, not from
+the order in which records happen to be read: how the input is cut and where a job is stopped
+change nothing.
 """
 
 from __future__ import annotations
@@ -23,8 +19,7 @@ from ..config import DEFAULT_CONFIG, DetectionConfig
 from ..functions.signatures import family_matches
 from ..operators.asof import nearest_before
 from .jobs import LATENESS_SECONDS, clean_stream, dedup_stream, on_time, state_partitions
-
-_PROGRESS_SCHEMA = "partition int, arrived timestamp, until timestamp"
+from .steps import Steps
 
 
 def matching_types(config: DetectionConfig = DEFAULT_CONFIG) -> Column:
@@ -134,58 +129,25 @@ def _passed(time: Column, seconds: int, until: dt.datetime | None) -> Column:
     return F.unix_micros(time) + seconds * 1_000_000 < F.unix_micros(F.lit(until))
 
 
-class _Steps:
-    """The tables of one follow-up job, and what it does with a micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str, follow_up, topic_partitions: int | None, idle_seconds: int | None):
-        self.spark, self.root, self.follow_up = spark, root, follow_up
-        self.topic_partitions, self.idle_seconds = topic_partitions, idle_seconds
-
-    def _read(self, table: str, schema: str, step: int) -> DataFrame:
-        if step < 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/step={step}")
+class _Job:
+    """What a follow-up does with a micro-batch and with a finished input."""
 
-    def _write(self, rows: DataFrame, table: str, step: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/step={step}")
+    def __init__(self, steps: Steps, follow_up: Sessions | ScanThenInjection):
+        self.steps, self.follow_up = steps, follow_up
 
     def process(self, batch: DataFrame, step: int) -> None:
+        before = step - 1 if step else None
         batch = batch.persist()
         try:
-            before = self._read("progress", _PROGRESS_SCHEMA, step - 1)
-            closed = before.agg(F.max("until")).first()[0]
-            # Only a partition that was no longer waited for can bring records from before that.
-            late = F.lit(False) if closed is None else F.col("broker_time") < F.lit(closed)
-            self._write(batch.filter(late), "late", step)
-            until = self._move(before, batch, closed, step)
-            self._finish(self.follow_up.rows(on_time(batch.filter(~late), self.follow_up.lateness_seconds)), until, step)
-        finally:
-            batch.unpersist()
-
-    def _move(self, before: DataFrame, batch: DataFrame, closed: dt.datetime | None, step: int) -> dt.datetime | None:
-        """Notes how far every topic partition is, and returns the time that all have passed."""
-        now = batch.select("partition", F.col("broker_time").alias("arrived"))
-        reached = before.select("partition", "arrived").unionByName(now).groupBy("partition").agg(F.max("arrived").alias("arrived"))
-        # One row per topic partition.
-        arrived = [row["arrived"] for row in reached.select("arrived").collect()]
-        if self.idle_seconds is not None and arrived:
-            arrived = [a for a in arrived if a >= max(arrived) - dt.timedelta(seconds=self.idle_seconds)]
-            complete = True
-        else:
-            complete = self.topic_partitions is not None and len(arrived) >= self.topic_partitions
-        until = max(filter(None, (closed, min(arrived) if complete and arrived else None)), default=None)
-        self._write(reached.withColumn("until", F.lit(until).cast("timestamp")), "progress", step)
-        return until
-
-    def _finish(self, new_rows: DataFrame, until: dt.datetime | None, step: int) -> None:
-        open_rows = self._read("state", self.follow_up.state_schema, step - 1)
-        rows = open_rows.unionByName(new_rows).persist()
-        try:
+            counted, until = self.steps.advance(batch, step, before)
+            new_rows = self.follow_up.rows(on_time(counted, self.follow_up.lateness_seconds))
+            rows = self.steps.read("state", self.follow_up.state_schema, before).unionByName(new_rows).persist()
             final, still_open = self.follow_up.advance(rows, until)
-            self._write(final, "results", step)
-            self._write(still_open, "state", step)
-        finally:
+            self.steps.write(final, "results", step)
+            self.steps.write(still_open, "state", step)
             rows.unpersist()
+        finally:
+            batch.unpersist()
 
     def drain(self) -> None:
         """Reports what is still open, as a step after the last one.
@@ -193,11 +155,10 @@ class _Steps:
         If more input comes after all, its first micro-batch has that step's number: it goes on from
         the state before and replaces what was reported here.
         """
-        last = self.spark.read.schema(f"{_PROGRESS_SCHEMA}, step int").parquet(f"{self.root}/progress").agg(F.max("step")).first()[0]
+        last = self.steps.last()
         if last is not None:
-            end = dt.datetime(9999, 1, 1)
-            final, _ = self.follow_up.advance(self._read("state", self.follow_up.state_schema, last), end)
-            self._write(final, "results", last + 1)
+            final, _ = self.follow_up.advance(self.steps.read("state", self.follow_up.state_schema, last), dt.datetime(9999, 1, 1))
+            self.steps.write(final, "results", last + 1)
 
 
 def follow_up_results(spark: SparkSession, root: str, follow_up) -> DataFrame:
@@ -227,11 +188,10 @@ def run_follow_up(
     the newest one is not waited for. Messages it brings later from before the time already
     reported are set aside in the table ``late`` instead of being counted.
     """
-    steps = _Steps(spark, root, follow_up, topic_partitions, idle_seconds)
-    for table, schema in (("progress", _PROGRESS_SCHEMA), ("results", follow_up.result_schema)):
-        spark.createDataFrame([], schema).write.mode("append").parquet(f"{root}/{table}/step=-1")
+    job = _Job(Steps(spark, root, topic_partitions, idle_seconds), follow_up)
+    spark.createDataFrame([], follow_up.result_schema).write.mode("append").parquet(f"{root}/results/step=-1")
     log = clean_stream(dedup_stream(messages))
-    writer = log.writeStream.foreachBatch(steps.process).option("checkpointLocation", f"{root}/checkpoint")
+    writer = log.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{root}/checkpoint")
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     with state_partitions(spark, partitions):
         query = writer.trigger(**trigger).start()
@@ -239,5 +199,5 @@ def run_follow_up(
         return query
     query.awaitTermination()
     if drain:
-        steps.drain()
+        job.drain()
     return None

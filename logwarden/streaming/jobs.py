@@ -8,9 +8,9 @@ Two shapes of job are provided:
 * ``run_event_time_job`` adds up windows in event time over any number of arrival batches.
 
 How the input is cut into micro-batches changes nothing. Messages are de-duplicated on
-(partition, offset) with every id seen kept in the checkpoint. Each micro-batch writes partial
-window totals and how far every topic partition has come; a window is closed, and alerts once,
-when all partitions have passed the last arrival that could still count for it. Signature
+(partition, offset) with every id seen kept in the checkpoint. The totals of open windows and how
+far every topic partition has come go from micro-batch to micro-batch; a window is closed, and
+alerts once, when all partitions have passed the last arrival that could still count for it. Signature
 alerts need no window and are written at once.
 
 All writes replace what an earlier attempt of the same micro-batch wrote, and the source
@@ -39,6 +39,7 @@ from ..functions.parsing import (
 from ..operators import detect, scoring
 from ..operators.batches import TRIGGER_SECONDS, arrival_batch
 from . import sinks
+from .steps import PROGRESS_SCHEMA, Steps
 
 #: How long after its event time a record may arrive to count, and how far before it.
 LATENESS_SECONDS = 7200
@@ -47,12 +48,10 @@ FUTURE_SECONDS = 300
 TRIGGER = f"{TRIGGER_SECONDS} seconds"
 
 _ALERT_KEYS = ("detector", "alert_type", "source_ip", "dest_ip", "window_start", "partition", "offset")
-_PARTIALS_SCHEMA = (
+_OPEN_SCHEMA = (
     "detector string, source_ip string, dest_ip string, window_start timestamp, batch_id bigint, "
-    "closes timestamp, amount decimal(38,0), first_seen timestamp, last_seen timestamp, batch bigint"
+    "closes timestamp, amount decimal(38,0), first_seen timestamp, last_seen timestamp"
 )
-_PROGRESS_SCHEMA = "partition int, arrived timestamp, batch bigint"
-_CLOSED_SCHEMA = "until timestamp, batch bigint"
 _WINDOWS_SCHEMA = (
     "detector string, alert_type string, severity string, source_ip string, dest_ip string, "
     "window_start timestamp, partition int, offset bigint, amount bigint, batch_id bigint, "
@@ -91,16 +90,8 @@ class JobPaths:
         return f"{self.root}/snapshot_manifest"
 
     @property
-    def partials(self) -> str:
-        return f"{self.root}/window_partials"
-
-    @property
-    def progress(self) -> str:
-        return f"{self.root}/partition_progress"
-
-    @property
-    def closed(self) -> str:
-        return f"{self.root}/closed_until"
+    def steps(self) -> str:
+        return f"{self.root}/steps"
 
     @property
     def windows(self) -> str:
@@ -233,69 +224,64 @@ def _signatures(batch: DataFrame, config: DetectionConfig) -> DataFrame:
     )
 
 
+def _added_up(partials: DataFrame) -> DataFrame:
+    """One row per window: the sums of its partial totals."""
+    return partials.groupBy("detector", "source_ip", "dest_ip", "window_start", "batch_id", "closes").agg(
+        F.sum("amount").cast("decimal(38,0)").alias("amount"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    )
+
+
 class _Job:
-    """One detection job: what it does with a micro-batch and with a finished input."""
-
-    def __init__(self, spark: SparkSession, paths: JobPaths, config: DetectionConfig, by_arrival: bool,
-                 lateness_seconds: int, signatures: bool, stored: tuple[DataFrame, DataFrame] | None,
-                 topic_partitions: int | None):
-        self.spark, self.paths, self.config = spark, paths, config
-        self.by_arrival, self.lateness, self.signatures = by_arrival, lateness_seconds, signatures
-        self.stored, self.topic_partitions = stored, topic_partitions
+    """One detection job: what it does with a micro-batch and with a finished input.
+
+    Totals of windows that are still open go from step to step. Even steps are micro-batches, odd
+    ones drain the job after a micro-batch, before more input comes.
+    """
+
+    def __init__(self, steps: Steps, paths: JobPaths, config: DetectionConfig, by_arrival: bool,
+                 lateness_seconds: int, signatures: bool, stored: tuple[DataFrame, DataFrame] | None):
+        self.spark, self.steps, self.paths, self.config = steps.spark, steps, paths, config
+        self.by_arrival, self.lateness, self.signatures, self.stored = by_arrival, lateness_seconds, signatures, stored
         self.id_keys = (*_ALERT_KEYS, "batch_id") if by_arrival else _ALERT_KEYS
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Writes a micro-batch's signature alerts and window totals, and closes windows."""
-        # Odd steps are for draining after a micro-batch, before more input comes.
+        """Writes a micro-batch's signature alerts, adds to the window totals and closes windows."""
         step = 2 * batch_id
+        before = self.steps.latest("open", _OPEN_SCHEMA, step - 1, step - 2)
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
             if self.signatures:
                 self._write_alerts(_signatures(batch, self.config), step, "signatures")
+            counted, until = self.steps.advance(batch, step, before)
             if self.by_arrival:
-                counted = batch.filter(F.col("timestamp").isNotNull())
+                counted = counted.filter(F.col("timestamp").isNotNull())
                 closes = F.timestamp_seconds((F.col("batch_id") + 1) * TRIGGER_SECONDS)
             else:
-                counted = on_time(batch, self.lateness)
+                counted = on_time(counted, self.lateness)
                 closes = F.timestamp_seconds(F.unix_timestamp("window_end") + self.lateness)
-            sinks.overwrite_batch(window_partials(counted, self.config, closes), self.paths.partials, step)
-            arrived = batch.groupBy("partition").agg(F.max("broker_time").alias("arrived"))
-            sinks.overwrite_batch(arrived, self.paths.progress, step)
-            self.close(step)
+            new = window_partials(counted, self.config, closes)
+            totals = _added_up(self.steps.read("open", _OPEN_SCHEMA, before).unionByName(new)).persist()
+            due = F.lit(False) if until is None else F.col("closes") <= F.lit(until)
+            self._close(totals.filter(due), totals.filter(~due), step)
+            totals.unpersist()
         finally:
             batch.unpersist()
 
-    def close(self, step: int, finished: bool = False) -> None:
-        """Alerts on windows that can get no more records, or on all if the input is finished."""
-        so_far = F.col("batch") <= step
-        partials = self._read(self.paths.partials, _PARTIALS_SCHEMA).filter(so_far)
-        if finished:
-            until = partials.agg(F.max("closes")).first()[0]
-        else:
-            progress = self._read(self.paths.progress, _PROGRESS_SCHEMA).filter(so_far)
-            reached = progress.groupBy("partition").agg(F.max("arrived").alias("arrived"))
-            until, seen = reached.agg(F.min("arrived"), F.count(F.lit(1))).first()
-            # A partition not seen yet may still have records for any window.
-            if self.topic_partitions is None or seen < self.topic_partitions:
-                until = None
-        before = self._read(self.paths.closed, _CLOSED_SCHEMA).filter(F.col("batch") < step)
-        last = before.agg(F.max("until")).first()[0]
-        if until is not None and (last is None or until > last):
-            due = partials.filter(F.col("closes") <= F.lit(until))
-            if last is not None:
-                due = due.filter(F.col("closes") > F.lit(last))
-            self._write_alerts(window_alerts(due, self.config), step, "windows")
-            sinks.overwrite_batch(self.spark.range(1).select(F.lit(until).alias("until")), self.paths.closed, step)
+    def _close(self, due: DataFrame, still_open: DataFrame, step: int) -> None:
+        """Alerts on windows that can get no more records; the others go on to the next step."""
+        self._write_alerts(window_alerts(due, self.config), step, "windows")
+        self.steps.write(still_open, "open", step)
         if self.stored:
             finish_sources(self.spark, self.paths, *self.stored)
 
     def drain(self) -> None:
         """Closes all open windows of a finished input, as a step after its last micro-batch."""
-        last = self._read(self.paths.progress, _PROGRESS_SCHEMA).agg(F.max("batch")).first()[0]
-        if last is not None:
-            self.close(last + 1, finished=True)
+        last = self.steps.last()
+        if last is not None and last % 2 == 0:
+            totals = self.steps.read("open", _OPEN_SCHEMA, last)
+            progress = self.steps.read("progress", PROGRESS_SCHEMA, last)
+            self._close(totals, totals.limit(0), last + 1)
+            self.steps.write(progress, "progress", last + 1)
 
     def _write_alerts(self, alerts: DataFrame, step: int, stream: str) -> None:
         """One step's alerts: alert log, per-source totals and, for windows, their amounts."""
@@ -312,21 +298,14 @@ class _Job:
         finally:
             alerts.unpersist()
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path)
-
     def run(self, messages: DataFrame, mode: str, processing_time: str | None, drain: bool,
             partitions: int | None) -> StreamingQuery | None:
         """Starts the job; returns the running query, or None once a bounded run is over."""
         drains = drain and not processing_time
-        if self.topic_partitions is None and not drains:
-            raise ValueError("a job that does not drain needs topic_partitions to know when windows are over")
+        if self.steps.topic_partitions is None and self.steps.idle_seconds is None and not drains:
+            raise ValueError("a job that does not drain needs topic_partitions or idle_seconds to know when windows are over")
         sinks.prepare_source_tables(self.spark, self.paths.deltas, self.paths.manifest)
-        for path, schema in (
-            (self.paths.partials, _PARTIALS_SCHEMA), (self.paths.progress, _PROGRESS_SCHEMA),
-            (self.paths.closed, _CLOSED_SCHEMA), (self.paths.windows, _WINDOWS_SCHEMA),
-        ):
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        self.spark.createDataFrame([], _WINDOWS_SCHEMA).write.mode("append").parquet(self.paths.windows)
         log = clean_stream(dedup_stream(messages), mode)
         log = arrival_batch(log) if self.by_arrival else log.withColumn("batch_id", F.lit(None).cast("long"))
         writer = log.writeStream.foreachBatch(self.process).option("checkpointLocation", self.paths.checkpoint)
@@ -352,6 +331,7 @@ def run_batch_scoped_job(
     partitions: int | None = None,
     stored: tuple[DataFrame, DataFrame] | None = None,
     topic_partitions: int | None = None,
+    idle_seconds: int | None = None,
 ) -> StreamingQuery | None:
     """Detects within each arrival batch and writes the alert log and per-source totals.
 
@@ -363,10 +343,12 @@ def run_batch_scoped_job(
     (counters, profiles) keeps the per-source tables current after every micro-batch.
     ``topic_partitions`` is the number of topic partitions with messages (for landed files see
     ``landed_partitions``): no window closes before that many have been seen. Without it windows
-    close only when the input is drained, so a job that does not drain must have it.
+    close only when the input is drained, so a job that does not drain must have it, or
+    ``idle_seconds``: a partition whose last message is that much older than the newest one is not
+    waited for, and what it brings too late is set aside in the step table ``late``.
     ``partitions`` sets the shuffle and state partitions of the job's first run.
     """
-    job = _Job(spark, paths, config, True, LATENESS_SECONDS, True, stored, topic_partitions)
+    job = _Job(Steps(spark, paths.steps, topic_partitions, idle_seconds), paths, config, True, LATENESS_SECONDS, True, stored)
     return job.run(messages, mode, processing_time, drain, partitions)
 
 
@@ -382,6 +364,7 @@ def run_event_time_job(
     stored: tuple[DataFrame, DataFrame] | None = None,
     topic_partitions: int | None = None,
     signatures: bool = True,
+    idle_seconds: int | None = None,
 ) -> StreamingQuery | None:
     """Detects in event time, however far apart the records of a window arrive.
 
@@ -389,7 +372,7 @@ def run_event_time_job(
     ahead of it, do not count for windows; signature alerts cover all cleaned records. Other
     parameters are as in ``run_batch_scoped_job``.
     """
-    job = _Job(spark, paths, config, False, lateness_seconds, signatures, stored, topic_partitions)
+    job = _Job(Steps(spark, paths.steps, topic_partitions, idle_seconds), paths, config, False, lateness_seconds, signatures, stored)
     return job.run(messages, "tolerant", processing_time, drain, partitions)
 
 

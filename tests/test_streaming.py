@@ -203,6 +203,24 @@ def test_live_job_closes_windows_and_keeps_sources_current(spark, tmp_path):
     assert [tuple(r) for r in counters.collect()] == [("10.0.0.9", 110, 4)]
 
 
+def test_quiet_partition_does_not_stop_window_alerts(spark, tmp_path):
+    """Six blocked attempts and a message a day later raise the alert although a partition went quiet."""
+    folder, paths = str(tmp_path / "quiet"), jobs.JobPaths(str(tmp_path / "quiet_job"))
+    run = lambda: jobs.run_event_time_job(spark, _stream(spark, folder), paths, idle_seconds=3600)
+    _land(spark, folder, [record(at(0))], 1, 0, partition=1)
+    _land(spark, folder, _blocked(6, 10), 1, 0)
+    run()
+    assert spark.read.parquet(paths.windows).count() == 0
+    _land(spark, folder, [record(at(86_400))], 1, 100)
+    run()
+    assert [r["amount"] for r in spark.read.parquet(paths.windows).collect()] == [6]
+    # What the quiet partition brings for closed windows is set aside, not lost.
+    _land(spark, folder, _blocked(5, 20), 1, 100, partition=1)
+    run()
+    assert [r["amount"] for r in spark.read.parquet(paths.windows).collect()] == [6]
+    assert spark.read.parquet(f"{paths.steps}/late").count() == 5
+
+
 def test_resumed_job_keeps_alerts_of_partitions_read_later(spark, tmp_path):
     """One file per topic partition: the first one read is hours ahead of the burst in the other."""
     ahead = messages(spark, [record(at(0)), record(at(4 * 3600))], partition=0)
