@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ..functions.parsing import utc_hour
 from ..operators import detect, learning
 from ..operators.graph import connected_components
-from ..session import checkpointed
+from ..session import checkpointed, fresh_dir
 from .tables import Tables
 
 
+#: Records that the classifier learns from and is tuned on, at most.
+TRAINING_RECORDS = 2_000_000
 #: Partitions of the classifier's training rows, whatever the cluster.
 TRAINING_PARTITIONS = 64
 
@@ -39,26 +41,36 @@ def threat_label_classifier(spark: SparkSession, data_dir: str, holdout_every: i
 
     A class-weighted random forest is fitted on most of the other labelled records; a
     quarter of them tunes per-class multipliers on the predicted probabilities for the best
-    macro recall at an accuracy above the majority baseline. The forest draws its samples per
+    macro recall at an accuracy above the majority baseline. Of a large log both see a sample,
+    picked by record id, of about ``TRAINING_RECORDS``. The forest draws its samples per
     partition, so rows are put in a fixed number of partitions and in order first: the same
-    training data gives the same predictions on any number of cores.
+    training data gives the same predictions on any number of cores. Without labelled records to
+    learn from, predictions are NULL.
     """
     log = Tables(spark, data_dir).tolerant().filter(F.col("threat_label").isin(*learning.LABELS))
-    rows = checkpointed(learning.record_features(log))
+    path = fresh_dir(spark, "label_features")
+    learning.record_features(log).drop("source_ip", "dest_ip", "user_agent", "request_path").write.parquet(path)
+    rows = spark.read.parquet(path)
     held_out = F.col("offset") % holdout_every == 0
     tuning = F.floor(F.col("offset") / holdout_every) % 4 == 0
-    train = learning.with_class_weights(rows.filter(~held_out & ~tuning))
+    seen = rows.filter(~held_out)
+    share = TRAINING_RECORDS / max(seen.count(), 1)
+    if share < 1:
+        seen = seen.filter(F.pmod(F.xxhash64("partition", "offset"), F.lit(1_000_000)) < int(share * 1_000_000))
+    if seen.filter(~tuning).isEmpty():
+        return rows.filter(held_out).select("partition", "offset", "threat_label", F.lit(None).cast("string").alias("predicted"))
+    train = learning.with_class_weights(seen.filter(~tuning))
     train = train.repartition(TRAINING_PARTITIONS, "partition", "offset").sortWithinPartitions("partition", "offset")
     model = learning.label_classifier().fit(train)
-    multipliers = learning.tune_multipliers(model, rows.filter(~held_out & tuning))
+    multipliers = learning.tune_multipliers(model, seen.filter(tuning))
     scored = learning.predict_labels(model, rows.filter(held_out), multipliers)
     return scored.select("partition", "offset", "threat_label", "predicted")
 
 
 def source_behavior_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Sources grouped by traffic behaviour (volume, block rate, protocols, paths, signatures)."""
-    feats = learning.source_features(Tables(spark, data_dir).tolerant())
-    clustered = learning.behaviour_clusters(feats, k)
+    feats = checkpointed(learning.source_features(Tables(spark, data_dir).tolerant()))
+    clustered = feats.withColumn("cluster", F.lit(None)) if feats.isEmpty() else learning.behaviour_clusters(feats, k)
     return clustered.select(
         "source_ip", F.col("cluster").cast("int").alias("cluster"), "records", "bytes",
         "block_rate", "signature_rate", "distinct_paths", "distinct_dests",

@@ -171,7 +171,7 @@ def alert_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     records = scoring.alert_records(alerts).select(*stored.columns)
     for _ in range(2):
         sinks.append_alert_log(records, root, 0)
-    return spark.read.parquet(root).select(*stored.columns)
+    return spark.read.schema(ALERT_LOG_SCHEMA).parquet(root).select(*stored.columns)
 
 
 _BACKFILL_COLUMNS = ("alert_id", "ip_source", "attack_type", "severity", "window_start", "detected_at")

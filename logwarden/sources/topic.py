@@ -66,7 +66,7 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 
 def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Messages published to a topic folder, with the partition each landed in."""
-    return spark.read.parquet(folder)
+    return spark.read.schema("key binary, value binary, file_name string, line_no bigint, partition int").parquet(folder)
 
 
 def kafka_stream(
