@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import cleaning, detection, history, ingest, investigation, live, models, reports, scores, streams
+from .plans import cleaning, detection, history, ingest, investigation, live, models, reports, scores, streams, tuning
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -98,6 +98,10 @@ QUERIES: dict[str, Query] = {
     "log_history_job": history.log_history_job,
     "csv_file_detection_job": history.csv_file_detection_job,
     "traffic_rollup_job": history.traffic_rollup_job,
+    "late_alert_correction_job": history.late_alert_correction_job,
+    "source_address_merge_job": scores.source_address_merge_job,
+    "detection_threshold_curve": tuning.detection_threshold_curve,
+    "missed_attack_terms": tuning.missed_attack_terms,
     "stream_source_sessions": live.stream_source_sessions,
     "scan_then_injection_pairs": live.scan_then_injection_pairs,
     # Models.

@@ -48,30 +48,33 @@ def _ipv6(t: Column) -> Column:
         compressed & (missing >= 1),
         F.concat(left, F.array_repeat(F.lit("0"), missing), right),
     ).when(~compressed & (F.size(left) == 8), left)
-    valid = (
-        t.rlike(r"^[0-9a-f:]+$")
-        & (n_halves <= 2)
-        & groups.isNotNull()
-        & F.forall(groups, lambda g: g.rlike(_HEX_GROUP))
-    )
-    short = F.transform(groups, lambda g: F.regexp_replace(g, r"^0+(?=.)", ""))
+    characters = t.rlike(r"^[0-9a-f:]+$") & (n_halves <= 2)
+
+    def checked(groups: Column) -> Column:
+        valid = groups.isNotNull() & F.forall(groups, lambda g: g.rlike(_HEX_GROUP))
+        return F.when(valid, evaluated_once(F.transform(groups, lambda g: F.regexp_replace(g, r"^0+(?=.)", "")), _folded))
+
+    return F.when(characters, evaluated_once(groups, checked))
+
+
+def _folded(short: Column) -> Column:
+    """Eight groups as text, with the longest run of at least two zero groups (the first on a tie) as '::'."""
     flags = F.array_join(F.transform(short, lambda g: F.when(g == "0", "z").otherwise("n")), "")
-    # Longest run of at least two zero groups, the first one on a tie.
-    run = None
-    for length in range(8, 1, -1):
-        at = F.instr(flags, "z" * length)
-        cand = F.when(at > 0, F.struct(at.alias("at"), F.lit(length).alias("len")))
-        run = cand if run is None else F.coalesce(run, cand)
-    at, length = run["at"], run["len"]
-    head = F.array_join(F.slice(short, F.lit(1), F.greatest(at - 1, F.lit(0))), ":")
-    tail_start = at + length
-    tail = F.when(
-        tail_start <= 8, F.array_join(F.slice(short, tail_start, F.lit(9) - tail_start), ":")
-    ).otherwise(F.lit(""))
-    folded = F.when(run.isNotNull(), F.concat(head, F.lit("::"), tail)).otherwise(
-        F.array_join(short, ":")
-    )
-    return F.when(valid, folded)
+
+    def longest(flags: Column) -> Column:
+        runs = []
+        for length in range(8, 1, -1):
+            at = F.instr(flags, "z" * length)
+            runs.append(F.when(at > 0, F.struct(at.alias("at"), F.lit(length).alias("len"))))
+        return F.coalesce(*runs)
+
+    def fold(run: Column) -> Column:
+        after = run["at"] + run["len"]
+        head = F.array_join(F.slice(short, F.lit(1), run["at"] - 1), ":")
+        tail = F.array_join(F.slice(short, after, F.greatest(F.lit(9) - after, F.lit(0))), ":")
+        return F.when(run.isNull(), F.array_join(short, ":")).otherwise(F.concat(head, F.lit("::"), tail))
+
+    return evaluated_once(evaluated_once(flags, longest), fold)
 
 
 def normalize_ip(text: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import SEVERITY_BY_TYPE, SEVERITY_POINTS
+from ..functions.addresses import normalize_ip
 from ..functions.identity import stable_id
 from ..functions.signatures import points_of_severity, severity_of_type
 
@@ -267,3 +268,23 @@ def top_risk_sources(counters: DataFrame, profiles: DataFrame, n: int = 100) ->
         "alert_count",
         "attack_types",
     )
+
+
+def merge_addresses(counters: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per source address over both tables, and which written forms went into which.
+
+    Forms of one address have their points and alerts added up and their attack types united. Text
+    that is no address keeps a row of its own.
+    """
+    united = counters.unionByName(profiles, allowMissingColumns=True).withColumnRenamed("ip_source", "written")
+    # Few texts come more than once, and each is normalised once.
+    forms = united.select("written").distinct().select("written", F.coalesce(normalize_ip(F.col("written")), "written").alias("ip_source"))
+    types = F.array_sort(F.array_distinct(F.flatten(F.collect_set("attack_types"))))
+    merged = united.join(forms, "written").groupBy("ip_source").agg(
+        F.count_distinct("written").alias("written_forms"),
+        F.coalesce(F.sum("threat_score"), F.lit(0)).cast("long").alias("threat_score"),
+        F.coalesce(F.sum("alert_count"), F.lit(0)).cast("long").alias("alert_count"),
+        F.max("last_seen").alias("last_seen"),
+        types.alias("attack_types"),
+    )
+    return merged.withColumn("attack_types", F.when(F.size("attack_types") > 0, F.col("attack_types"))), forms

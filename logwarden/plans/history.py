@@ -12,7 +12,7 @@ from ..operators.rollups import ROLLUP_SCHEMA, store_rollup, traffic_per_span
 from ..session import fresh_dir
 from ..sources.csv_logs import ingest_csv_lines, quarantined_csv_lines
 from ..sources.messages import dedup_messages, parse_messages, rejected_messages
-from ..streaming.jobs import JobPaths
+from ..streaming.jobs import LATENESS_SECONDS, JobPaths, corrected_windows
 from .streams import write_backfill
 from .tables import Tables
 
@@ -69,3 +69,23 @@ def traffic_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_per_span(spark.read.schema(ROLLUP_SCHEMA).parquet(path)).select(
         "dest_ip", "span", "span_start", "records", "est_sources", "n", "p50", "p99"
     )
+
+
+_CORRECTION_SCHEMA = (
+    "alert_type string, source_ip string, dest_ip string, window_start timestamp, issued_amount bigint, amount bigint, status string"
+)
+
+
+def late_alert_correction_job(spark: SparkSession, data_dir: str, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+    """Windowed alerts after late records have arrived, beside what was issued without them.
+
+    Totals of the late records are added to those of the counted ones. Writes the corrected alerts
+    and, apart, a record of every correction.
+    """
+    root = fresh_dir(spark, "alert_correction")
+    log = Tables(spark, data_dir).shared_tolerant(with_broker_time=True)
+    corrected_windows(log, lateness_seconds).write.parquet(f"{root}/windows")
+    windows = spark.read.schema(_CORRECTION_SCHEMA).parquet(f"{root}/windows")
+    windows.filter("amount IS NOT NULL").drop("issued_amount", "status").write.parquet(f"{root}/alerts")
+    windows.filter("status != 'unchanged'").write.parquet(f"{root}/corrections")
+    return windows

@@ -205,3 +205,20 @@ def returning_attacker_sources(spark: SparkSession, data_dir: str, quiet_days: i
         .filter(F.col("quiet_days") >= quiet_days)
         .select("ip_source", "last_seen", "first_new_alert", "quiet_days", "new_alerts")
     )
+
+
+def source_address_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's counters and profile in one row, however its text was written.
+
+    Writes both tables anew, and a table of the written forms that went into each address.
+    """
+    root = fresh_dir(spark, "merged_addresses")
+    merged, forms = scoring.merge_addresses(*_upserted(spark, data_dir))
+    merged.write.parquet(f"{root}/sources")
+    sources = spark.read.schema(
+        "ip_source string, written_forms bigint, threat_score bigint, alert_count bigint, last_seen timestamp, attack_types array<string>"
+    ).parquet(f"{root}/sources")
+    sources.select("ip_source", "threat_score", "alert_count").write.parquet(f"{root}/ip_counters")
+    sources.filter("last_seen IS NOT NULL").select("ip_source", "last_seen", "attack_types").write.parquet(f"{root}/ip_profiles")
+    forms.write.parquet(f"{root}/written_forms")
+    return sources

@@ -210,6 +210,29 @@ def window_alerts(partials: DataFrame, config: DetectionConfig) -> DataFrame:
     )
 
 
+def corrected_windows(log: DataFrame, lateness_seconds: int = LATENESS_SECONDS, config: DetectionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windows that alert with or without late records: both amounts, and what that changes.
+
+    ``log`` has ``broker_time``. Records from ahead of their arrival never count.
+    """
+    lag = F.unix_micros("broker_time") - F.unix_micros("timestamp")
+    parts = log.filter(lag >= -FUTURE_SECONDS * 1_000_000).withColumn("batch_id", (lag > lateness_seconds * 1_000_000).cast("long"))
+    totals = (
+        # Late records have partial totals of their own.
+        window_partials(parts, config, F.lit(None).cast("timestamp"))
+        .groupBy("detector", "source_ip", "dest_ip", "window_start")
+        .agg(capped_long_sum(F.when(F.col("batch_id") == 0, F.col("amount"))).alias("issued"), capped_long_sum(F.col("amount")).alias("total"))
+    )
+    brute = F.col("detector") == "brute_force"
+    least = F.when(brute, config.brute_force_threshold).otherwise(config.volume_threshold)
+    issued, amount = (F.when(F.col(name) >= least, F.col(name)) for name in ("issued", "total"))
+    status = F.when(issued.isNull(), "added").when(amount.isNull(), "withdrawn").when(issued != amount, "changed").otherwise("unchanged")
+    return totals.filter(issued.isNotNull() | amount.isNotNull()).select(
+        F.when(brute, BRUTE_FORCE_TYPE).otherwise(VOLUME_TYPE).alias("alert_type"), "source_ip", "dest_ip", "window_start",
+        issued.alias("issued_amount"), amount.alias("amount"), status.alias("status"),
+    )
+
+
 def _signatures(batch: DataFrame, config: DetectionConfig) -> DataFrame:
     """Signature alerts in the layout of ``window_alerts``.
 
