@@ -5,6 +5,10 @@ the one with the lowest hash. Equal windows have equal anchors, so only windows
 occurs again, in another text or twice in the same one, can be repeated. Consecutive windows
 mostly share an anchor: one short stretch of text stands for all of them, and stretches with the
 same anchor can be compared in one place.
+
+An anchor that very many documents have, such as a common phrase, would bring too many different
+stretches to one place. Its windows go by their own hashes instead, each once for every batch of
+texts, so that only equal windows meet.
 """
 
 from __future__ import annotations
@@ -21,17 +25,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ..session import fresh_dir
+from ..session import checkpointed, fresh_dir
 from .arrays import BYTE_VALUES, NOT_SPACE, mixed, rolling_hashes, text_slices, utf8, word_hashes, words
+from .common import join_lookup
+
+#: Documents that may share an anchor before its windows are compared by their own hashes.
+CROWD = 20_000
 
 
 @dataclass(frozen=True)
 class Window:
-    """What is compared: ``length`` consecutive words or bytes, anchored at ``run`` of them."""
+    """What is compared: ``length`` consecutive words or bytes, anchored at ``run`` of them.
+
+    ``within`` says that an earlier place in the same document counts as well.
+    """
 
     unit: str
     length: int
     run: int
+    within: bool
 
     def units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(values, starts, ends, firsts, data): hashed units, their bytes, each text's first."""
@@ -106,8 +118,9 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
 def later_copies(keyed: DataFrame) -> DataFrame:
     """(node, copied): text_keys of a document whose whole text is also in an earlier one."""
     digests = keyed.select("node", "text_key", F.md5("text").alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first != last")
-    return digests.join(first, "digest").filter("node != first").groupBy("node").agg(F.collect_set("text_key").alias("copied"))
+    first = digests.groupBy(F.col("digest").alias("shared")).agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    later = join_lookup(digests, checkpointed(first.filter("first != last")), F.col("digest") == F.col("shared"))
+    return later.filter("node != first").groupBy("node").agg(F.collect_set("text_key").alias("copied"))
 
 
 def stored_by_node(rows: DataFrame, buckets: int, job: str) -> DataFrame:
@@ -183,6 +196,85 @@ def _anchor_rows(anchor: np.ndarray, node: np.ndarray, known: np.ndarray) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(node), pa.array(known)], names=["anchor", "node", "known"])
 
 
+def _wanted_stretches(batch: pa.RecordBatch, units: tuple, window: Window) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, anchor, start, count) of the stretches whose anchor is among their row's ``anchors``."""
+    text, anchor, start, count = Anchors(units[0], units[3], window).stretches()
+    wanted = batch.column("anchors")
+    owner = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy())
+    # Pairs of text and anchor, told apart by mixing both.
+    pairs = mixed(wanted.flatten().to_numpy().view(np.uint64)) ^ owner.astype(np.uint64)
+    kept = np.flatnonzero(np.isin(mixed(anchor.view(np.uint64)) ^ text.astype(np.uint64), pairs))
+    return text[kept], anchor[kept], start[kept], count[kept]
+
+
+def _comes_later(places: np.ndarray, within: bool) -> np.ndarray:
+    """Which of some places (two hashes of a window, node, start), in order, have an earlier equal window."""
+    if not len(places):
+        return np.zeros(0, bool)
+    opens = np.flatnonzero(np.append(True, (places[1:, :2] != places[:-1, :2]).any(1)))
+    first = np.repeat(opens, np.diff(np.append(opens, len(places))))
+    return (places[:, 2 : 4 if within else 3] != places[first, 2 : 4 if within else 3]).any(1)
+
+
+_WINDOWS = "hash long, check long, node long, start long, text_key long, end long, sure boolean"
+
+
+def crowded_repeats(texts: DataFrame, window: Window) -> DataFrame:
+    """SPANS of the windows at crowded ``anchors`` that occur earlier.
+
+    ``texts`` has (node, text_key, text, anchors). Windows that come earlier in the same batch of
+    texts are settled there. Only the earliest ones of each batch are shuffled, by two hashes of
+    the whole window, and are read in order without being gathered.
+    """
+    names = [part.split()[0] for part in _WINDOWS.split(", ")]
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 1 << 20):
+            units = window.units(batch.column("text"))
+            values, firsts = units[0], units[3]
+            text, _, start, count = _wanted_stretches(batch, units, window)
+            if not len(text):
+                continue
+            text = np.repeat(text, count)
+            at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(len(text))
+            hashes = [rolling_hashes(of, window.length)[at].view(np.int64) for of in (values, mixed(values + np.uint64(1)))]
+            node, key = (batch.column(name).to_numpy() for name in ("node", "text_key"))
+            places = np.stack([*hashes, node[text], at - firsts[text]], 1)
+            order = np.lexsort(places.T[::-1])
+            later = np.zeros(len(places), bool)
+            later[order] = _comes_later(places[order], window.within)
+            # Windows settled here that start one after the other are one span.
+            sure = np.flatnonzero(later)
+            sure = sure[np.argsort(at[sure], kind="stable")]
+            cuts = np.append(True, (np.diff(at[sure]) != 1) | (np.diff(text[sure]) != 0))[: len(sure)]
+            low, high = sure[cuts], sure[np.append(cuts[1:], True)[: len(sure)]]
+            rows = np.append(low, np.flatnonzero(~later))
+            ends = places[np.append(high, np.flatnonzero(~later)), 3] + window.length
+            columns = [*places[rows].T, key[text[rows]], ends, np.arange(len(rows)) < len(low)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The earliest place of the last window is compared with the next batch too.
+        head = np.zeros((0, 4), np.int64)
+        for batch in batches:
+            places = np.stack([batch.column(name).to_numpy() for name in names[:4]], 1)
+            # Settled spans stand apart: their windows' earliest places are other rows.
+            unsettled = ~batch.column("sure").to_numpy(zero_copy_only=False)
+            later = ~unsettled
+            every = np.concatenate([head, places[unsettled]])
+            later[unsettled] = _comes_later(every, window.within)[len(head) :]
+            if len(every):
+                head = every[(every[:, :2] == every[-1, :2]).all(1)][:1]
+            yield batch.filter(pa.array(later)).select(["node", "text_key", "start", "end"])
+
+    return (
+        texts.mapInArrow(settle, _WINDOWS)
+        .repartition(F.when(F.col("sure"), F.xxhash64("node")).otherwise(F.col("hash")))
+        .sortWithinPartitions("hash", "check", "node", "start")
+        .mapInArrow(compare, SPANS)
+    )
+
+
 Finish = Callable[[str, np.ndarray], tuple]
 FindRepeats = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 _STRETCHES = "anchor long, node long, text_key long, start long, count long, piece binary"
@@ -190,6 +282,21 @@ _STRETCHES = "anchor long, node long, text_key long, start long, count long, pie
 SPANS = "node long, text_key long, start long, end long"
 
 
+def _split_by_crowd(anchors: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(node, anchors) twice: with the anchors of at most CROWD documents, and with the others.
+
+    The second is None where no anchor has more.
+    """
+    each = anchors.select("node", F.explode("anchors").alias("anchor"))
+    counts = each.groupBy(F.col("anchor").alias("common")).count()
+    common = checkpointed(counts.filter(F.col("count") > CROWD).select("common"))
+    if common.isEmpty():
+        return anchors, None
+    each = join_lookup(each, common, F.col("anchor") == F.col("common"), "left")
+    few, many = (each.filter(where).groupBy("node").agg(F.collect_list("anchor").alias("anchors")) for where in ("common is null", "common is not null"))
+    return few, many
+
+
 def remove_repeats(docs: DataFrame, window: Window, find: FindRepeats, finish: Finish, columns: str) -> DataFrame:
     """Documents without the units covered by windows that occur earlier.
 
@@ -209,14 +316,9 @@ def remove_repeats(docs: DataFrame, window: Window, find: FindRepeats, finish: F
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1 << 20):
-            values, begins, ends, firsts, data = window.units(batch.column("text"))
-            text, anchor, start, count = Anchors(values, firsts, window).stretches()
-            wanted = batch.column("anchors")
-            owner = np.repeat(np.arange(len(wanted)), pc.list_value_length(wanted).to_numpy())
-            # Pairs of text and anchor, told apart by mixing both.
-            pairs = mixed(wanted.flatten().to_numpy().view(np.uint64)) ^ owner.astype(np.uint64)
-            kept = np.flatnonzero(np.isin(mixed(anchor.view(np.uint64)) ^ text.astype(np.uint64), pairs))
-            text, anchor, start, count = text[kept], anchor[kept], start[kept], count[kept]
+            units = window.units(batch.column("text"))
+            _, begins, ends, firsts, data = units
+            text, anchor, start, count = _wanted_stretches(batch, units, window)
             raw = data.tobytes()
             lows, highs = begins[start], ends[start + count + window.length - 2]
             pieces = [raw[low:high] for low, high in zip(lows.tolist(), highs.tolist(), strict=True)]
@@ -233,15 +335,19 @@ def remove_repeats(docs: DataFrame, window: Window, find: FindRepeats, finish: F
             )
 
     searched = texts.filter("not copy")
-    stretches = searched.join(repeated_anchors(searched, window), "node").select("node", "text_key", "text", "anchors")
+    anchors, crowded = _split_by_crowd(stored_by_node(repeated_anchors(searched, window), buckets, "repeat_anchors"))
     spans = (
-        stretches.mapInArrow(cut, _STRETCHES)
+        searched.join(anchors, "node")
+        .select("node", "text_key", "text", "anchors")
+        .mapInArrow(cut, _STRETCHES)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "node", "start", "text_key")
         .mapInArrow(find, SPANS)
-        .groupBy("node")
-        .agg(*[F.collect_list(name).alias(f"{name}s") for name in ("text_key", "start", "end")])
     )
+    if crowded is not None:
+        common = searched.join(crowded, "node").select("node", "text_key", "text", "anchors")
+        spans = spans.unionByName(crowded_repeats(common, window))
+    spans = spans.groupBy("node").agg(*[F.collect_list(name).alias(f"{name}s") for name in ("text_key", "start", "end")])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

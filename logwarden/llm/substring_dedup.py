@@ -1,10 +1,10 @@
 """Substring dedup: words inside long passages that an earlier document has too are removed.
 
 Suffixes (every word with those after it) are grouped by the anchor of their passage, and each
-group's part of the suffix tree is grown from the top. A group has no size bound: a large one is
-read in batches, with its distinct passages so far kept in memory. A prefix is extended word
-by word for as long as several suffixes share it, so its length varies; suffixes that stand
-alone are leaves and drop out. The nodes left at the depth of a window are the passages that
+group's part of the suffix tree is grown from the top. Where too many documents share an anchor,
+its suffixes are grouped by their whole passage instead, so a group stays small or has equal
+passages only. A prefix is extended word by word for as long as several suffixes share it, so its
+length varies; suffixes that stand alone are leaves and drop out. The nodes left at the depth of a window are the passages that
 repeat, and runs of such windows are the maximal repeats.
 
 Only suffixes that can repeat are looked at: see ``repeats``, whose anchors also decide which
@@ -125,7 +125,7 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE, keep_text:
         return _without(text, removed)[: 4 if keep_text else 3]
 
     columns = "n_words long, n_removed long, kept_sha256 string" + ", kept string" * keep_text
-    window = Window("word", passage, min(ANCHOR, passage))
+    window = Window("word", passage, min(ANCHOR, passage), within=False)
     return remove_repeats(docs, window, _find_in(passage), finish, columns)
 
 

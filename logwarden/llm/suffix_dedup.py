@@ -2,7 +2,8 @@
 
 Stretches that may repeat (see ``repeats``) are gathered by their anchors, and all suffixes of a
 batch of them are sorted by induction with the prefixes that neighbours share. Neighbours that
-share a whole string are equal there; every occurrence but the earliest is removed.
+share a whole string are equal there; every occurrence but the earliest is removed. Strings at an
+anchor that very many documents have are compared by hashes of the whole string.
 """
 
 from __future__ import annotations
@@ -150,7 +151,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING, keep_bytes: b
         return done[: 5 if keep_bytes else 4]
 
     columns = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_bytes
-    return remove_repeats(docs, Window("byte", length, min(ANCHOR, length)), _find_in(length), finish, columns)
+    return remove_repeats(docs, Window("byte", length, min(ANCHOR, length), within=True), _find_in(length), finish, columns)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,17 @@ def test_few_different_words_in_small_batches(spark, monkeypatch):
     assert batches != (5,)
 
 
+def test_common_phrases_go_by_whole_passages(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 3)
+    pick = random.Random(8)
+    texts = {doc: " ".join(pick.choice("abc") for _ in range(pick.randint(0, 50))) for doc in range(60)}
+    assert found(remove_repeated_passages(documents(spark, list(texts.items())), 7)) == brute_force(texts, 7)
+    line = "a phrase that is found in nearly every document of the whole table and goes on"
+    texts = {doc: f"{doc} {doc % 7} {line} {doc % 5} {line} {doc % 3} {line}" for doc in range(50)}
+    texts[50] = f"{texts[3]} {texts[4]}"
+    assert found(remove_repeated_passages(documents(spark, list(texts.items())))) == brute_force(texts)
+
+
 def test_odd_rows(spark):
     line = " ".join(f"w{n}" for n in range(13))
     rows = [(None, line), (1, None), (2, ""), (3, "short copy"), (4, "short copy"), (5, f"x  {line}\ty"), (5, f"x  {line}\ty")]

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from logwarden.llm import suffix_dedup
+from logwarden.llm import repeats, suffix_dedup
 from logwarden.llm.suffix_dedup import documents_without_repeats, remove_repeated_strings
 
 from .corpus import documents
@@ -49,6 +49,14 @@ def test_few_letters_in_small_batches(spark, monkeypatch):
         assert found(remove_repeated_strings(documents(spark, list(texts.items())), 9)) == brute_force(texts, 9)
 
 
+def test_common_strings_go_by_their_hashes(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 3)
+    pick = random.Random(7)
+    for letters in ("a", "ab", "xyé"):
+        texts = {doc: "".join(pick.choice(letters) for _ in range(pick.randint(0, 60))) for doc in range(40)}
+        assert found(remove_repeated_strings(documents(spark, list(texts.items())), 9)) == brute_force(texts, 9)
+
+
 def test_odd_rows(spark):
     text = "".join(f"{n} " for n in range(60))
     rows = [(None, text), (1, None), (2, ""), (3, "short copy"), (4, "short copy"), (5, f"x{text}y"), (5, f"x{text}y")]
