@@ -188,21 +188,27 @@ def signature_alerts(
     same rows as a union of per-family filters without reading the input once per family.
     ``carry`` names further input columns to keep on each alert.
     """
-    labels = F.array(
-        *[F.when(family_matches(f), F.lit(f.alert_type)) for f in config.families]
+    hits = log.select(
+        *SIGNATURE_COLUMNS[:6], "timestamp", *carry, F.explode(matching_types(config.families)).alias("hit")
     )
-    return (
-        log.select(
-            *SIGNATURE_COLUMNS[:6], "timestamp", *carry, F.explode(labels).alias("alert_type")
-        )
-        .filter(F.col("alert_type").isNotNull())
-        .select(
-            *SIGNATURE_COLUMNS[:6],
-            *carry,
-            "alert_type",
-            severity_of_type(F.col("alert_type"), config.severity_by_type).alias("severity"),
-            F.col("timestamp").alias("first_seen"),
-        )
+    return alerts_of_hits(hits.filter(F.col("hit").isNotNull()), config, carry)
+
+
+def matching_types(families) -> Column:
+    """The alert type of every signature family that a record matches, NULL for the others."""
+    return F.array(*[F.when(family_matches(f), F.lit(f.alert_type)) for f in families])
+
+
+def alerts_of_hits(
+    hits: DataFrame, config: DetectionConfig = DEFAULT_CONFIG, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Signature alerts from records with a matching alert type each, as ``hit``."""
+    return hits.select(
+        *SIGNATURE_COLUMNS[:6],
+        *carry,
+        F.col("hit").alias("alert_type"),
+        severity_of_type(F.col("hit"), config.severity_by_type).alias("severity"),
+        F.col("timestamp").alias("first_seen"),
     )
 
 

@@ -38,10 +38,14 @@ def _family(name: str):
     return next(f for f in SIGNATURE_FAMILIES if f.name == name)
 
 
+def _signature_alerts(spark: SparkSession, data_dir: str, families, config: DetectionConfig) -> DataFrame:
+    hits = Tables(spark, data_dir).hits(detect.matching_types(families), *detect.SIGNATURE_COLUMNS[:6])
+    return detect.alerts_of_hits(hits, config).select(*detect.SIGNATURE_COLUMNS)
+
+
 def _family_query(name: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        log = Tables(spark, data_dir).tolerant()
-        return detect.family_alerts(log, _family(name)).select(*detect.SIGNATURE_COLUMNS)
+        return _signature_alerts(spark, data_dir, (_family(name),), DEFAULT_CONFIG)
 
     return query
 
@@ -59,8 +63,7 @@ path_traversal_alerts.__doc__ = "Records whose request path holds a directory-tr
 def signature_alerts(spark: SparkSession, data_dir: str,
                      config: DetectionConfig = DEFAULT_CONFIG) -> DataFrame:
     """All four signature families over the same records, one alert per matching family."""
-    log = Tables(spark, data_dir).tolerant()
-    return detect.signature_alerts(log, config).select(*detect.SIGNATURE_COLUMNS)
+    return _signature_alerts(spark, data_dir, config.families, config)
 
 
 def all_alerts(spark: SparkSession, data_dir: str,
@@ -120,7 +123,6 @@ def signature_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     Every rule is evaluated once per record in a single scan; the matching rule numbers are
     exploded and counted, with exact distinct sources per rule.
     """
-    log = Tables(spark, data_dir).tolerant()
     hits = []
     catalogue = []
     for family in SIGNATURE_FAMILIES:
@@ -130,11 +132,7 @@ def signature_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.when(rule_matches(family.field, pattern),
                        F.struct(F.lit(family.name).alias("family"), F.lit(no).alias("rule_no")))
             )
-    matched = (
-        log.select("source_ip", F.explode(F.array(*hits)).alias("hit"))
-        .filter(F.col("hit").isNotNull())
-        .select("hit.family", "hit.rule_no", "source_ip")
-    )
+    matched = Tables(spark, data_dir).hits(F.array(*hits), "source_ip").select("hit.family", "hit.rule_no", "source_ip")
     counts = matched.groupBy("family", "rule_no").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("source_ip").alias("sources")
     )
@@ -153,7 +151,6 @@ def signature_rule_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows when a rule turns noisy, for instance after a change in the traffic it sees.
     Same single scan as ``signature_rule_hits``; days without hits are not listed.
     """
-    log = Tables(spark, data_dir).tolerant()
     hits = [
         F.when(rule_matches(family.field, pattern),
                F.struct(F.lit(family.name).alias("family"), F.lit(no).alias("rule_no")))
@@ -161,10 +158,8 @@ def signature_rule_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         for no, pattern in enumerate(family.rules, start=1)
     ]
     return (
-        log.select(utc_day(F.col("timestamp")).alias("day"), "source_ip",
-                   F.explode(F.array(*hits)).alias("hit"))
-        .filter(F.col("hit").isNotNull())
-        .groupBy("day", F.col("hit.family").alias("family"), F.col("hit.rule_no").alias("rule_no"))
+        Tables(spark, data_dir).hits(F.array(*hits), "source_ip")
+        .groupBy(utc_day(F.col("timestamp")).alias("day"), F.col("hit.family").alias("family"), F.col("hit.rule_no").alias("rule_no"))
         .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("source_ip").alias("sources"))
     )
 
@@ -175,15 +170,13 @@ def rule_precision_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     Hits without a label count as not flagged. Rules without hits are listed with neither
     precision nor rank; equal precisions share a rank.
     """
-    log = Tables(spark, data_dir).tolerant()
     rules = [(family, no, pattern) for family in SIGNATURE_FAMILIES for no, pattern in enumerate(family.rules, start=1)]
     flagged = F.coalesce(F.col("threat_label").isin("malicious", "suspicious"), F.lit(False))
-    matched = log.select(
-        flagged.alias("flagged"),
-        F.col("threat_label").isNull().alias("unlabelled"),
-        F.explode(F.array(*[F.when(rule_matches(f.field, pattern), n) for n, (f, _, pattern) in enumerate(rules)])).alias("rule"),
+    found = F.array(*[F.when(rule_matches(f.field, pattern), n) for n, (f, _, pattern) in enumerate(rules)])
+    matched = Tables(spark, data_dir).hits(found, "threat_label").select(
+        flagged.alias("flagged"), F.col("threat_label").isNull().alias("unlabelled"), F.col("hit").alias("rule")
     )
-    counts = matched.filter("rule is not null").groupBy("rule").agg(
+    counts = matched.groupBy("rule").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("flagged").alias("flagged"), F.count_if("unlabelled").alias("unlabelled")
     )
     every = spark.createDataFrame([(n, f.name, no) for n, (f, no, _) in enumerate(rules)], "rule int, family string, rule_no int")

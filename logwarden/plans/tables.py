@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..schemas import ALERT_LOG_SCHEMA, COUNTERS_SCHEMA, PROFILES_SCHEMA
 from ..session import fresh_dir, table_path
 from ..sources.csv_logs import read_log_lines
-from ..sources.messages import read_messages, tolerant_log
+from ..sources.messages import read_messages, tolerant_hits, tolerant_log
 
 #: What the detectors read of a log record.
 DETECTION_COLUMNS = (
@@ -32,6 +32,10 @@ class Tables:
     def tolerant(self, with_broker_time: bool = False) -> DataFrame:
         return tolerant_log(self.messages(), with_broker_time)
 
+    def hits(self, found: Column, *columns: str) -> DataFrame:
+        """What ``found`` holds for the records of the tolerant log, with some of their fields."""
+        return tolerant_hits(self.messages(), found, *columns)
+
     def shared_tolerant(self, with_broker_time: bool = False) -> DataFrame:
         """The detectors' columns of the tolerant log, written once to the checkpoint folder.
 

@@ -8,7 +8,7 @@ caller needs cross the network, never the raw JSON payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import (
@@ -73,6 +73,25 @@ def tolerant_log(messages: DataFrame, with_broker_time: bool = False) -> DataFra
     )
 
 
+def tolerant_hits(messages: DataFrame, found: Column, *columns: str) -> DataFrame:
+    """(partition, offset, timestamp, *columns, hit): what was found in each record of the tolerant log.
+
+    ``found`` is an array over the record's fields; each of its elements but NULL is a hit. It is
+    worked out before the de-duplication, so records without hits are not shuffled. The place in
+    the array tells a record's hits apart, equal ones too.
+    """
+    parsed = parse_messages(messages.filter(F.col("value").isNotNull()))
+    kept = dict.fromkeys((*MESSAGE_ID, "timestamp", *columns))
+    return (
+        parsed.select(*kept, F.posexplode(found).alias("place", "hit"))
+        .filter(F.col("hit").isNotNull())
+        .dropDuplicates([*MESSAGE_ID, "place"])
+        .drop("place")
+        .withColumn("timestamp", parse_time_tolerant(F.col("timestamp")))
+        .filter(F.col("timestamp").isNotNull())
+    )
+
+
 def strict_log(messages: DataFrame, with_broker_time: bool = False) -> DataFrame:
     """Every distinct message parsed without cleaning; unparsable times become NULL."""
     parsed = parse_messages(messages, with_broker_time)
