@@ -12,7 +12,7 @@ from logwarden.plans import streams
 from logwarden.plans.tables import Tables
 from logwarden.schemas import COUNTERS_SCHEMA, PROFILES_SCHEMA
 from logwarden.sources.messages import tolerant_log
-from logwarden.sources.topic import landed_stream
+from logwarden.sources.topic import landed_partitions, landed_stream
 from logwarden.streaming import jobs
 
 from .helpers import at, messages, record
@@ -240,3 +240,15 @@ def test_job_that_does_not_drain_needs_the_number_of_partitions(spark, landing,
     for run in (jobs.run_batch_scoped_job, jobs.run_event_time_job):
         with pytest.raises(ValueError, match="topic_partitions"):
             run(spark, _stream(spark, landing), jobs.JobPaths(str(tmp_path / "unknown")))
+
+
+def test_topic_stored_as_a_folder_of_files_is_streamed_whole(spark, tmp_path):
+    """The stored topic may be one file or a folder of files with any names."""
+    topic = f"{tmp_path}/log_messages.parquet"
+    _land(spark, topic, [record(at(1)), None], 1, 0)
+    _land(spark, topic, [record(at(2)), None], 1, 1)  # offset 1 comes twice
+    _land(spark, topic, [record(at(3))], 1, 0, partition=1)
+    for query in (streams.log_stream_source, streams.stream_dedup_messages):
+        got = sorted((r["partition"], r["offset"]) for r in query(spark, str(tmp_path)).collect())
+        assert got == [(0, 0), (0, 1), (0, 2), (1, 0)]
+    assert landed_partitions(spark, streams.landed_path(str(tmp_path))) == 2
