@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from logwarden.plans import cleaning
+from logwarden.sources.messages import tolerant_log
 
 from .helpers import at, messages, record
 
@@ -18,6 +19,12 @@ def _stored(spark, tmp_path, records) -> str:
     return str(tmp_path)
 
 
+def test_cleaning_parses_each_time_once(spark):
+    log = tolerant_log(messages(spark, [record(at(1)), record("soon")]))
+    assert len(re.findall(r"gettimestamp\(|try_to_timestamp\(", _plan(log))) == 1
+    assert log.count() == 1
+
+
 def test_retries_are_chained_by_digest(spark, tmp_path):
     folder = _stored(spark, tmp_path, [record(at(1)), record(at(1)), record(at(2))])
     kept = cleaning.producer_retry_dedup(spark, folder)
