@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from logwarden.plans import cleaning
+from logwarden.plans import cleaning, investigation
 from logwarden.sources.messages import tolerant_log
 
 from .helpers import at, messages, record
@@ -25,6 +25,14 @@ def test_cleaning_parses_each_time_once(spark):
     assert log.count() == 1
 
 
+def test_hidden_attacks_are_found_before_the_shuffle(spark, tmp_path):
+    folder = _stored(spark, tmp_path, [record(at(1), request_path="/a?q=%3CSCRIPT%3E"), record(at(2))])
+    alerts = investigation.evasive_request_alerts(spark, folder)
+    plan = _plan(alerts)
+    assert 0 <= plan.index("Aggregate") < plan.index("Generate")
+    assert [r["alert_type"] for r in alerts.collect()] == ["XSS_PATTERNS"]
+
+
 def test_retries_are_chained_by_digest(spark, tmp_path):
     folder = _stored(spark, tmp_path, [record(at(1)), record(at(1)), record(at(2))])
     kept = cleaning.producer_retry_dedup(spark, folder)
