@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from logwarden.plans import cleaning, investigation
-from logwarden.sources.messages import tolerant_log
+from logwarden.sources.messages import rejected_messages, tolerant_log
 
 from .helpers import at, messages, record
 
@@ -19,6 +19,12 @@ def _stored(spark, tmp_path, records) -> str:
     return str(tmp_path)
 
 
+def test_rejected_messages_parse_each_payload_once(spark):
+    rejected = rejected_messages(messages(spark, [record(at(1)), None, "{", record("soon")]))
+    assert _plan(rejected).count("from_json(") == 1
+    assert sorted(r["reason"] for r in rejected.collect()) == ["bad_timestamp", "malformed", "null_payload"]
+
+
 def test_cleaning_parses_each_time_once(spark):
     log = tolerant_log(messages(spark, [record(at(1)), record("soon")]))
     assert len(re.findall(r"gettimestamp\(|try_to_timestamp\(", _plan(log))) == 1
