@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import re
 
-from logwarden.plans import cleaning, investigation
-from logwarden.sources.messages import rejected_messages, tolerant_log
+from pyspark.sql import functions as F
+
+from logwarden.operators import detect
+from logwarden.plans import cleaning, detection, investigation, reports
+from logwarden.plans.tables import Tables
+from logwarden.sources.messages import judged_messages, rejected_messages, tolerant_log
 
 from .helpers import at, messages, record
 
@@ -45,3 +49,15 @@ def test_retries_are_chained_by_digest(spark, tmp_path):
     keys = re.findall(r"windowspecdefinition\((\w+)#", _plan(kept))
     assert keys and set(keys) == {"payload"}
     assert sorted(r["offset"] for r in kept.collect()) == [0, 2]
+
+
+# Requests made up for the tests, with an attack in all but the first.
+_REQUESTS = [record(at(1)), record(at(2), request_path="/a?id=1=1"), record(at(3), user_agent="sqlmap/1.8", request_path="/../x")]
+
+
+def test_alerts_need_no_searched_texts(spark, tmp_path):
+    tables = Tables(spark, _stored(spark, tmp_path, _REQUESTS + [record(at(60 + n), action="blocked") for n in range(6)]))
+    matched = tables.shared_matched()
+    assert not {"user_agent", "request_path"} & set(matched.columns)
+    found, expected = (sorted(map(str, detect.all_alerts(log).collect())) for log in (matched, tables.shared_tolerant()))
+    assert found == expected and len(found) == 4
