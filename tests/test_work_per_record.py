@@ -61,3 +61,9 @@ def test_alerts_need_no_searched_texts(spark, tmp_path):
     assert not {"user_agent", "request_path"} & set(matched.columns)
     found, expected = (sorted(map(str, detect.all_alerts(log).collect())) for log in (matched, tables.shared_tolerant()))
     assert found == expected and len(found) == 4
+
+
+def test_attack_sessions_parse_the_topic_once(spark, tmp_path):
+    sessions = reports.source_attack_sessions(spark, _stored(spark, tmp_path, _REQUESTS))
+    assert "from_json(" not in _plan(sessions)
+    assert [(r["records"], r["alerts"]) for r in sessions.collect()] == [(2, 3)]
