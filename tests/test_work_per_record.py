@@ -67,3 +67,9 @@ def test_attack_sessions_parse_the_topic_once(spark, tmp_path):
     sessions = reports.source_attack_sessions(spark, _stored(spark, tmp_path, _REQUESTS))
     assert "from_json(" not in _plan(sessions)
     assert [(r["records"], r["alerts"]) for r in sessions.collect()] == [(2, 3)]
+
+
+def test_single_rules_are_searched_only_where_a_family_matches(spark, tmp_path):
+    log = Tables(spark, _stored(spark, tmp_path, _REQUESTS)).tolerant()
+    found = log.orderBy("offset").select(detection._rules_found([F.lit(1)]).alias("found")).collect()
+    assert [r["found"] for r in found] == [None, [1], [1]]
