@@ -63,6 +63,11 @@ def test_alerts_need_no_searched_texts(spark, tmp_path):
     assert found == expected and len(found) == 4
 
 
+def test_attack_sequences_read_no_searched_texts(spark, tmp_path):
+    sequences = investigation.attack_sequences(spark, _stored(spark, tmp_path, _REQUESTS))
+    assert "request_path" not in _plan(sequences)
+
+
 def test_attack_sessions_parse_the_topic_once(spark, tmp_path):
     sessions = reports.source_attack_sessions(spark, _stored(spark, tmp_path, _REQUESTS))
     assert "from_json(" not in _plan(sessions)
