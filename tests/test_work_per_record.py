@@ -78,3 +78,13 @@ def test_single_rules_are_searched_only_where_a_family_matches(spark, tmp_path):
     log = Tables(spark, _stored(spark, tmp_path, _REQUESTS)).tolerant()
     found = log.orderBy("offset").select(detection._rules_found([F.lit(1)]).alias("found")).collect()
     assert [r["found"] for r in found] == [None, [1], [1]]
+
+
+def test_records_and_rejected_messages_come_from_one_parse(spark):
+    landed = messages(spark, [record(at(1)), None, "{", record("soon")])
+    judged = judged_messages(landed)
+    assert _plan(judged).count("from_json(") == 1
+    columns = ("partition", "offset", "reason", "value")
+    rejected = judged.filter("reason IS NOT NULL").select(*columns)
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, rejected_messages(landed).select(*columns).collect()))
+    assert judged.count() == 4
