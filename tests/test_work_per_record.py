@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logwarden.operators import detect
 from logwarden.plans import cleaning, detection, investigation, reports
 from logwarden.plans.tables import Tables
-from logwarden.sources.messages import judged_messages, rejected_messages, tolerant_log
+from logwarden.sources.messages import dedup_messages, judged_messages, rejected_messages, tolerant_log
 
 from .helpers import at, messages, record
 
@@ -88,3 +88,10 @@ def test_records_and_rejected_messages_come_from_one_parse(spark):
     rejected = judged.filter("reason IS NOT NULL").select(*columns)
     assert sorted(map(str, rejected.collect())) == sorted(map(str, rejected_messages(landed).select(*columns).collect()))
     assert judged.count() == 4
+
+
+def test_copies_are_compared_by_offset_first(spark):
+    landed = messages(spark, [record(at(1)), record(at(2))])
+    kept = dedup_messages(landed.unionByName(landed))
+    assert "Sort [offset#" in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["offset"] for r in kept.collect()) == [0, 1]
