@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from logwarden.functions.parsing import clean_time_text, parse_time_strict, parse_time_tolerant
 from logwarden.operators import detect
 from logwarden.plans import cleaning, detection, investigation, reports
 from logwarden.plans.tables import Tables
@@ -95,3 +96,14 @@ def test_copies_are_compared_by_offset_first(spark):
     kept = dedup_messages(landed.unionByName(landed))
     assert "Sort [offset#" in kept._jdf.queryExecution().executedPlan().toString()
     assert sorted(r["offset"] for r in kept.collect()) == [0, 1]
+
+
+def test_times_are_cleaned_only_where_needed(spark):
+    times = ["2026-03-02T00:00:01", "[2026-03-02T00:00:02]", " 2026-03-02T00:00:03Z", "2026-03-02t00:00:04", "2026-03-02 T0:00:05",
+             "2026-03-0\u0662T00:00:06", "20260-3-02T00:00:07", "2026-03-02T00:00:0x", "+026-03-02T00:00:09", "", None]
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    parsed = df.select(parse_time_tolerant(F.col("t")).alias("parsed"), parse_time_strict(clean_time_text(F.col("t"))).alias("cleaned"))
+    assert re.search(r"CASE WHEN .* ELSE regexp_replace", _plan(df.select(parse_time_tolerant(F.col("t")))))
+    rows = parsed.collect()
+    assert [r["parsed"] for r in rows] == [r["cleaned"] for r in rows]
+    assert [r["parsed"] is not None for r in rows] == [True] * 3 + [False] * 8
