@@ -6,7 +6,9 @@ import re
 
 from pyspark.sql import functions as F
 
+from logwarden.config import SIGNATURE_FAMILIES
 from logwarden.functions.parsing import clean_time_text, parse_time_strict, parse_time_tolerant
+from logwarden.functions.signatures import family_matches
 from logwarden.operators import detect
 from logwarden.plans import cleaning, detection, investigation, reports
 from logwarden.plans.tables import Tables
@@ -107,3 +109,11 @@ def test_times_are_cleaned_only_where_needed(spark):
     rows = parsed.collect()
     assert [r["parsed"] for r in rows] == [r["cleaned"] for r in rows]
     assert [r["parsed"] is not None for r in rows] == [True] * 3 + [False] * 8
+
+
+def test_rules_with_a_common_part_are_skipped_together(spark):
+    traversal = next(f for f in SIGNATURE_FAMILIES if f.name == "traversal")
+    df = spark.createDataFrame([("/a/b",), ("/a/../b",), ("/..%5cb",), ("/a..b",), (None,)], "request_path string")
+    found = df.select(family_matches(traversal).alias("found"))
+    assert re.search(r"contains\(request_path#?\w*, \.\.\)", found._jdf.queryExecution().analyzed().toString(), re.I)
+    assert [r["found"] for r in found.collect()] == [False, True, True, False, False]
