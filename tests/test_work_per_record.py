@@ -12,7 +12,7 @@ from logwarden.functions.signatures import family_matches
 from logwarden.operators import detect
 from logwarden.plans import cleaning, detection, investigation, reports
 from logwarden.plans.tables import Tables
-from logwarden.sources.messages import dedup_messages, judged_messages, rejected_messages, tolerant_log
+from logwarden.sources.messages import dedup_messages, judged_messages, matched_log, rejected_messages, tolerant_log
 
 from .helpers import at, messages, record
 
@@ -117,3 +117,12 @@ def test_rules_with_a_common_part_are_skipped_together(spark):
     found = df.select(family_matches(traversal).alias("found"))
     assert re.search(r"contains\(request_path#?\w*, \.\.\)", found._jdf.queryExecution().analyzed().toString(), re.I)
     assert [r["found"] for r in found.collect()] == [False, True, True, False, False]
+
+
+def test_copies_of_matched_records_are_removed_as_one_column(spark):
+    landed = messages(spark, _REQUESTS)
+    log = matched_log(landed.unionByName(landed), detect.matching_types(SIGNATURE_FAMILIES), "source_ip", "timestamp", "partition", "offset")
+    assert log.columns == ["source_ip", "timestamp", "partition", "offset", "matched"]
+    assert set(re.findall(r"first\((\w+)", _plan(log))) == {"_record"}
+    found = {r["offset"]: r["matched"] for r in log.collect()}
+    assert log.count() == 3 and found == {0: [], 1: ["SQL_INJECTION"], 2: ["tool_based_attack", "PATH_TRAVERSAL"]}
