@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from logwarden.config import SIGNATURE_FAMILIES
-from logwarden.functions.parsing import clean_time_text, parse_time_strict, parse_time_tolerant
+from logwarden.functions.parsing import capped_long_sum, capped_window_sum, clean_time_text, parse_time_strict, parse_time_tolerant
 from logwarden.functions.signatures import family_matches
 from logwarden.operators import detect
 from logwarden.plans import cleaning, detection, investigation, reports
@@ -126,3 +126,17 @@ def test_copies_of_matched_records_are_removed_as_one_column(spark):
     assert set(re.findall(r"first\((\w+)", _plan(log))) == {"_record"}
     found = {r["offset"]: r["matched"] for r in log.collect()}
     assert log.count() == 3 and found == {0: [], 1: ["SQL_INJECTION"], 2: ["tool_based_attack", "PATH_TRAVERSAL"]}
+
+
+def test_volumes_are_added_up_without_decimals(spark):
+    top, low = 2**63 - 1, -(2**63)
+    groups = [[1, 2, None], [-1], [-1, 2**32], [top], [low], [top, 1], [low, -1], [top, top, low, low], [top, top, low], [low, low, top, 5], [None], [2**32 - 1, 1], [top] * 9 + [low] * 9]
+    df = spark.createDataFrame([(i, v) for i, group in enumerate(groups) for v in group], "i int, v bigint")
+    sums = df.groupBy("i").agg(capped_window_sum(F.col("v")).alias("fast"), capped_long_sum(F.col("v")).alias("exact"))
+    assert re.findall(r"sum\(cast\(v#\d+L? as decimal", _plan(sums.select("fast"))) == []
+    expected = [None if set(g) == {None} else max(low, min(top, sum(v for v in g if v is not None))) for g in groups]
+    rows = sums.orderBy("i").collect()
+    assert [r["fast"] for r in rows] == [r["exact"] for r in rows] == expected
+    log = tolerant_log(messages(spark, [record(at(1), bytes_transferred=str(2**24)), record(at(2), bytes_transferred="-1")]))
+    alerts = detect.volume_alerts(log)
+    assert "decimal(38,0)))" not in _plan(alerts) and [r["volume_transferred"] for r in alerts.collect()] == [2**24 - 1]
